@@ -90,3 +90,64 @@ def run_performance_report(spark: SparkSession, data_dir: str, out_path: str,
         missing_roster_ids(spark, data_dir).write.mode("overwrite").parquet(missing_path)
     finally:
         card.unpersist()
+
+
+# Reference SQL (DuckDB) used by the tests to check the Spark jobs.
+LATEST_STUDENT_RECORDS_SQL = """
+SELECT record_id, student_id, name, assignment, test, attendance, hours, recorded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY student_id
+                               ORDER BY recorded_at DESC, record_id DESC) AS rn
+  FROM student_records) WHERE rn = 1"""
+
+ROSTER_LOOKUP_SQL = f"""
+SELECT r.roster_id AS roster_seq, r.class_id, r.student_id, c.name, c.assignment, c.test,
+       c.attendance, c.hours
+FROM class_rosters r JOIN ({LATEST_STUDENT_RECORDS_SQL}) c ON r.student_id = c.student_id"""
+
+MISSING_ROSTER_IDS_SQL = """
+SELECT roster_id AS roster_seq, class_id, student_id FROM class_rosters r
+WHERE NOT EXISTS (SELECT 1 FROM student_records s WHERE s.student_id = r.student_id)"""
+
+_AVG = "(assignment::DOUBLE + test::DOUBLE) / 2"
+_RISK = f"""CASE WHEN {_AVG} IS NULL OR attendance IS NULL OR hours IS NULL THEN NULL
+  WHEN {_AVG} < 60 OR attendance < 80 OR hours < 5 THEN 'High Risk'
+  WHEN {_AVG} < 70 THEN 'Moderate Risk' ELSE 'Low Risk' END"""
+_GRADE = f"""CASE WHEN {_AVG} IS NULL THEN NULL WHEN {_AVG} >= 85 THEN 'A'
+  WHEN {_AVG} >= 70 THEN 'B' WHEN {_AVG} >= 60 THEN 'C' ELSE 'D' END"""
+
+AVERAGE_SCORE_SQL = f"SELECT student_id, {_AVG} AS average FROM ({LATEST_STUDENT_RECORDS_SQL})"
+RISK_LEVEL_SQL = (f"SELECT student_id, {_AVG} AS average, {_RISK} AS risk "
+                  f"FROM ({LATEST_STUDENT_RECORDS_SQL})")
+LETTER_GRADE_SQL = (f"SELECT student_id, {_AVG} AS average, {_GRADE} AS grade "
+                    f"FROM ({LATEST_STUDENT_RECORDS_SQL})")
+
+SCORECARD_SQL = f"""
+SELECT roster_seq, class_id, student_id, name, {_AVG} AS average, {_GRADE} AS grade,
+       attendance, hours, {_RISK} AS risk
+FROM ({ROSTER_LOOKUP_SQL})"""
+
+CLASS_AVERAGE_SQL = f"""
+SELECT class_id, avg(average) AS class_average, count(*)::BIGINT AS entries
+FROM ({SCORECARD_SQL}) GROUP BY ROLLUP (class_id)"""
+
+TOP_PERFORMER_SQL = f"""
+WITH c AS ({SCORECARD_SQL}),
+g AS (SELECT class_id FROM c GROUP BY ROLLUP (class_id)),
+r AS (SELECT class_id, name, average, roster_seq,
+             row_number() OVER (PARTITION BY class_id ORDER BY average DESC, roster_seq) AS rn
+      FROM c WHERE average > 0
+      UNION ALL
+      SELECT NULL, name, average, roster_seq,
+             row_number() OVER (ORDER BY average DESC, roster_seq) AS rn
+      FROM c WHERE average > 0)
+SELECT g.class_id, coalesce(r.name, '') AS top_name, r.average AS top_average,
+       r.roster_seq AS top_roster_seq
+FROM g LEFT JOIN r ON g.class_id IS NOT DISTINCT FROM r.class_id AND r.rn = 1"""
+
+SUPPORT_LIST_SQL = f"""
+SELECT roster_seq, class_id, student_id, name FROM ({SCORECARD_SQL})
+WHERE risk = 'High Risk' ORDER BY roster_seq"""
+
+GRADE_RISK_COUNTS_SQL = f"""
+SELECT class_id, grade, risk, count(*)::BIGINT AS entries FROM ({SCORECARD_SQL})
+GROUP BY class_id, grade, risk"""
