@@ -139,5 +139,6 @@ def train_test_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int
     cut = (with_d.where(F.col("__prefix") == boundary)
            .orderBy("__digest", key).limit(remaining)
            .agg(F.max(F.struct("__digest", key)).alias("c")).collect()[0]["c"])
-    is_test = F.struct("__digest", key) <= F.struct(F.lit(cut[0]), F.lit(cut[1]))
+    d, kcol = F.col("__digest"), F.col(key)
+    is_test = (d < F.lit(cut[0])) | ((d == F.lit(cut[0])) & (kcol <= F.lit(cut[1])))
     return with_d.withColumn("is_test", is_test).drop("__digest", "__prefix")
