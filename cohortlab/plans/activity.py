@@ -101,6 +101,8 @@ _LINE = (r"^(S\p{Nd}+)" + _WS + r"*\|" + _WS + r"*([\p{L}\p{N}_]+)" + _WS + r"*\
          + r"*(LOGIN|LOGOUT|SUBMIT_ASSIGNMENT)" + _WS + r"*\|" + _WS
          + r"*(\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2})" + _WS + r"*\|" + _WS + r"*(\p{Nd}{2}:\p{Nd}{2})$")
 
+LOG_LINE_SQL_PATTERN = _LINE
+
 STRIPPED_LINES_SQL = f"""
 SELECT line_id AS seq, log_file, line_no,
        regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g') AS text
