@@ -29,9 +29,10 @@ def round_half_even_exact(x: Column, digits: int = 2) -> Column:
     lo = x - hi
     err = (hi * F.lit(scale) - p) + lo * F.lit(scale)  # x * scale == p + err exactly
     r = F.rint(p)
-    d = (p - r) + err
-    up = (d > 0.5) | ((d == 0.5) & (F.pmod(r, F.lit(2.0)) == 1.0))
-    down = (d < -0.5) | ((d == -0.5) & (F.pmod(r, F.lit(2.0)) == 1.0))
+    f = p - r  # exact, within [-0.5, 0.5]; err decides only when f is +-0.5
+    odd = F.pmod(r, F.lit(2.0)) == 1.0
+    up = (f > 0.5) | ((f == 0.5) & ((err > 0) | ((err == 0) & odd)))
+    down = (f < -0.5) | ((f == -0.5) & ((err < 0) | ((err == 0) & odd)))
     n = F.when(up, r + 1.0).when(down, r - 1.0).otherwise(r)
     # Huge or non-finite values have no fractional digits to round.
     exact = F.when(F.abs(x) >= F.lit(2.0 ** 52 / scale), x).otherwise(n / F.lit(scale))
@@ -45,6 +46,6 @@ def format_fixed(x: Column, digits: int = 2) -> Column:
     formatter only has to print the nearest double of a short decimal.
     """
     rounded = round_half_even_exact(x, digits)
-    text = F.format_string(f"%.{digits}f", rounded)
-    # Python prints negative zero as '-0.00'; Java does too, keep both alike.
-    return F.coalesce(text, F.lit(""))
+    # format_string renders a null as (a prefix of) 'null', so test first.
+    return F.when(rounded.isNull(), F.lit("")).otherwise(
+        F.format_string(f"%.{digits}f", rounded))

@@ -48,6 +48,11 @@ def tiny_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="cohortlab-run-")
