@@ -18,6 +18,7 @@ giving the top label and its probability per text. Two are provided:
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -91,9 +92,21 @@ def onnx_sequence_classifier(model_path: str, tokenizer_path: str, id2label: Seq
     return predict
 
 
+def _ship_by_value() -> None:
+    """Send this module's code to the Python workers inside the pickled UDF,
+    so executors need numpy but not this package installed."""
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except ValueError:
+        pass  # already registered
+
+
 def _batch_udf(make_predictor: Callable[[], Predictor], batch_size: int):
     from pyspark.ml.functions import predict_batch_udf
 
+    _ship_by_value()
+
     def make_predict_fn():
         predictor = make_predictor()
 
