@@ -12,21 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as Python's str.strip() sees it: Unicode white space plus the
-# information separators U+001C..U+001F.
-WS_CLASS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_PATTERN = r"(?U)^" + WS_CLASS + r"+|" + WS_CLASS + r"+$"
+# information separators U+001C..U+001F, spelled out so that no
+# Unicode-class flag (slower in Java's engine) is needed.
+WS_CLASS = (r"[\t\n\x{0b}\f\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+            r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+_STRIP_PATTERN = r"^" + WS_CLASS + r"+|" + WS_CLASS + r"+$"
 
-# Grammar of a valid activity line after stripping: student id, one-word name,
-# activity, yyyy-mm-dd, hh:mm, separated by pipes with optional white space.
+# Grammar of a valid activity line: student id, one-word name, activity,
+# yyyy-mm-dd, hh:mm, separated by pipes with optional white space, with any
+# outer white space allowed (it is what stripping removes).
 LOG_ACTIVITIES = ("LOGIN", "LOGOUT", "SUBMIT_ASSIGNMENT")
+_SEP = WS_CLASS + r"*\|" + WS_CLASS + r"*"
 LOG_LINE_PATTERN = (
-    r"(?U)^S\p{Nd}+" + WS_CLASS + r"*\|" + WS_CLASS + r"*"
-    r"[\p{L}\p{N}_]+" + WS_CLASS + r"*\|" + WS_CLASS + r"*"
-    r"(?:LOGIN|LOGOUT|SUBMIT_ASSIGNMENT)" + WS_CLASS + r"*\|" + WS_CLASS + r"*"
-    r"\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}" + WS_CLASS + r"*\|" + WS_CLASS + r"*"
-    r"\p{Nd}{2}:\p{Nd}{2}$"
-)
-LOG_FIELD_SEPARATOR = r"(?U)" + WS_CLASS + r"*\|" + WS_CLASS + r"*"
+    r"^" + WS_CLASS + r"*(S\p{Nd}+)" + _SEP + r"([\p{L}\p{N}_]+)" + _SEP
+    + r"(LOGIN|LOGOUT|SUBMIT_ASSIGNMENT)" + _SEP
+    + r"(\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2})" + _SEP + r"(\p{Nd}{2}:\p{Nd}{2})" + WS_CLASS + r"*$")
+
+# A valid line is rewritten to its five fields, each preceded by a NUL mark,
+# so one regex pass both validates and extracts.
+_MARK = "\u0000"
+_REWRITE = "".join(_MARK + f"${k}" for k in range(1, 6))
 
 # A token is a maximal run of two or more letters, numbers or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -37,18 +42,25 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, _STRIP_PATTERN, "")
 
 
-def is_log_line(stripped: Column) -> Column:
-    """True when a stripped line matches the activity grammar (never null)."""
-    return F.coalesce(stripped.rlike(LOG_LINE_PATTERN), F.lit(False))
+def log_rewrite(line: Column) -> Column:
+    """The line rewritten as NUL-marked fields when valid, else unchanged."""
+    return F.regexp_replace(line, LOG_LINE_PATTERN, _REWRITE)
+
+
+def rewrite_is_valid(rewritten: Column, line: Column) -> Column:
+    """True when ``log_rewrite`` matched. A line that already starts with a
+    NUL cannot match the grammar, so the mark alone tells the cases apart."""
+    return F.coalesce(rewritten.startswith(_MARK) & ~line.startswith(_MARK), F.lit(False))
+
 
+def rewrite_fields(rewritten: Column) -> Column:
+    """Array of the five fields of a matched rewrite (index 1 to 5)."""
+    return F.split(rewritten, _MARK, -1)
 
-def log_fields(stripped: Column) -> Column:
-    """The five fields of a valid stripped line, as an array of strings.
 
-    Fields never contain a pipe or white space, so one split on the
-    separator gives exactly the five regex groups of the grammar.
-    """
-    return F.split(stripped, LOG_FIELD_SEPARATOR, -1)
+def is_log_line(line: Column) -> Column:
+    """True when a raw line (outer white space allowed) matches the grammar."""
+    return F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False))
 
 
 def tokens(text: Column) -> Column:

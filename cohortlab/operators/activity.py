@@ -10,22 +10,46 @@ writes a large share of all lines from overloading one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.sequence import range_bucket, sequence_numbers
-from cohortlab.functions.text import is_log_line, log_fields, strip_ws
+from cohortlab.functions.text import (
+    is_log_line, log_rewrite, rewrite_fields, rewrite_is_valid, strip_ws)
 
 EVENT_COLUMNS = ("student_id", "name", "activity", "date", "time")
 
 
+def _rewritten(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """One regex pass per line: ``__r`` is the rewrite, ``__ok`` its validity.
+
+    The rewrite is computed in its own projection and referenced twice
+    afterwards; Spark keeps such a non-cheap column instead of inlining it,
+    so the regex runs once per line.
+    """
+    step = lines.select(*keep, "line", log_rewrite(F.col("line")).alias("__r"))
+    return step.select(*keep, "line", "__r",
+                       rewrite_is_valid(F.col("__r"), F.col("line")).alias("__ok"))
+
+
+def _keep_rows(df: DataFrame, cond: Column, fields: list[Column]) -> DataFrame:
+    """Rows where ``cond`` holds, as a generator over a 0- or 1-element array.
+
+    A plain filter would be pushed below the projection and re-evaluate the
+    regex; a generator keeps the computed columns as they are, and the
+    ``fields`` are only built for the rows kept.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*fields)))))
+
+
 def classify_log_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``text`` (stripped), ``valid`` and, when valid, the five fields."""
-    stripped = lines.withColumn("text", strip_ws(F.col("line")))
-    valid = is_log_line(F.col("text"))
-    fields = log_fields(F.col("text"))
-    cols = [F.when(valid, fields.getItem(i)).alias(c) for i, c in enumerate(EVENT_COLUMNS)]
-    return stripped.select("seq", "log_file", "line_no", "text", valid.alias("valid"), *cols)
+    base = _rewritten(lines, ["seq", "log_file", "line_no"])
+    parts = rewrite_fields(F.col("__r"))
+    cols = [F.when(F.col("__ok"), parts.getItem(i + 1)).alias(c)
+            for i, c in enumerate(EVENT_COLUMNS)]
+    return base.select("seq", "log_file", "line_no", strip_ws(F.col("line")).alias("text"),
+                       F.col("__ok").alias("valid"), *cols)
 
 
 def parse_activity_log(lines: DataFrame) -> DataFrame:
@@ -34,23 +58,24 @@ def parse_activity_log(lines: DataFrame) -> DataFrame:
     Date and time stay strings: only their shape is checked, so 2025-13-45
     and 99:99 are kept as written.
     """
-    stripped = lines.select("seq", strip_ws(F.col("line")).alias("text"))
-    fields = log_fields(F.col("text"))
-    return (stripped.where(is_log_line(F.col("text")))
-            .select("seq", *[fields.getItem(i).alias(c) for i, c in enumerate(EVENT_COLUMNS)]))
+    base = _rewritten(lines, ["seq"]).select(
+        "seq", "__ok", rewrite_fields(F.col("__r")).alias("__p"))
+    fields = [F.col("seq")] + [F.col("__p").getItem(i + 1).alias(c)
+                               for i, c in enumerate(EVENT_COLUMNS)]
+    return _keep_rows(base, F.col("__ok"), fields)
 
 
 def rejected_log_lines(lines: DataFrame) -> DataFrame:
     """Quarantine rows: (seq, log_file, line_no, message) for every bad line."""
-    stripped = lines.select("seq", "log_file", "line_no", strip_ws(F.col("line")).alias("text"))
-    return (stripped.where(~is_log_line(F.col("text")))
-            .select("seq", "log_file", "line_no",
-                    F.concat(F.lit("Incorrect format: "), F.col("text")).alias("message")))
+    base = _rewritten(lines, ["seq", "log_file", "line_no"])
+    message = F.concat(F.lit("Incorrect format: "), strip_ws(F.col("line")))
+    return _keep_rows(base, ~F.col("__ok"), [F.col("seq"), F.col("log_file"),
+                                             F.col("line_no"), message.alias("message")])
 
 
 def log_validation_summary(lines: DataFrame) -> DataFrame:
     """Per log file: lines read, accepted and rejected."""
-    valid = is_log_line(strip_ws(F.col("line")))
+    valid = is_log_line(F.col("line"))
     return (lines.groupBy("log_file")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(valid).alias("valid"),
@@ -129,18 +154,21 @@ def activity_history(events: DataFrame, block: int = 1 << 16) -> DataFrame:
                            "activity", "date", "time")
 
 
-def student_name_variants(events: DataFrame, stats: DataFrame | None = None) -> DataFrame:
-    """(student, name) pairs for students whose lines carry several names."""
-    stats = stats if stats is not None else student_activity(events)
+def student_name_variants(events: DataFrame) -> DataFrame:
+    """(student, name) pairs for students whose lines carry several names.
+
+    One aggregate per (student, name); the name count and the first name per
+    student come from a window over those pairs, which holds only one
+    student's distinct names at a time.
+    """
     pairs = (events.groupBy("student_id", "name")
              .agg(F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq")))
-    multi = (pairs.groupBy("student_id").agg(F.count(F.lit(1)).alias("names"))
-             .where(F.col("names") > 1).select("student_id"))
-    directory = stats.select("student_id", F.col("name").alias("directory_name"))
-    return (pairs.join(multi, "student_id", "left_semi")
-            .join(directory, "student_id", "inner")
+    per_student = Window.partitionBy("student_id")
+    return (pairs.select("*", F.count(F.lit(1)).over(per_student).alias("__names"),
+                         F.min_by("name", "first_seq").over(per_student).alias("__first"))
+            .where(F.col("__names") > 1)
             .select("student_id", "name", "lines", "first_seq",
-                    (F.col("name") == F.col("directory_name")).alias("is_directory_name")))
+                    (F.col("name") == F.col("__first")).alias("is_directory_name")))
 
 
 def approx_daily_active_students(events: DataFrame, rsd: float = 0.01) -> DataFrame:
