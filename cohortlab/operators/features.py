@@ -98,6 +98,11 @@ def fit_vocabulary(tokens: DataFrame, id_col: str = "msg_id", term_col: str = "t
     return ranked.select("term", (F.col("rank") - 1).cast("long").alias("term_index"), "docs")
 
 
+def vocabulary_terms(tokens: DataFrame, term_col: str = "token") -> DataFrame:
+    """The distinct terms alone, for fitting where no index is needed."""
+    return tokens.select(F.col(term_col).alias("term")).distinct()
+
+
 def count_vectorize(tokens: DataFrame, vocab: DataFrame, id_col: str = "msg_id",
                     term_col: str = "token") -> DataFrame:
     """(id, term, n) for vocabulary terms present in each document."""
@@ -122,14 +127,14 @@ def train_test_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int
     digest = _digest(key, seed)
     with_d = df.withColumn("__digest", digest).withColumn(
         "__prefix", F.substring("__digest", 1, prefix_chars))
-    n = with_d.count()
+    hist = collect_bounded(with_d.groupBy("__prefix").count(), 16 ** prefix_chars,
+                           "digest histogram")
+    n = sum(r["count"] for r in hist)
     k = math.ceil(test_size * n - 1e-9) if n else 0
     if k <= 0:
         return with_d.withColumn("is_test", F.lit(False)).drop("__digest", "__prefix")
     if k >= n:
         return with_d.withColumn("is_test", F.lit(True)).drop("__digest", "__prefix")
-    hist = collect_bounded(with_d.groupBy("__prefix").count(), 16 ** prefix_chars,
-                           "digest histogram")
     before, boundary, remaining = 0, None, 0
     for row in sorted(hist, key=lambda r: r["__prefix"]):
         if before + row["count"] >= k:

@@ -85,10 +85,9 @@ def node_path(model: TreeModel, path: str = "root") -> Column:
                   node_path(model, child(path, "L"))).otherwise(node_path(model, child(path, "R")))
 
 
-def split_gains(hist: DataFrame, features: list[str], classes: list[str],
-                path: Column | None = None) -> DataFrame:
-    """Every threshold split of every feature at every node of ``path``:
-    (node, feature, fidx, threshold, left_rows, right_rows, gain)."""
+def _code_counts(hist: DataFrame, features: list[str], classes: list[str],
+                 path: Column | None) -> DataFrame:
+    """Class counts per (node, feature, code) with running and total sums."""
     k = len(classes)
     h = hist.withColumn("__node", path if path is not None else F.lit("root"))
     long = h.select("__node", "__label", "__cnt", F.explode(F.array(*[
@@ -100,10 +99,14 @@ def split_gains(hist: DataFrame, features: list[str], classes: list[str],
     w = Window.partitionBy("__node", "feature").orderBy("code")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("__node", "feature")
-    cum = per_code.select(
-        "__node", "feature", "fidx", "code", F.lead("code").over(w).alias("next_code"),
+    return per_code.select(
+        F.col("__node").alias("node"), "feature", "fidx", "code",
+        F.lead("code").over(w).alias("next_code"),
         *[F.sum(f"k{i}").over(upto).alias(f"l{i}") for i in range(k)],
         *[F.sum(f"k{i}").over(whole).alias(f"t{i}") for i in range(k)])
+
+
+def _gain_columns(k: int) -> dict[str, Column]:
     left = [F.col(f"l{i}") for i in range(k)]
     right = [F.col(f"t{i}") - F.col(f"l{i}") for i in range(k)]
     total = [F.col(f"t{i}") for i in range(k)]
@@ -112,11 +115,38 @@ def split_gains(hist: DataFrame, features: list[str], classes: list[str],
     n = n_left + n_right
     gain = (_entropy(total, n) - n_left / n * _entropy(left, n_left)
             - n_right / n * _entropy(right, n_right))
-    return (cum.where(F.col("next_code").isNotNull())
-            .select(F.col("__node").alias("node"), "feature", "fidx",
-                    ((F.col("code") + F.col("next_code")) / 2.0).alias("threshold"),
-                    n_left.cast("long").alias("left_rows"), n_right.cast("long").alias("right_rows"),
-                    gain.alias("gain")))
+    return {"threshold": (F.col("code") + F.col("next_code")) / 2.0,
+            "left_rows": n_left.cast("long"), "right_rows": n_right.cast("long"), "gain": gain}
+
+
+def split_gains(hist: DataFrame, features: list[str], classes: list[str],
+                path: Column | None = None) -> DataFrame:
+    """Every threshold split of every feature at every node of ``path``:
+    (node, feature, fidx, threshold, left_rows, right_rows, gain)."""
+    g = _gain_columns(len(classes))
+    return (_code_counts(hist, features, classes, path)
+            .where(F.col("next_code").isNotNull())
+            .select("node", "feature", "fidx", *[v.alias(n) for n, v in g.items()]))
+
+
+def _level(hist: DataFrame, model: TreeModel, frontier: list[str]) -> list:
+    """One Spark job per level: class totals and best split of each open node.
+
+    Totals come from any row of the node (every feature sees all its rows);
+    the best split is the ``min_by`` over rows that have a next code.
+    """
+    k = len(model.classes)
+    path = node_path(model)
+    counts = _code_counts(hist.where(path.isin(frontier)), model.features, model.classes, path)
+    g = _gain_columns(k)
+    order = F.struct(-F.round(g["gain"], 12), F.col("fidx"), g["threshold"])
+    split = F.when(F.col("next_code").isNotNull(),
+                   F.struct(F.col("feature"), g["threshold"].alias("threshold"),
+                            g["gain"].alias("gain")))
+    per_node = counts.groupBy("node").agg(
+        *[F.max(f"t{i}").alias(f"t{i}") for i in range(k)],
+        F.min_by(split, F.when(F.col("next_code").isNotNull(), order)).alias("best"))
+    return collect_bounded(per_node, max(1, len(frontier)), "tree nodes")
 
 
 def tree_fit(rows: DataFrame, features: list[str], label: str, max_depth: int = 3,
@@ -130,32 +160,19 @@ def tree_fit(rows: DataFrame, features: list[str], label: str, max_depth: int =
         model = TreeModel(list(features), list(classes))
         frontier = ["root"]
         for depth in range(max_depth + 1):
-            routed = hist.withColumn("__node", node_path(model))
-            open_nodes = routed.where(F.col("__node").isin(frontier))
-            stats = collect_bounded(open_nodes.groupBy("__node").agg(*[
-                F.sum(F.when(F.col("__label") == c, F.col("__cnt")).otherwise(0)).alias(f"k{i}")
-                for i, c in enumerate(classes)]), 1 << (depth + 1), "tree nodes")
-            for r in stats:
-                counts = [int(r[f"k{i}"]) for i in range(len(classes))]
-                pred = classes[max(range(len(classes)), key=lambda i: (counts[i], -i))]
-                model.nodes[r["__node"]] = Node(r["__node"], depth, counts, _entropy_py(counts),
-                                                prediction=pred)
-            splittable = [p for p in frontier if p in model.nodes
-                          and sum(1 for c in model.nodes[p].counts if c > 0) > 1]
-            if depth == max_depth or not splittable:
-                break
-            cands = split_gains(open_nodes.where(F.col("__node").isin(splittable)).drop("__node"),
-                                features, classes, node_path(model))
-            order = F.struct(-F.round("gain", 12), F.col("fidx"), F.col("threshold"))
-            best = collect_bounded(cands.groupBy("node").agg(
-                F.min_by(F.struct("feature", "threshold", "gain"), order).alias("b")),
-                1 << (depth + 1), "tree splits")
+            found = _level(hist, model, frontier)
             frontier = []
-            for r in best:
-                node = model.nodes[r["node"]]
-                node.feature, node.threshold, node.gain = (r["b"]["feature"], r["b"]["threshold"],
-                                                           r["b"]["gain"])
-                frontier += [child(node.path, "L"), child(node.path, "R")]
+            for r in found:
+                counts = [int(r[f"t{i}"]) for i in range(len(classes))]
+                pred = classes[max(range(len(classes)), key=lambda i: (counts[i], -i))]
+                node = Node(r["node"], depth, counts, _entropy_py(counts), prediction=pred)
+                model.nodes[node.path] = node
+                pure = sum(1 for c in counts if c > 0) <= 1
+                if depth < max_depth and not pure and r["best"] is not None:
+                    node.feature = r["best"]["feature"]
+                    node.threshold = r["best"]["threshold"]
+                    node.gain = r["best"]["gain"]
+                    frontier += [child(node.path, "L"), child(node.path, "R")]
             if not frontier:
                 break
         return model

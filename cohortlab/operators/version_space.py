@@ -62,10 +62,24 @@ def _bit(b: Column) -> Column:
     return F.pow(F.lit(2.0), b).cast("long")
 
 
-def _subset_closure(df: DataFrame, d: int, value: str, how: str) -> DataFrame:
+MAX_ONE_PASS_EXPANSION = 1 << 22
+
+
+def _subset_closure(df: DataFrame, d: int, value: str, how: str, rows: int) -> DataFrame:
     """For every mask M reachable from the input by adding bits, the min (or
-    max) of ``value`` over input masks that are subsets of M."""
+    max) of ``value`` over input masks that are subsets of M.
+
+    ``rows`` bounds the input size. While rows * 2**d stays under
+    MAX_ONE_PASS_EXPANSION every row is expanded to all its supersets and
+    aggregated once (one shuffle); beyond that the transform runs bit by bit,
+    d rounds that each at most double the (at most 2**d) rows.
+    """
     agg = F.min if how == "min" else F.max
+    if rows * (1 << d) <= MAX_ONE_PASS_EXPANSION:
+        supersets = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << d) - 1).cast("long")),
+                             lambda m: m.bitwiseAND(F.col("mask")) == F.col("mask"))
+        return (df.select(F.explode(supersets).alias("mask"), value)
+                .groupBy("mask").agg(agg(value).alias(value)))
     for j in range(d):
         bit = 1 << j
         up = F.when(F.col("mask").bitwiseAND(F.lit(bit)) == 0,
@@ -166,7 +180,8 @@ def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str]
     # First negative whose differing attributes avoid H: a subset-minimum
     # evaluated at the complement of H.
     neg = masks.where(~F.col("is_pos")).select("mask", F.col("first").alias("death_neg"))
-    closure = _subset_closure(neg, d, "death_neg", "min")
+    n_neg = sum(1 for r in masks_rows if not r["is_pos"])
+    closure = _subset_closure(neg, d, "death_neg", "min", n_neg)
     full = (1 << d) - 1
     hyps = (hyps.withColumn("comp", F.lit(full) - F.col("h"))
             .join(by_pos, "h", "left")
@@ -239,7 +254,7 @@ def version_space_trace(vs: VersionSpace) -> DataFrame:
     # until just before its own death; the all-'?' hypothesis from the start.
     dead = vs.hypotheses.select(F.col("h").alias("mask"),
                                 F.coalesce("death", F.lit(_INF)).alias("up"))
-    up = _subset_closure(dead, d, "up", "max")
+    up = _subset_closure(dead, d, "up", "max", 1 << d)
     sub = (vs.hypotheses.select("h", F.explode(_bits(F.col("h"), d)).alias("b"))
            .select("h", (F.col("h") - _bit(F.col("b"))).alias("mask"))
            .join(up, "mask").groupBy("h").agg(F.max("up").alias("sub_death")))

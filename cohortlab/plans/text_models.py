@@ -35,8 +35,9 @@ def fit_vocabulary(spark, data_dir):
 
 
 def count_vectorize(spark, data_dir):
+    train = _spam_train(spark, data_dir)
     return FE.count_vectorize(FE.tokenize(messages(spark, data_dir)),
-                              spam_vocabulary(spark, data_dir))
+                              FE.vocabulary_terms(FE.tokenize(train)))
 
 
 def binarize_label(spark, data_dir):
@@ -52,8 +53,8 @@ def train_test_split(spark, data_dir):
 
 
 def spam_model(spark, data_dir) -> N.NaiveBayesModel:
-    return N.nb_fit(_spam_train(spark, data_dir), spam_vocabulary(spark, data_dir),
-                    label_col="spam_label")
+    train = _spam_train(spark, data_dir)
+    return N.nb_fit(train, FE.vocabulary_terms(FE.tokenize(train)), label_col="spam_label")
 
 
 def nb_fit(spark, data_dir):
@@ -90,7 +91,7 @@ def sentiment_run(spark: SparkSession, data_dir: str) -> SentimentRun:
     msgs = messages(spark, data_dir)
     labelled = FE.binarize_label(msgs.where(F.col("sentiment").isNotNull()),
                                  "sentiment", "Positive")
-    vocab = FE.fit_vocabulary(FE.tokenize(labelled))
+    vocab = FE.vocabulary_terms(FE.tokenize(labelled))
     split = FE.train_test_split(labelled.select("msg_id", "y", "text"), "msg_id", 0.2, 42)
     model = N.nb_fit(split.where(~F.col("is_test")), vocab, label_col="y", labels=["0", "1"])
     test = N.nb_predict(split.where(F.col("is_test")), model, keep=("y",))
