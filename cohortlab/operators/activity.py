@@ -104,6 +104,29 @@ def student_activity(events: DataFrame) -> DataFrame:
                  F.min(F.when(session, F.col("seq"))).alias("first_session_seq")))
 
 
+def activity_rollups(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The per-student aggregate and the per-(date, activity) counts from one
+    scan: a grouping-sets aggregation, split by grouping id afterwards."""
+    act = F.col("activity")
+    session = act.isin("LOGIN", "LOGOUT")
+    both = events.groupingSets([["student_id"], ["date", "activity"]],
+                               "student_id", "date", "activity").agg(
+        F.grouping_id().alias("__g"),
+        _first("name").alias("name"),
+        F.min("seq").alias("first_seq"),
+        F.count(F.lit(1)).alias("count"),
+        F.count_if(act == "LOGIN").alias("logins"),
+        F.count_if(act == "LOGOUT").alias("logouts"),
+        F.count_if(act == "SUBMIT_ASSIGNMENT").alias("submissions"),
+        F.min(F.when(session, F.col("seq"))).alias("first_session_seq"))
+    # grouping_id has a bit set for every grouping column left out of the set.
+    students = both.where(F.col("__g") == 3).select(
+        "student_id", "name", "first_seq", "logins", "logouts", "submissions",
+        "first_session_seq")
+    daily = both.where(F.col("__g") == 4).select("date", "activity", "count", "first_seq")
+    return students, daily
+
+
 def student_directory(events: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """One row per student id with the name of its first valid line."""
     stats = stats if stats is not None else student_activity(events)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.numbers import format_fixed
 from cohortlab.functions.sequence import range_bucket, sequence_numbers
+from cohortlab.session import ensure_checkpoint_dir
 
 _SECTION_SHIFT = 1 << 40
 
@@ -44,6 +45,10 @@ def activity_report(spark: SparkSession, summary: DataFrame, alerts: DataFrame,
         F.col("date"), F.lit(" - "), F.col("activity"), F.lit(": "),
         F.col("count").cast("string"))))
     body = fixed.unionByName(students).unionByName(alert_rows).unionByName(daily_rows)
+    # One row per student and per (date, activity): small, and read twice by
+    # the numbering, so it is materialised once instead of re-aggregated.
+    ensure_checkpoint_dir(spark)
+    body = body.checkpoint()
     bucket = F.col("section") * F.lit(_SECTION_SHIFT) + range_bucket("key", block)
     numbered = sequence_numbers(body, ["section", "key"], bucket, name="report_line")
     return numbered.select(F.col("report_line").cast("long"), "text")

@@ -73,13 +73,11 @@ def approx_daily_active_students(spark, data_dir):
 
 
 def activity_report_from_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """Report lines for any line table; the parsed events are scanned once
-    into the per-student aggregate and once into the daily counts."""
-    ev = A.parse_activity_log(lines)
-    stats = A.student_activity(ev)
-    return _report_lines(spark, A.activity_summary(ev, stats),
-                         A.abnormal_logins(A.login_balance(ev, stats)),
-                         A.daily_activity_stats(ev))
+    """Report lines for any line table. The log is parsed and aggregated in a
+    single pass; the small report body is checkpointed before numbering."""
+    stats, daily = A.activity_rollups(A.parse_activity_log(lines))
+    return _report_lines(spark, A.activity_summary(None, stats),
+                         A.abnormal_logins(A.login_balance(None, stats)), daily)
 
 
 def activity_report(spark, data_dir):

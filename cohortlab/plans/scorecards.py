@@ -9,6 +9,7 @@ from cohortlab.operators import scorecard as P
 from cohortlab.operators.reports import performance_report as _report
 from cohortlab.operators.reports import write_reports_by_key
 from cohortlab.plans.activity import events
+from cohortlab.session import ensure_checkpoint_dir
 from cohortlab.sources.tables import load_table
 
 
@@ -73,7 +74,9 @@ def engagement_vs_risk(spark, data_dir):
 
 
 def performance_report(spark, data_dir):
-    card = scorecard(spark, data_dir)
+    # The scorecard feeds five parts of the report; materialise it once.
+    ensure_checkpoint_dir(spark)
+    card = scorecard(spark, data_dir).checkpoint()
     return _report(spark, card, P.class_average(card), P.top_performer(card),
                    P.support_list(card))
 
@@ -82,14 +85,8 @@ def run_performance_report(spark: SparkSession, data_dir: str, out_path: str,
                            missing_path: str) -> None:
     """Write one text report per class under ``out_path`` and the roster
     entries without a record to ``missing_path`` (both replaced)."""
-    card = scorecard(spark, data_dir).persist()
-    try:
-        lines = _report(spark, card, P.class_average(card), P.top_performer(card),
-                        P.support_list(card))
-        write_reports_by_key(lines, out_path, "class_id")
-        missing_roster_ids(spark, data_dir).write.mode("overwrite").parquet(missing_path)
-    finally:
-        card.unpersist()
+    write_reports_by_key(performance_report(spark, data_dir), out_path, "class_id")
+    missing_roster_ids(spark, data_dir).write.mode("overwrite").parquet(missing_path)
 
 
 # Reference SQL (DuckDB) used by the tests to check the Spark jobs.
