@@ -194,6 +194,25 @@ def student_name_variants(events: DataFrame) -> DataFrame:
                     (F.col("name") == F.col("__first")).alias("is_directory_name")))
 
 
+def late_log_lines(lines: DataFrame, received: DataFrame, min_delay_minutes: float = 60.0
+                   ) -> DataFrame:
+    """Valid lines that arrived more than ``min_delay_minutes`` after the
+    date and time they carry (taken as UTC). Lines whose date or time is not
+    a real one (2025-13-45, 99:99) have no carried time and are not listed.
+
+    ``received`` gives (seq, received_at); joining on the unique seq is a
+    one-to-one join, so hot students cannot skew it.
+    """
+    ev = parse_activity_log(lines)
+    carried = F.try_to_timestamp(F.concat_ws(" ", "date", "time"), F.lit("yyyy-MM-dd HH:mm"))
+    delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("carried_at"))) / 6e7
+    return (ev.select("seq", "student_id", "activity", carried.alias("carried_at"))
+            .join(received, "seq")
+            .select("seq", "student_id", "activity", "carried_at", "received_at",
+                    delay.alias("delay_minutes"))
+            .where(F.col("delay_minutes") > min_delay_minutes))
+
+
 def approx_daily_active_students(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct students per date string.
 

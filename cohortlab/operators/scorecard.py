@@ -157,3 +157,18 @@ def engagement_vs_risk(card: DataFrame, activity: DataFrame) -> DataFrame:
                     F.coalesce("logins", F.lit(0)).cast("long").alias("logins"),
                     F.coalesce("submissions", F.lit(0)).cast("long").alias("submissions"),
                     F.coalesce("balance", F.lit(0)).cast("long").alias("balance")))
+
+
+def enrolment_vs_capacity(sections: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Per class: roster entries, distinct students (ids compared exactly)
+    and whether the distinct students exceed the section's capacity.
+    Classes without any roster entry report zero."""
+    counts = rosters.groupBy("class_id").agg(
+        F.count(F.lit(1)).alias("roster_entries"),
+        F.count_distinct("student_id").alias("students"))
+    return (sections.select("class_id", "title", "term", "capacity")
+            .join(counts, "class_id", "left")
+            .select("class_id", "title", "term", "capacity",
+                    F.coalesce("roster_entries", F.lit(0)).cast("long").alias("roster_entries"),
+                    F.coalesce("students", F.lit(0)).cast("long").alias("students"),
+                    (F.coalesce("students", F.lit(0)) > F.col("capacity")).alias("over_capacity")))

@@ -7,6 +7,7 @@ Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.operators import activity as A
 from cohortlab.operators.reports import activity_report as _report_lines
@@ -68,6 +69,12 @@ def student_name_variants(spark, data_dir):
     return A.student_name_variants(events(spark, data_dir))
 
 
+def late_log_lines(spark, data_dir):
+    raw = load_table(spark, data_dir, "activity_log")
+    return A.late_log_lines(log_lines_from_table(raw),
+                            raw.select(F.col("line_id").alias("seq"), "received_at"))
+
+
 def approx_daily_active_students(spark, data_dir):
     return A.approx_daily_active_students(events(spark, data_dir))
 
@@ -181,3 +188,12 @@ body AS (
   SELECT 4, 0, '' UNION ALL SELECT 4, 1, 'Daily Activity Statistics:' UNION ALL
   SELECT 5, first_seq, date || ' - ' || activity || ': ' || count FROM d)
 SELECT row_number() OVER (ORDER BY section, k)::BIGINT AS report_line, text FROM body"""
+
+LATE_LOG_LINES_SQL = f"""
+WITH e AS ({PARSED_EVENTS_SQL}),
+t AS (SELECT seq, student_id, activity,
+             try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M') AS carried_at FROM e)
+SELECT t.seq, t.student_id, t.activity, t.carried_at, a.received_at,
+       (epoch_us(a.received_at) - epoch_us(t.carried_at)) / 6e7 AS delay_minutes
+FROM t JOIN activity_log a ON a.line_id = t.seq
+WHERE (epoch_us(a.received_at) - epoch_us(t.carried_at)) / 6e7 > 60"""

@@ -73,6 +73,11 @@ def engagement_vs_risk(spark, data_dir):
     return P.engagement_vs_risk(scorecard(spark, data_dir), A.student_activity(events(spark, data_dir)))
 
 
+def class_enrolment_vs_capacity(spark, data_dir):
+    return P.enrolment_vs_capacity(load_table(spark, data_dir, "class_sections"),
+                                   rosters(spark, data_dir))
+
+
 def performance_report(spark, data_dir):
     # The scorecard feeds five parts of the report; materialise it once.
     ensure_checkpoint_dir(spark)
@@ -148,3 +153,12 @@ WHERE risk = 'High Risk' ORDER BY roster_seq"""
 GRADE_RISK_COUNTS_SQL = f"""
 SELECT class_id, grade, risk, count(*)::BIGINT AS entries FROM ({SCORECARD_SQL})
 GROUP BY class_id, grade, risk"""
+
+CLASS_ENROLMENT_VS_CAPACITY_SQL = """
+SELECT s.class_id, s.title, s.term, s.capacity,
+       coalesce(c.roster_entries, 0)::BIGINT AS roster_entries,
+       coalesce(c.students, 0)::BIGINT AS students,
+       coalesce(c.students, 0) > s.capacity AS over_capacity
+FROM class_sections s LEFT JOIN (
+  SELECT class_id, count(*) AS roster_entries, count(DISTINCT student_id) AS students
+  FROM class_rosters GROUP BY class_id) c USING (class_id)"""

@@ -174,7 +174,8 @@ def test_valid_plus_rejected_is_every_line(spark, sf_dir):
 @pytest.mark.parametrize("name", [
     "log_lines_in_order", "parse_activity_log", "rejected_log_lines", "log_validation_summary",
     "student_directory", "activity_history", "activity_summary", "daily_activity_stats",
-    "login_balance", "abnormal_logins", "student_name_variants", "activity_report"])
+    "login_balance", "abnormal_logins", "student_name_variants", "activity_report",
+    "late_log_lines"])
 def test_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(getattr(P, name)(spark, sf_dir), sf_dir, getattr(P, name.upper() + "_SQL"))
 
@@ -195,3 +196,15 @@ def test_approx_active_students_within_five_percent(spark, sf_dir):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_late_lines_skip_impossible_times(spark):
+    lines = lines_df(spark, ["S1 | A | LOGIN | 2025-01-01 | 09:00",
+                             "S1 | A | LOGIN | 2025-13-45 | 99:99",
+                             "S1 | A | LOGIN | 2025-01-01 | 23:00"])
+    import datetime as dt
+    received = spark.createDataFrame(
+        [(1, dt.datetime(2025, 1, 1, 12, 0)), (2, dt.datetime(2025, 1, 1, 12, 0)),
+         (3, dt.datetime(2025, 1, 1, 23, 30))], "seq long, received_at timestamp")
+    late = A.late_log_lines(lines, received).collect()
+    assert [(r["seq"], r["delay_minutes"]) for r in late] == [(1, 180.0)]

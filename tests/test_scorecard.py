@@ -108,7 +108,7 @@ def test_repeated_enrolment_counts_twice(spark):
 @pytest.mark.parametrize("name", [
     "latest_student_records", "roster_lookup", "missing_roster_ids", "average_score",
     "risk_level", "letter_grade", "scorecard", "class_average", "top_performer", "support_list",
-    "grade_risk_counts"])
+    "grade_risk_counts", "class_enrolment_vs_capacity"])
 def test_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(getattr(Q, name)(spark, sf_dir), sf_dir, getattr(Q, name.upper() + "_SQL"))
 
