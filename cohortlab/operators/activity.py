@@ -87,21 +87,42 @@ def _first(name: Column | str, seq: Column | str = "seq") -> Column:
     return F.min_by(name, seq)
 
 
+def _name_pairs(events: DataFrame) -> DataFrame:
+    """Counts per (student, name): hash aggregation with fixed-width buffers.
+
+    Keeping the name as a grouping key instead of an aggregation buffer lets
+    Spark use hash aggregation (string buffers force a sort-based one that
+    sorts every map task's share of the log); the result has one row per
+    name a student used, so choosing the first name afterwards is cheap.
+    """
+    act = F.col("activity")
+    session = act.isin("LOGIN", "LOGOUT")
+    return events.groupBy("student_id", "name").agg(
+        F.min("seq").alias("first_seq"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(act == "LOGIN").alias("logins"),
+        F.count_if(act == "LOGOUT").alias("logouts"),
+        F.count_if(act == "SUBMIT_ASSIGNMENT").alias("submissions"),
+        F.min(F.when(session, F.col("seq"))).alias("first_session_seq"))
+
+
+def _per_student(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("student_id").agg(
+        _first("name", "first_seq").alias("name"),
+        F.min("first_seq").alias("first_seq"),
+        F.sum("logins").alias("logins"),
+        F.sum("logouts").alias("logouts"),
+        F.sum("submissions").alias("submissions"),
+        F.min("first_session_seq").alias("first_session_seq"))
+
+
 def student_activity(events: DataFrame) -> DataFrame:
     """One fused per-student aggregate behind the directory, summary and balance.
 
     Columns: student_id, name (from the first line), first_seq, logins,
     logouts, submissions, first_session_seq (first LOGIN or LOGOUT line).
     """
-    act = F.col("activity")
-    session = act.isin("LOGIN", "LOGOUT")
-    return (events.groupBy("student_id")
-            .agg(_first("name").alias("name"),
-                 F.min("seq").alias("first_seq"),
-                 F.count_if(act == "LOGIN").alias("logins"),
-                 F.count_if(act == "LOGOUT").alias("logouts"),
-                 F.count_if(act == "SUBMIT_ASSIGNMENT").alias("submissions"),
-                 F.min(F.when(session, F.col("seq"))).alias("first_session_seq")))
+    return _per_student(_name_pairs(events))
 
 
 def activity_rollups(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,21 +130,19 @@ def activity_rollups(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     scan: a grouping-sets aggregation, split by grouping id afterwards."""
     act = F.col("activity")
     session = act.isin("LOGIN", "LOGOUT")
-    both = events.groupingSets([["student_id"], ["date", "activity"]],
-                               "student_id", "date", "activity").agg(
+    both = events.groupingSets([["student_id", "name"], ["date", "activity"]],
+                               "student_id", "name", "date", "activity").agg(
         F.grouping_id().alias("__g"),
-        _first("name").alias("name"),
         F.min("seq").alias("first_seq"),
         F.count(F.lit(1)).alias("count"),
         F.count_if(act == "LOGIN").alias("logins"),
         F.count_if(act == "LOGOUT").alias("logouts"),
         F.count_if(act == "SUBMIT_ASSIGNMENT").alias("submissions"),
         F.min(F.when(session, F.col("seq"))).alias("first_session_seq"))
-    # grouping_id has a bit set for every grouping column left out of the set.
-    students = both.where(F.col("__g") == 3).select(
-        "student_id", "name", "first_seq", "logins", "logouts", "submissions",
-        "first_session_seq")
-    daily = both.where(F.col("__g") == 4).select("date", "activity", "count", "first_seq")
+    # grouping_id has a bit set for every grouping column left out of the set:
+    # (student_id, name, date, activity) -> 0b0011 and 0b1100.
+    students = _per_student(both.where(F.col("__g") == 3))
+    daily = both.where(F.col("__g") == 12).select("date", "activity", "count", "first_seq")
     return students, daily
 
 
@@ -180,14 +199,14 @@ def activity_history(events: DataFrame, block: int = 1 << 16) -> DataFrame:
 def student_name_variants(events: DataFrame) -> DataFrame:
     """(student, name) pairs for students whose lines carry several names.
 
-    One aggregate per (student, name); the name count and the first name per
-    student come from a window over those pairs, which holds only one
+    One hash aggregate per (student, name); the name count and the first name
+    per student come from a window over those pairs, which holds only one
     student's distinct names at a time.
     """
-    pairs = (events.groupBy("student_id", "name")
-             .agg(F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq")))
+    pairs = _name_pairs(events)
     per_student = Window.partitionBy("student_id")
-    return (pairs.select("*", F.count(F.lit(1)).over(per_student).alias("__names"),
+    return (pairs.select("student_id", "name", "lines", "first_seq",
+                         F.count(F.lit(1)).over(per_student).alias("__names"),
                          F.min_by("name", "first_seq").over(per_student).alias("__first"))
             .where(F.col("__names") > 1)
             .select("student_id", "name", "lines", "first_seq",

@@ -85,17 +85,23 @@ def nb_parameters(model: NaiveBayesModel) -> DataFrame:
 
 def joint_scores(docs: DataFrame, model: NaiveBayesModel, id_col: str = "msg_id",
                  text_col: str = "text", keep: tuple = ()) -> DataFrame:
-    """Adds ``scores``: the joint log-likelihood per label (label order)."""
+    """Adds ``scores``: the joint log-likelihood per label (label order).
+
+    ``explode_outer`` keeps a row for documents without tokens, and the left
+    join keeps unknown terms as nulls, so every document comes out of a single
+    scan and one aggregation, scored by its priors when nothing is known.
+    """
     k = len(model.labels)
-    toks = docs.select(id_col, F.explode(token_array(F.col(text_col))).alias("term"))
-    sums = (toks.join(model.terms.select("term", "ll"), "term", "inner")
+    toks = docs.select(id_col, F.explode_outer(token_array(F.col(text_col))).alias("term"))
+    sums = (toks.join(model.terms.select("term", "ll"), "term", "left")
             .groupBy(id_col)
             .agg(*[F.sum(F.col("ll")[i]).alias(f"s{i}") for i in range(k)]))
     priors = model.log_priors
     scores = F.array(*[F.lit(priors[i]) + F.coalesce(F.col(f"s{i}"), F.lit(0.0))
                        for i in range(k)])
-    return (docs.select(id_col, *keep).join(sums, id_col, "left")
-            .select(id_col, *keep, scores.alias("scores")))
+    if keep:
+        sums = docs.select(id_col, *keep).join(sums, id_col, "left")
+    return sums.select(id_col, *keep, scores.alias("scores"))
 
 
 def best_label(scores: Column, labels: list[str], places: int = 9) -> Column:
