@@ -125,6 +125,21 @@ def student_activity(events: DataFrame) -> DataFrame:
     return _per_student(_name_pairs(events))
 
 
+def student_activity_running(events: DataFrame) -> DataFrame:
+    """The same columns as :func:`student_activity` from a single aggregation,
+    for streaming, where one stateful operator per query keeps the state
+    store exact across micro-batches."""
+    act = F.col("activity")
+    session = act.isin("LOGIN", "LOGOUT")
+    return events.groupBy("student_id").agg(
+        _first("name").alias("name"),
+        F.min("seq").alias("first_seq"),
+        F.count_if(act == "LOGIN").alias("logins"),
+        F.count_if(act == "LOGOUT").alias("logouts"),
+        F.count_if(act == "SUBMIT_ASSIGNMENT").alias("submissions"),
+        F.min(F.when(session, F.col("seq"))).alias("first_session_seq"))
+
+
 def activity_rollups(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The per-student aggregate and the per-(date, activity) counts from one
     scan: a grouping-sets aggregation, split by grouping id afterwards."""

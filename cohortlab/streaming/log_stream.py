@@ -101,7 +101,7 @@ def _events(source: DataFrame) -> DataFrame:
 def start_activity_summary(spark, source, out_dir, checkpoint, available_now=True,
                            processing_time=None) -> StreamingQuery:
     """Publish each student's updated counts after every micro-batch."""
-    stats = A.student_activity(_events(source))
+    stats = A.student_activity_running(_events(source))
     return _start(stats, out_dir, checkpoint,
                   lambda b: {"updates": b.select("student_id", "name", "logins", "submissions",
                                                  "first_seq")},
