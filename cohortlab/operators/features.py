@@ -73,6 +73,23 @@ def label_encode(df: DataFrame, dictionary: DataFrame, cols: Sequence[str],
     return df.select(*keep, *exprs)
 
 
+def select_features(df: DataFrame, features: Sequence[str], target: str | None = None,
+                    keep: Sequence[str] = (), as_vector: bool = False) -> DataFrame:
+    """Ordered feature projection (and the target), the shape a model expects.
+
+    With ``as_vector`` the features become one dense ``features`` vector for
+    MLlib estimators, built with ``array_to_vector`` (no Python UDF).
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    cols = [F.col(c) for c in features]
+    tail = [F.col(target)] if target else []
+    if as_vector:
+        vec = array_to_vector(F.array(*[c.cast("double") for c in cols])).alias("features")
+        return df.select(*keep, vec, *tail)
+    return df.select(*keep, *cols, *tail)
+
+
 def binarize_label(df: DataFrame, col: str, positive: str, out: str = "y") -> DataFrame:
     """``out`` = 1 when ``col`` equals ``positive`` exactly, else 0."""
     return df.withColumn(out, F.when(F.col(col) == positive, 1).otherwise(0).cast("long"))

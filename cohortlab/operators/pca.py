@@ -3,6 +3,9 @@
 The data-sized work -- means and the sample covariance -- is one Spark
 aggregation (``avg`` and ``covar_samp``, which merge partial co-moments
 across tasks, so the result is numerically stable and needs no second pass).
+For wide inputs, where d(d+1)/2 aggregate expressions would be unwieldy,
+each partition reduces its rows to Gram-matrix partials with NumPy over
+Arrow batches and Spark sums them (:func:`gram_moments`).
 Only the d x d covariance matrix reaches the driver, where ``numpy.linalg.eigh``
 decomposes it; its cost does not depend on the number of rows. Scores are a
 projection with the loadings as literals: no join, no shuffle.
@@ -16,6 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.bounded import collect_bounded
+
 
 @dataclass
 class Features:
@@ -71,6 +76,50 @@ def moments(df: DataFrame, names: list[str]) -> tuple[int, list, list[list]]:
     return row["n"], means, cov
 
 
+def gram_moments(df: DataFrame, names: list[str], shift_sample: int = 1000
+                 ) -> tuple[int, list, list[list]]:
+    """Row count, means and sample covariance for wide inputs.
+
+    Each partition reduces its rows to the shifted sums sum(x - c) and
+    sum((x - c)(x - c)^T) with NumPy over Arrow batches (``mapInArrow``), so
+    a task emits one row of d + d*d numbers whatever its size; Spark then
+    adds those rows element by element. The shift c is the mean of a small
+    sample, which keeps the final subtraction well conditioned.
+    """
+    import pyarrow as pa
+
+    d = len(names)
+    sample = df.limit(shift_sample).agg(*[F.avg(c).alias(c) for c in names]).collect()[0]
+    shift = np.array([sample[c] or 0.0 for c in names], dtype=float)
+
+    def partials(batches):
+        n, s1, s2 = 0, np.zeros(d), np.zeros((d, d))
+        for batch in batches:
+            x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False)
+                                 for i in range(d)]).astype(float) - shift
+            n += x.shape[0]
+            s1 += x.sum(axis=0)
+            s2 += x.T @ x
+        yield pa.RecordBatch.from_pydict({"n": [n], "s1": [s1.tolist()],
+                                          "s2": [s2.ravel().tolist()]})
+
+    parts = df.select(*names).mapInArrow(partials, "n long, s1 array<double>, s2 array<double>")
+    sums = (parts.select("n", F.posexplode(F.concat("s1", "s2")).alias("k", "v"))
+            .groupBy("k").agg(F.sum("v").alias("v")))
+    total = parts.agg(F.sum("n").alias("n")).collect()[0]["n"] or 0
+    vals = dict((r["k"], r["v"]) for r in collect_bounded(sums, d + d * d, "moment sums"))
+    if not total:
+        return 0, [None] * d, [[None] * d for _ in range(d)]
+    s1 = np.array([vals[i] for i in range(d)])
+    s2 = np.array([vals[d + i] for i in range(d * d)]).reshape(d, d)
+    mean_shifted = s1 / total
+    means = (mean_shifted + shift).tolist()
+    if total < 2:
+        return total, means, [[None] * d for _ in range(d)]
+    cov = (s2 - total * np.outer(mean_shifted, mean_shifted)) / (total - 1)
+    return total, means, cov.tolist()
+
+
 def orient(vec: np.ndarray) -> np.ndarray:
     """Unit vector with its largest absolute loading positive (ties: first)."""
     idx = int(np.argmax(np.round(np.abs(vec), 12)))
@@ -86,9 +135,18 @@ def decompose(cov: list[list]) -> tuple[list[float], list[list[float]]]:
     return [float(values[k]) for k in order], comps
 
 
-def pca_fit(rows: DataFrame, names: list[str]) -> PcaModel:
-    """Fit on rows already restricted to complete features (see complete_rows)."""
-    n, means, cov = moments(rows, names)
+WIDE_FEATURES = 32
+
+
+def pca_fit(rows: DataFrame, names: list[str], method: str | None = None) -> PcaModel:
+    """Fit on rows already restricted to complete features (see complete_rows).
+
+    ``method`` is "aggregate" (one pass of ``covar_samp`` per pair, JVM only)
+    or "gram" (per-partition NumPy partials); by default the aggregate is used
+    up to WIDE_FEATURES features and the Gram partials beyond.
+    """
+    method = method or ("aggregate" if len(names) <= WIDE_FEATURES else "gram")
+    n, means, cov = (moments if method == "aggregate" else gram_moments)(rows, names)
     values, comps = decompose(cov)
     return PcaModel(list(names), n, means, cov, values, comps)
 

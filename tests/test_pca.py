@@ -82,3 +82,24 @@ def test_single_row_has_no_covariance(spark):
                                   "item_covariance_matrix"])
 def test_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(getattr(Q, name)(spark, sf_dir), sf_dir, getattr(Q, name.upper() + "_SQL"))
+
+
+def test_gram_partials_agree_with_aggregate(spark, sf_dir):
+    rows, model = Q._items(spark, sf_dir)
+    gram = C.pca_fit(rows.repartition(5), model.features, method="gram")
+    assert gram.n == model.n
+    assert np.allclose(gram.means, model.means)
+    assert np.allclose(gram.covariance, model.covariance)
+    assert np.allclose(gram.eigenvalues, model.eigenvalues)
+
+
+def test_matches_mllib_pca(spark, sf_dir):
+    from pyspark.ml.feature import PCA, VectorAssembler
+    rows, model = Q._scores(spark, sf_dir)
+    vec = VectorAssembler(inputCols=Q.SCORE_FEATURES, outputCol="v").transform(rows)
+    fitted = PCA(k=4, inputCol="v", outputCol="p").fit(vec)
+    trace = sum(model.eigenvalues)
+    assert np.allclose(np.array(fitted.explainedVariance.toArray()) * trace, model.eigenvalues)
+    pc = fitted.pc.toArray()
+    for k in range(4):
+        assert np.isclose(abs(float(np.dot(pc[:, k], model.components[k]))), 1.0)

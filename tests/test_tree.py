@@ -124,3 +124,10 @@ def test_predictions_cover_complete_rows(spark, sf_dir):
 @pytest.mark.parametrize("name", ["category_dictionary", "label_encode"])
 def test_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(getattr(Q, name)(spark, sf_dir), sf_dir, getattr(Q, name.upper() + "_SQL"))
+
+
+def test_select_features_as_vector(spark):
+    df = spark.createDataFrame([(1, 2, 0, "yes")], "a long, b long, c long, y string")
+    row = FE.select_features(df, ["b", "a"], "y", as_vector=True).collect()[0]
+    assert list(row["features"]) == [2.0, 1.0] and row["y"] == "yes"
+    assert FE.select_features(df, ["c", "a"], "y").columns == ["c", "a", "y"]
