@@ -52,17 +52,17 @@ def classify_log_lines(lines: DataFrame) -> DataFrame:
                        F.col("__ok").alias("valid"), *cols)
 
 
-def parse_activity_log(lines: DataFrame) -> DataFrame:
+def parse_activity_log(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid lines as events: (seq, student_id, name, activity, date, time).
 
     Date and time stay strings: only their shape is checked, so 2025-13-45
-    and 99:99 are kept as written.
+    and 99:99 are kept as written. ``keep`` carries extra line columns along.
     """
-    base = _rewritten(lines, ["seq"]).select(
-        "seq", "__ok", rewrite_fields(F.col("__r")).alias("__p"))
+    base = _rewritten(lines, ["seq", *keep]).select(
+        "seq", *keep, "__ok", rewrite_fields(F.col("__r")).alias("__p"))
     fields = [F.col("seq")] + [F.col("__p").getItem(i + 1).alias(c)
                                for i, c in enumerate(EVENT_COLUMNS)]
-    return _keep_rows(base, F.col("__ok"), fields)
+    return _keep_rows(base, F.col("__ok"), fields + [F.col(c) for c in keep])
 
 
 def rejected_log_lines(lines: DataFrame) -> DataFrame:
@@ -228,22 +228,20 @@ def student_name_variants(events: DataFrame) -> DataFrame:
                     (F.col("name") == F.col("__first")).alias("is_directory_name")))
 
 
-def late_log_lines(lines: DataFrame, received: DataFrame, min_delay_minutes: float = 60.0
-                   ) -> DataFrame:
+def late_log_lines(lines: DataFrame, min_delay_minutes: float = 60.0) -> DataFrame:
     """Valid lines that arrived more than ``min_delay_minutes`` after the
     date and time they carry (taken as UTC). Lines whose date or time is not
     a real one (2025-13-45, 99:99) have no carried time and are not listed.
 
-    ``received`` gives (seq, received_at); joining on the unique seq is a
-    one-to-one join, so hot students cannot skew it.
+    ``lines`` must carry ``received_at``; it rides along through the parse,
+    so no join back to the raw log is needed.
     """
-    ev = parse_activity_log(lines)
+    ev = parse_activity_log(lines, keep=("received_at",))
     carried = F.try_to_timestamp(F.concat_ws(" ", "date", "time"), F.lit("yyyy-MM-dd HH:mm"))
     delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("carried_at"))) / 6e7
-    return (ev.select("seq", "student_id", "activity", carried.alias("carried_at"))
-            .join(received, "seq")
-            .select("seq", "student_id", "activity", "carried_at", "received_at",
-                    delay.alias("delay_minutes"))
+    return (ev.select("seq", "student_id", "activity", carried.alias("carried_at"),
+                      "received_at")
+            .select("*", delay.alias("delay_minutes"))
             .where(F.col("delay_minutes") > min_delay_minutes))
 
 

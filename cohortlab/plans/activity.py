@@ -7,7 +7,6 @@ Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.operators import activity as A
 from cohortlab.operators.reports import activity_report as _report_lines
@@ -71,8 +70,7 @@ def student_name_variants(spark, data_dir):
 
 def late_log_lines(spark, data_dir):
     raw = load_table(spark, data_dir, "activity_log")
-    return A.late_log_lines(log_lines_from_table(raw),
-                            raw.select(F.col("line_id").alias("seq"), "received_at"))
+    return A.late_log_lines(log_lines_from_table(raw, keep=("received_at",)))
 
 
 def approx_daily_active_students(spark, data_dir):

@@ -75,28 +75,37 @@ def tree_fit(spark, data_dir):
     return _node_table(spark, fit(spark, data_dir)[0])
 
 
+def _complete_features():
+    cond = F.lit(True)
+    for f in TREE_FEATURES:
+        cond = cond & F.col(f).isNotNull()
+    return cond
+
+
+def _predict(spark, data_dir, rows_filter, fitted=None):
+    """Encode and predict the survey rows that pass ``rows_filter``; the
+    filter runs before encoding, so no join back to the survey is needed."""
+    model, _, dictionary = fitted or fit(spark, data_dir)
+    rows = survey(spark, data_dir).where(rows_filter)
+    coded = FE.label_encode(rows, dictionary, TREE_FEATURES, keep=["response_id"])
+    return T.tree_predict(coded, model, ["response_id"])
+
+
 def tree_predict(spark, data_dir):
-    model, coded, _ = fit(spark, data_dir)
-    complete = survey(spark, data_dir).where(
-        " AND ".join(f"{f} IS NOT NULL" for f in TREE_FEATURES)).select("response_id")
-    rows = coded.join(complete, "response_id", "left_semi")
-    return T.tree_predict(rows, model, ["response_id"])
+    return _predict(spark, data_dir, _complete_features())
 
 
-def purchase_tree_job(spark, data_dir):
-    model, coded, _ = fit(spark, data_dir)
-    raw = survey(spark, data_dir)
-    pending = raw.where(F.col(LABEL).isNull() & F.expr(
-        " AND ".join(f"{f} IS NOT NULL" for f in TREE_FEATURES))).select("response_id")
-    return T.tree_predict(coded.join(pending, "response_id", "left_semi"), model, ["response_id"])
+def purchase_tree_job(spark, data_dir, fitted=None):
+    return _predict(spark, data_dir, _complete_features() & F.col(LABEL).isNull(), fitted)
 
 
 def run_purchase_tree_job(spark: SparkSession, data_dir: str, out_dir: str) -> T.TreeModel:
     """Write the category dictionaries, the node table and the predictions."""
-    model, coded, dictionary = fit(spark, data_dir)
+    fitted = fit(spark, data_dir)
+    model, _, dictionary = fitted
     dictionary.write.mode("overwrite").parquet(os.path.join(out_dir, "category_dictionary"))
     _node_table(spark, model).write.mode("overwrite").parquet(os.path.join(out_dir, "tree_nodes"))
-    purchase_tree_job(spark, data_dir).write.mode("overwrite").parquet(
+    purchase_tree_job(spark, data_dir, fitted).write.mode("overwrite").parquet(
         os.path.join(out_dir, "predictions"))
     return model
 

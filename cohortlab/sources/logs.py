@@ -15,10 +15,11 @@ from cohortlab.functions.sequence import sequence_numbers
 from cohortlab.functions.text import strip_ws
 
 
-def log_lines_from_table(activity_log: DataFrame) -> DataFrame:
-    """Adapt the ``activity_log`` table: ``seq = line_id``."""
+def log_lines_from_table(activity_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Adapt the ``activity_log`` table: ``seq = line_id``; ``keep`` adds
+    further columns such as ``received_at``."""
     return activity_log.select(
-        F.col("line_id").alias("seq"), "log_file", "line_no", "line")
+        F.col("line_id").alias("seq"), "log_file", "line_no", "line", *keep)
 
 
 def read_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:

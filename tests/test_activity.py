@@ -199,12 +199,12 @@ def test_approx_active_students_within_five_percent(spark, sf_dir):
 
 
 def test_late_lines_skip_impossible_times(spark):
-    lines = lines_df(spark, ["S1 | A | LOGIN | 2025-01-01 | 09:00",
-                             "S1 | A | LOGIN | 2025-13-45 | 99:99",
-                             "S1 | A | LOGIN | 2025-01-01 | 23:00"])
     import datetime as dt
-    received = spark.createDataFrame(
-        [(1, dt.datetime(2025, 1, 1, 12, 0)), (2, dt.datetime(2025, 1, 1, 12, 0)),
-         (3, dt.datetime(2025, 1, 1, 23, 30))], "seq long, received_at timestamp")
-    late = A.late_log_lines(lines, received).collect()
+    rows = [(1, "S1 | A | LOGIN | 2025-01-01 | 09:00", dt.datetime(2025, 1, 1, 12, 0)),
+            (2, "S1 | A | LOGIN | 2025-13-45 | 99:99", dt.datetime(2025, 1, 1, 12, 0)),
+            (3, "S1 | A | LOGIN | 2025-01-01 | 23:00", dt.datetime(2025, 1, 1, 23, 30))]
+    lines = spark.createDataFrame([(s, "f.log", s, t, r) for s, t, r in rows],
+                                  "seq long, log_file string, line_no long, line string, "
+                                  "received_at timestamp")
+    late = A.late_log_lines(lines).collect()
     assert [(r["seq"], r["delay_minutes"]) for r in late] == [(1, 180.0)]

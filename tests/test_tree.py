@@ -131,3 +131,14 @@ def test_select_features_as_vector(spark):
     row = FE.select_features(df, ["b", "a"], "y", as_vector=True).collect()[0]
     assert list(row["features"]) == [2.0, 1.0] and row["y"] == "yes"
     assert FE.select_features(df, ["c", "a"], "y").columns == ["c", "a", "y"]
+
+
+def test_purchase_job_writes_dictionary_nodes_and_predictions(spark, sf_dir, scratch_dir):
+    import os
+    model = Q.run_purchase_tree_job(spark, sf_dir, scratch_dir)
+    nodes = spark.read.parquet(os.path.join(scratch_dir, "tree_nodes"))
+    assert nodes.count() == len(model.nodes)
+    assert spark.read.parquet(os.path.join(scratch_dir, "category_dictionary")).count() == \
+        Q.category_dictionary(spark, sf_dir).count()
+    assert spark.read.parquet(os.path.join(scratch_dir, "predictions")).count() == \
+        Q.purchase_tree_job(spark, sf_dir).count()
