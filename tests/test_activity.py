@@ -208,3 +208,21 @@ def test_late_lines_skip_impossible_times(spark):
                                   "received_at timestamp")
     late = A.late_log_lines(lines).collect()
     assert [(r["seq"], r["delay_minutes"]) for r in late] == [(1, 180.0)]
+
+
+def test_text_log_split_into_many_partitions(spark, scratch_dir):
+    # A made-up log large enough to be read as several splits.
+    lines = [f"S{i % 7} | N{i % 3} | {('LOGIN', 'LOGOUT', 'SUBMIT_ASSIGNMENT')[i % 3]} | "
+             f"2025-01-{1 + i % 28:02d} | 10:{i % 60:02d}" for i in range(6000)]
+    path = os.path.join(scratch_dir, "big.log")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        got = read_log_lines(spark, path).orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r["line"] for r in got] == lines
+    assert [r["line_no"] for r in got] == list(range(1, 6001))
