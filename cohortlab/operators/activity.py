@@ -43,12 +43,14 @@ def _keep_rows(df: DataFrame, cond: Column, fields: list[Column]) -> DataFrame:
 
 
 def classify_log_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``text`` (stripped), ``valid`` and, when valid, the five fields."""
+    """Every line with ``valid``, the five fields when valid and, when not,
+    ``text``: the stripped line the quarantine message quotes."""
     base = _rewritten(lines, ["seq", "log_file", "line_no"])
     parts = rewrite_fields(F.col("__r"))
     cols = [F.when(F.col("__ok"), parts.getItem(i + 1)).alias(c)
             for i, c in enumerate(EVENT_COLUMNS)]
-    return base.select("seq", "log_file", "line_no", strip_ws(F.col("line")).alias("text"),
+    text = F.when(~F.col("__ok"), strip_ws(F.col("line")))
+    return base.select("seq", "log_file", "line_no", text.alias("text"),
                        F.col("__ok").alias("valid"), *cols)
 
 
@@ -75,11 +77,10 @@ def rejected_log_lines(lines: DataFrame) -> DataFrame:
 
 def log_validation_summary(lines: DataFrame) -> DataFrame:
     """Per log file: lines read, accepted and rejected."""
-    valid = is_log_line(F.col("line"))
-    return (lines.groupBy("log_file")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(valid).alias("valid"),
-                 F.count_if(~valid).alias("rejected")))
+    counts = lines.groupBy("log_file").agg(F.count(F.lit(1)).alias("lines"),
+                                           F.count_if(is_log_line(F.col("line"))).alias("valid"))
+    return counts.select("log_file", "lines", "valid",
+                         (F.col("lines") - F.col("valid")).alias("rejected"))
 
 
 def _first(name: Column | str, seq: Column | str = "seq") -> Column:

@@ -290,11 +290,13 @@ def covers(hyp: list[str], attrs: list[str]) -> Column:
 
 
 def hypothesis_coverage(examples: DataFrame, boundaries: DataFrame, attrs: list[str],
-                        id_col: str, limit: int = 1 << 20) -> DataFrame:
+                        id_col: str, limit: int = 4096) -> DataFrame:
     """Every example against every final boundary hypothesis (labels ignored).
 
-    The boundary set is bounded (one S and at most C(d, d/2) G rows), so it
-    is inlined as literals and each example is expanded in place.
+    The boundary set is small (one S and the minimal G rows), so it is
+    inlined as literals and each example is expanded in place, with no join.
+    More than ``limit`` boundary hypotheses raise instead of building an
+    expression that large.
     """
     hyps = collect_bounded(boundaries, limit, "boundary hypotheses")
     if not hyps:
