@@ -107,6 +107,7 @@ class VersionSpace:
     first_change: list[int | None]  # per attribute: position of first positive that differs
     ranked: DataFrame           # id_col, pos
     hypotheses: DataFrame       # h, death (position or null)
+    first_negative: bool = False  # the first example in order is negative
 
     @property
     def d(self) -> int:
@@ -139,11 +140,13 @@ def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str]
     complete = complete_examples(examples, attrs, label, id_col, positive)
     summary = complete.agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_pos").alias("n_pos"),
+        F.min_by("is_pos", F.col(id_col)).alias("first_is_pos"),
         F.min_by(F.struct(*attrs), F.when(F.col("is_pos"), F.col(id_col))).alias("anchor"),
         *[F.min(F.when(F.col("is_pos"), F.col(a))).alias(f"lo{b}") for b, a in enumerate(attrs)],
         *[F.max(F.when(F.col("is_pos"), F.col(a))).alias(f"hi{b}") for b, a in enumerate(attrs)],
     ).collect()[0]
     n, n_pos = summary["n"], summary["n_pos"]
+    first_negative = n > 0 and not summary["first_is_pos"]
     anchor = [summary["anchor"][a] for a in attrs] if n_pos else None
     shared = [bool(n_pos) and summary[f"lo{b}"] == summary[f"hi{b}"] for b in range(d)]
     allowed = (1 << d) - 1
@@ -156,7 +159,7 @@ def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str]
     empty = spark.createDataFrame([], "h bigint, death bigint")
     if not n_pos:
         return VersionSpace(spark, attrs, id_col, n, 0, None, None, shared, allowed, [None] * d,
-                            ranked, empty)
+                            ranked, empty, first_negative)
 
     diff = F.lit(0).cast("long")
     for b, a in enumerate(attrs):
@@ -188,7 +191,7 @@ def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str]
             .join(closure.withColumnRenamed("mask", "comp"), "comp", "left")
             .select("h", F.least("death_pos", "death_neg").alias("death")))
     return VersionSpace(spark, attrs, id_col, n, n_pos, anchor, anchor_pos, shared, allowed,
-                        first_change, ranked, hyps)
+                        first_change, ranked, hyps, first_negative)
 
 
 def _minimal(alive: DataFrame, d: int) -> DataFrame:
@@ -213,8 +216,14 @@ def members(vs: VersionSpace) -> DataFrame:
     return alive.select(*vs.hyp_columns(F.col("h")))
 
 
-def general_boundary(vs: VersionSpace) -> DataFrame:
+def general_boundary(vs: VersionSpace, strict_order: bool = False) -> DataFrame:
+    """Minimal consistent hypotheses. Order-independent by default; with
+    ``strict_order`` a negative first example empties G for good, as a
+    learner that folds examples in order and only specialises G towards S
+    ends up when S is still empty at that point."""
     schema = ", ".join(f"`{a}` string" for a in vs.attrs)
+    if strict_order and vs.first_negative:
+        return vs.spark.createDataFrame([], schema)
     if not vs.n_pos:
         rows = [tuple([ANY] * vs.d)] if vs.n == 0 else []
         return vs.spark.createDataFrame(rows, schema)
@@ -222,9 +231,9 @@ def general_boundary(vs: VersionSpace) -> DataFrame:
     return _minimal(alive, vs.d).select(*vs.hyp_columns(F.col("h")))
 
 
-def candidate_elimination(vs: VersionSpace) -> DataFrame:
+def candidate_elimination(vs: VersionSpace, strict_order: bool = False) -> DataFrame:
     s = specific_boundary(vs).select(F.lit("S").alias("boundary"), *vs.attrs)
-    g = general_boundary(vs).select(F.lit("G").alias("boundary"), *vs.attrs)
+    g = general_boundary(vs, strict_order).select(F.lit("G").alias("boundary"), *vs.attrs)
     return s.unionByName(g)
 
 

@@ -170,3 +170,26 @@ def test_sentiment_metrics_consistent(spark, sf_dir):
 @pytest.mark.parametrize("name", ["binarize_label", "train_test_split"])
 def test_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(getattr(Q, name)(spark, sf_dir), sf_dir, getattr(Q, name.upper() + "_SQL"))
+
+
+def test_matches_mllib_naive_bayes_on_balanced_data(spark):
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import CountVectorizer
+    from cohortlab.functions.text import tokens as token_array
+    train = docs(spark, SPAM + HAM, ["Spam"] * 5 + ["Not Spam"] * 5)
+    new = docs(spark, ["Win money now", "Claim your free prize", "How are you doing",
+                       "Lunch at office"])
+    with_tokens = train.select("msg_id", token_array(F.col("text")).alias("toks"),
+                               F.when(F.col("label") == "Spam", 1.0).otherwise(0.0).alias("y"))
+    cv = CountVectorizer(inputCol="toks", outputCol="features").fit(with_tokens)
+    nb = NaiveBayes(smoothing=1.0, modelType="multinomial", labelCol="y").fit(
+        cv.transform(with_tokens))
+    scored = nb.transform(cv.transform(new.select("msg_id", token_array(F.col("text"))
+                                                  .alias("toks"))))
+    theirs = {r["msg_id"]: float(r["probability"][1]) for r in scored.collect()}
+    model = fit(spark, SPAM + HAM, ["Spam"] * 5 + ["Not Spam"] * 5)
+    ours = {r["msg_id"]: r["probability"] for r in N.nb_predict_proba(new, model).collect()
+            if r["label"] == "Spam"}
+    assert ours.keys() == theirs.keys()
+    for k in ours:
+        assert math.isclose(ours[k], theirs[k], rel_tol=1e-9)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck_rows
 
 from cohortlab.operators import features as FE
@@ -142,3 +143,20 @@ def test_purchase_job_writes_dictionary_nodes_and_predictions(spark, sf_dir, scr
         Q.category_dictionary(spark, sf_dir).count()
     assert spark.read.parquet(os.path.join(scratch_dir, "predictions")).count() == \
         Q.purchase_tree_job(spark, sf_dir).count()
+
+
+def test_matches_mllib_tree_predictions(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    df = spark.createDataFrame([(i + 1, *r) for i, r in enumerate(DATA)],
+                               "id long, Age string, Student string, Credit_Rating string, "
+                               "Income string, Buys string")
+    dictionary = FE.category_dictionary(df, FEATS)
+    coded = FE.label_encode(df, dictionary, FEATS, keep=["id", "Buys"])
+    model = T.tree_fit(coded, FEATS, "Buys", max_depth=3)
+    vec = FE.select_features(coded.withColumn("y", (F.col("Buys") == "Yes").cast("double")),
+                             FEATS, "y", keep=["id"], as_vector=True)
+    mllib = DecisionTreeClassifier(impurity="entropy", maxDepth=3, labelCol="y").fit(vec)
+    theirs = {r["id"]: "Yes" if r["prediction"] == 1.0 else "No"
+              for r in mllib.transform(vec).collect()}
+    ours = {r["id"]: r["prediction"] for r in T.tree_predict(coded, model, ["id"]).collect()}
+    assert ours == theirs
