@@ -33,8 +33,12 @@ LOG_SCHEMA = "line_id bigint, log_file string, line_no bigint, received_at times
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of raw log rows from Parquet files arriving in ``source_dir``."""
+                    max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream of raw log rows from Parquet files arriving in ``source_dir``.
+
+    ``max_files_per_trigger`` caps one micro-batch; keep it large enough that
+    a batch spreads over the whole cluster rather than one task per file.
+    """
     return (spark.readStream.schema(LOG_SCHEMA)
             .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", max_files_per_trigger)

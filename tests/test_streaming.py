@@ -39,7 +39,9 @@ def test_ingest_exactly_once_across_restart(spark, tiny_dir, scratch_dir):
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
     for k in range(2):
         _arrive(staging[k], incoming, k)
-    q = S.start_log_ingest(spark, S.read_log_stream(spark, incoming), out, ck)
+    # One file per micro-batch, so the first run already spans two batches.
+    q = S.start_log_ingest(spark, S.read_log_stream(spark, incoming, max_files_per_trigger=1),
+                           out, ck)
     q.awaitTermination()
     first = S.ingested_lines(spark, out).count()
     for k in range(2, 4):
