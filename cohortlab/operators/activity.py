@@ -246,6 +246,23 @@ def late_log_lines(lines: DataFrame, min_delay_minutes: float = 60.0) -> DataFra
             .where(F.col("delay_minutes") > min_delay_minutes))
 
 
+def resent_log_lines(events: DataFrame) -> DataFrame:
+    """Valid lines that repeat an earlier valid line's five fields under a
+    new sequence number: (seq, first_seq, student_id, activity, date, time).
+
+    The first copy of each event comes from a hash aggregate on the five
+    fields (partial aggregation absorbs any hot key), and only keys seen
+    more than once are joined back, so the join side stays small.
+    """
+    key = list(EVENT_COLUMNS)
+    repeated = (events.groupBy(*key)
+                .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1).drop("copies"))
+    return (events.join(repeated, key, "inner")
+            .where(F.col("seq") != F.col("first_seq"))
+            .select("seq", "first_seq", "student_id", "activity", "date", "time"))
+
+
 def approx_daily_active_students(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct students per date string.
 

@@ -73,6 +73,10 @@ def late_log_lines(spark, data_dir):
     return A.late_log_lines(log_lines_from_table(raw, keep=("received_at",)))
 
 
+def resent_log_lines(spark, data_dir):
+    return A.resent_log_lines(events(spark, data_dir))
+
+
 def approx_daily_active_students(spark, data_dir):
     return A.approx_daily_active_students(events(spark, data_dir))
 
@@ -195,3 +199,11 @@ SELECT t.seq, t.student_id, t.activity, t.carried_at, a.received_at,
        (epoch_us(a.received_at) - epoch_us(t.carried_at)) / 6e7 AS delay_minutes
 FROM t JOIN activity_log a ON a.line_id = t.seq
 WHERE (epoch_us(a.received_at) - epoch_us(t.carried_at)) / 6e7 > 60"""
+
+RESENT_LOG_LINES_SQL = f"""
+WITH e AS ({PARSED_EVENTS_SQL}),
+k AS (SELECT student_id, name, activity, date, time, min(seq) AS first_seq
+      FROM e GROUP BY ALL HAVING count(*) > 1)
+SELECT e.seq, k.first_seq, e.student_id, e.activity, e.date, e.time
+FROM e JOIN k USING (student_id, name, activity, date, time)
+WHERE e.seq <> k.first_seq"""

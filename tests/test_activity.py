@@ -175,7 +175,7 @@ def test_valid_plus_rejected_is_every_line(spark, sf_dir):
     "log_lines_in_order", "parse_activity_log", "rejected_log_lines", "log_validation_summary",
     "student_directory", "activity_history", "activity_summary", "daily_activity_stats",
     "login_balance", "abnormal_logins", "student_name_variants", "activity_report",
-    "late_log_lines"])
+    "late_log_lines", "resent_log_lines"])
 def test_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(getattr(P, name)(spark, sf_dir), sf_dir, getattr(P, name.upper() + "_SQL"))
 
