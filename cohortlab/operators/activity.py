@@ -238,7 +238,9 @@ def late_log_lines(lines: DataFrame, min_delay_minutes: float = 60.0) -> DataFra
     so no join back to the raw log is needed.
     """
     ev = parse_activity_log(lines, keep=("received_at",))
-    carried = F.try_to_timestamp(F.concat_ws(" ", "date", "time"), F.lit("yyyy-MM-dd HH:mm"))
+    # The zone is part of the parsed text, so the session time zone plays no part.
+    carried = F.try_to_timestamp(F.concat(F.col("date"), F.lit("T"), F.col("time"), F.lit("Z")),
+                                 F.lit("yyyy-MM-dd'T'HH:mmX"))
     delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("carried_at"))) / 6e7
     return (ev.select("seq", "student_id", "activity", carried.alias("carried_at"),
                       "received_at")
