@@ -101,8 +101,8 @@ def run_activity_report(spark: SparkSession, data_dir: str, out_path: str) -> Da
     return A.rejected_log_lines(lines)
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests to check the
-# Spark jobs. RE2's \s is ASCII-only, so Unicode white space is listed.
+# The same results stated in DuckDB SQL over the raw tables; the tests compare
+# the Spark jobs with them. RE2's \s is ASCII-only, so Unicode white space is listed.
 _WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _LINE = (r"^(S\p{Nd}+)" + _WS + r"*\|" + _WS + r"*([\p{L}\p{N}_]+)" + _WS + r"*\|" + _WS
          + r"*(LOGIN|LOGOUT|SUBMIT_ASSIGNMENT)" + _WS + r"*\|" + _WS

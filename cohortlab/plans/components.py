@@ -89,7 +89,7 @@ def item_pca_scores(spark, data_dir):
     return C.pca_scores(rows, model, ["score_id"])
 
 
-# Reference SQL (DuckDB) for the parts that are plain aggregates.
+# The same results stated in DuckDB SQL, for the parts that are plain aggregates.
 _COMPLETE = ("SELECT * FROM assessment_scores WHERE quiz IS NOT NULL AND lab IS NOT NULL "
              "AND midterm IS NOT NULL AND final_exam IS NOT NULL")
 

@@ -75,7 +75,7 @@ def run_example_domain_check(spark, data_dir, quarantine_path: str) -> None:
     example_domain_check(spark, data_dir).write.mode("overwrite").parquet(quarantine_path)
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL; the tests compare the Spark jobs with them.
 _ATTRS = ATTRIBUTES
 OBSERVED_DOMAINS_SQL = f"""
 WITH seen AS (

@@ -110,7 +110,7 @@ def run_purchase_tree_job(spark: SparkSession, data_dir: str, out_dir: str) -> T
     return model
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL; the tests compare the Spark jobs with them.
 CATEGORY_DICTIONARY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", v AS value, (dense_rank() OVER (ORDER BY v) - 1)::BIGINT AS code "
     f"FROM (SELECT DISTINCT {c} AS v FROM survey_responses WHERE {c} IS NOT NULL)"

@@ -94,7 +94,7 @@ def run_performance_report(spark: SparkSession, data_dir: str, out_path: str,
     missing_roster_ids(spark, data_dir).write.mode("overwrite").parquet(missing_path)
 
 
-# Reference SQL (DuckDB) used by the tests to check the Spark jobs.
+# The same results stated in DuckDB SQL; the tests compare the Spark jobs with them.
 LATEST_STUDENT_RECORDS_SQL = """
 SELECT record_id, student_id, name, assignment, test, attendance, hours, recorded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY student_id

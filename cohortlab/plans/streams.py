@@ -47,8 +47,8 @@ def streaming_abnormal_logins(spark, data_dir):
                                                 "message")
 
 
-# Reference SQL (DuckDB): once every line has arrived, each streaming job
-# equals its batch counterpart.
+# The same results stated in DuckDB SQL: once every line has arrived, each
+# streaming job equals its batch counterpart.
 LOG_INGEST_INCREMENTAL_SQL = f"""
 SELECT seq, log_file, line_no, CASE WHEN valid THEN 'valid' ELSE 'rejected' END AS status,
        CASE WHEN valid THEN regexp_extract(text, '{LOG_LINE_SQL_PATTERN}', 1) END AS student_id,

@@ -127,7 +127,7 @@ def run_sentiment_analysis(spark: SparkSession, data_dir: str, out_dir: str) ->
     return run
 
 
-# Reference SQL (DuckDB) for the parts a SQL engine states directly.
+# The same results stated in DuckDB SQL, for the parts SQL states directly.
 BINARIZE_LABEL_SQL = """
 SELECT msg_id, CASE WHEN sentiment = 'Positive' THEN 1 ELSE 0 END::BIGINT AS y,
        CASE WHEN sentiment = 'Positive' THEN 'Positive' ELSE 'Negative' END AS label_name
