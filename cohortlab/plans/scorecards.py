@@ -8,7 +8,7 @@ from cohortlab.operators import activity as A
 from cohortlab.operators import scorecard as P
 from cohortlab.operators.reports import performance_report as _report
 from cohortlab.operators.reports import write_reports_by_key
-from cohortlab.plans.activity import events
+from cohortlab.plans.activity import PARSED_EVENTS_SQL, events
 from cohortlab.session import ensure_checkpoint_dir
 from cohortlab.sources.tables import load_table
 
@@ -162,3 +162,14 @@ SELECT s.class_id, s.title, s.term, s.capacity,
 FROM class_sections s LEFT JOIN (
   SELECT class_id, count(*) AS roster_entries, count(DISTINCT student_id) AS students
   FROM class_rosters GROUP BY class_id) c USING (class_id)"""
+
+ENGAGEMENT_VS_RISK_SQL = f"""
+WITH c AS ({SCORECARD_SQL}), e AS ({PARSED_EVENTS_SQL}),
+a AS (SELECT student_id, count_if(activity = 'LOGIN') AS logins,
+             count_if(activity = 'SUBMIT_ASSIGNMENT') AS submissions,
+             count_if(activity = 'LOGIN') - count_if(activity = 'LOGOUT') AS balance
+      FROM e GROUP BY student_id)
+SELECT c.roster_seq, c.class_id, c.student_id, c.risk,
+       coalesce(a.logins, 0)::BIGINT AS logins, coalesce(a.submissions, 0)::BIGINT AS submissions,
+       coalesce(a.balance, 0)::BIGINT AS balance
+FROM c LEFT JOIN a USING (student_id)"""

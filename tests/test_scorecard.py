@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from conftest import assert_same_rows
+from pyspark.sql import functions as F
 
 from cohortlab.operators import scorecard as P
 from cohortlab.operators.reports import performance_report
@@ -108,7 +109,7 @@ def test_repeated_enrolment_counts_twice(spark):
 @pytest.mark.parametrize("name", [
     "latest_student_records", "roster_lookup", "missing_roster_ids", "average_score",
     "risk_level", "letter_grade", "scorecard", "class_average", "top_performer", "support_list",
-    "grade_risk_counts", "class_enrolment_vs_capacity"])
+    "grade_risk_counts", "class_enrolment_vs_capacity", "engagement_vs_risk"])
 def test_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(getattr(Q, name)(spark, sf_dir), sf_dir, getattr(Q, name.upper() + "_SQL"))
 
@@ -151,3 +152,17 @@ def test_performance_report_job_writes_one_file_per_class(spark, sf_dir, scratch
     for f in folders:
         assert len(glob.glob(os.path.join(f, "part-*"))) == 1
     assert spark.read.parquet(missing).count() == Q.missing_roster_ids(spark, sf_dir).count()
+
+
+def test_performance_report_line_count_per_class(spark, sf_dir):
+    card = Q.scorecard(spark, sf_dir)
+    sizes = {r["class_id"]: r["count"] for r in card.groupBy("class_id").count().collect()}
+    support = {r["class_id"]: r["count"]
+               for r in card.where("risk = 'High Risk'").groupBy("class_id").count().collect()}
+    lines = Q.performance_report(spark, sf_dir)
+    got = {r["class_id"]: (r["n"], r["top"]) for r in lines.groupBy("class_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("report_line").alias("top")).collect()}
+    for cid, n in sizes.items():
+        k = support.get(cid, 0)
+        expected = 2 + 9 * n + 6 + k
+        assert got[cid] == (expected, expected)

@@ -193,3 +193,44 @@ def test_matches_mllib_naive_bayes_on_balanced_data(spark):
     assert ours.keys() == theirs.keys()
     for k in ours:
         assert math.isclose(ours[k], theirs[k], rel_tol=1e-9)
+
+
+def _regex_tokens(text):
+    import regex
+    return regex.findall(r"[\p{L}\p{N}_]{2,}", text.lower()) if text else []
+
+
+def test_tokens_and_counts_round_trip(spark, sf_dir):
+    _, rows = duck_rows(sf_dir, "SELECT msg_id, text, spam_label FROM messages")
+    expected = {(m, i + 1, t) for m, text, _ in rows for i, t in enumerate(_regex_tokens(text))}
+    got = {tuple(r) for r in Q.tokenize(spark, sf_dir).collect()}
+    assert got == expected
+    vocab = {t for _, text, lab in rows if lab is not None for t in _regex_tokens(text)}
+    counts = Counter((m, t) for m, text, _ in rows for t in _regex_tokens(text) if t in vocab)
+    assert {(r["msg_id"], r["term"]): r["n"] for r in Q.count_vectorize(spark, sf_dir).collect()} \
+        == dict(counts)
+
+
+def test_sentiment_accuracy_matches_brute_force(spark, sf_dir):
+    _, rows = duck_rows(sf_dir, "SELECT msg_id, text, sentiment FROM messages "
+                                "WHERE sentiment IS NOT NULL")
+    _, split = duck_rows(sf_dir, Q.TRAIN_TEST_SPLIT_SQL)
+    is_test = dict(split)
+    vocab = {t for _, text, _ in rows for t in _regex_tokens(text)}
+    train = [(text, 1 if s == "Positive" else 0) for m, text, s in rows if not is_test[m]]
+    docs_n = Counter(y for _, y in train)
+    counts = {y: Counter() for y in (0, 1)}
+    for text, y in train:
+        counts[y].update(t for t in _regex_tokens(text) if t in vocab)
+    tot = {y: sum(counts[y].values()) for y in (0, 1)}
+
+    def predict(text):
+        c = Counter(t for t in _regex_tokens(text) if t in vocab)
+        s = [round(math.log(docs_n[y] / len(train)) + sum(
+            n * math.log((counts[y][t] + 1) / (tot[y] + len(vocab))) for t, n in c.items()), 9)
+            for y in (0, 1)]
+        return 1 if s[1] > s[0] else 0
+    test = [(text, 1 if s == "Positive" else 0) for m, text, s in rows if is_test[m]]
+    correct = sum(predict(t) == y for t, y in test)
+    acc = Q.accuracy(spark, sf_dir).collect()[0]
+    assert (acc["test_rows"], acc["correct"]) == (len(test), correct)

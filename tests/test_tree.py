@@ -160,3 +160,27 @@ def test_matches_mllib_tree_predictions(spark):
               for r in mllib.transform(vec).collect()}
     ours = {r["id"]: r["prediction"] for r in T.tree_predict(coded, model, ["id"]).collect()}
     assert ours == theirs
+
+
+def test_root_split_gains_match_brute_force(spark, sf_dir):
+    model, coded, _ = Q.fit(spark, sf_dir)
+    rows = [tuple(r[f] for f in Q.TREE_FEATURES) + (r["bought"],)
+            for r in Q._training(coded).collect()]
+    classes = model.classes
+    n = len(rows)
+    expected = {}
+    for fi, f in enumerate(Q.TREE_FEATURES):
+        codes = sorted({r[fi] for r in rows})
+        for a, b in zip(codes, codes[1:]):
+            t = (a + b) / 2
+            left = [r[-1] for r in rows if r[fi] <= t]
+            right = [r[-1] for r in rows if r[fi] > t]
+            gain = (_entropy([sum(1 for r in rows if r[-1] == c) for c in classes])
+                    - len(left) / n * _entropy([left.count(c) for c in classes])
+                    - len(right) / n * _entropy([right.count(c) for c in classes]))
+            expected[(f, t)] = (len(left), len(right), gain)
+    got = {(r["feature"], r["threshold"]): (r["left_rows"], r["right_rows"], r["gain"])
+           for r in Q.tree_split_gains(spark, sf_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, (lr, rr, g) in expected.items():
+        assert got[k][:2] == (lr, rr) and math.isclose(got[k][2], g, abs_tol=1e-12)
