@@ -184,3 +184,18 @@ def test_root_split_gains_match_brute_force(spark, sf_dir):
     assert got.keys() == expected.keys()
     for k, (lr, rr, g) in expected.items():
         assert got[k][:2] == (lr, rr) and math.isclose(got[k][2], g, abs_tol=1e-12)
+
+
+def test_unseen_category_gives_null_prediction(spark):
+    df = spark.createDataFrame([(i + 1, *r) for i, r in enumerate(DATA)],
+                               "id long, Age string, Student string, Credit_Rating string, "
+                               "Income string, Buys string")
+    dictionary = FE.category_dictionary(df, FEATS)
+    model = T.tree_fit(FE.label_encode(df, dictionary, FEATS, keep=["id", "Buys"]), FEATS, "Buys")
+    new = spark.createDataFrame([(1, "Youth", "Yes", "Fair", "Medium"),
+                                 (2, "Teen", "Yes", "Fair", "Medium")],
+                                "id long, Age string, Student string, Credit_Rating string, "
+                                "Income string")
+    coded = FE.label_encode(new, dictionary, FEATS, keep=["id"])
+    got = {r["id"]: r["prediction"] for r in T.tree_predict(coded, model, ["id"]).collect()}
+    assert got == {1: "Yes", 2: None}
