@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving activity-log files."""
