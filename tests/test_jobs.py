@@ -43,3 +43,15 @@ def test_domain_quarantine_job(spark, tiny_dir, scratch_dir):
     path = os.path.join(scratch_dir, "quarantine")
     hiring.run_example_domain_check(spark, tiny_dir, path)
     assert spark.read.parquet(path).count() == hiring.example_domain_check(spark, tiny_dir).count()
+
+
+def test_command_line_jobs(spark, tiny_dir, scratch_dir):
+    from cohortlab.__main__ import main
+    main(["domain-check", tiny_dir, os.path.join(scratch_dir, "dc")])
+    assert spark.read.parquet(os.path.join(scratch_dir, "dc", "quarantine")).count() == \
+        hiring.example_domain_check(spark, tiny_dir).count()
+    incoming = os.path.join(scratch_dir, "incoming")
+    spark.read.parquet(os.path.join(tiny_dir, "activity_log.parquet")).write.parquet(incoming)
+    main(["ingest", incoming, os.path.join(scratch_dir, "ingest")])
+    events = spark.read.parquet(os.path.join(scratch_dir, "ingest", "events")).count()
+    assert events == activity.parse_activity_log(spark, tiny_dir).count()
