@@ -76,40 +76,39 @@ def moments(df: DataFrame, names: list[str]) -> tuple[int, list, list[list]]:
     return row["n"], means, cov
 
 
-def gram_moments(df: DataFrame, names: list[str], shift_sample: int = 1000
-                 ) -> tuple[int, list, list[list]]:
+def gram_moments(df: DataFrame, names: list[str]) -> tuple[int, list, list[list]]:
     """Row count, means and sample covariance for wide inputs.
 
-    Each partition reduces its rows to the shifted sums sum(x - c) and
-    sum((x - c)(x - c)^T) with NumPy over Arrow batches (``mapInArrow``), so
-    a task emits one row of d + d*d numbers whatever its size; Spark then
-    adds those rows element by element. The shift c is the mean of a small
-    sample, which keeps the final subtraction well conditioned.
+    A first JVM aggregation gives the row count and the column means. Each
+    partition then reduces its rows to the sums of (x - mean) and of
+    (x - mean)(x - mean)^T with NumPy over Arrow batches (``mapInArrow``), so
+    a task emits one row of d + d*d numbers whatever its size, and Spark adds
+    those rows element by element. Centring on the exact means keeps the
+    result well conditioned and the same from run to run.
     """
     import pyarrow as pa
 
     d = len(names)
-    sample = df.limit(shift_sample).agg(*[F.avg(c).alias(c) for c in names]).collect()[0]
-    shift = np.array([sample[c] or 0.0 for c in names], dtype=float)
+    first = df.agg(F.count(F.lit(1)).alias("n"),
+                   *[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)]).collect()[0]
+    total = first["n"]
+    if not total:
+        return 0, [None] * d, [[None] * d for _ in range(d)]
+    shift = np.array([first[f"m{i}"] for i in range(d)], dtype=float)
 
     def partials(batches):
-        n, s1, s2 = 0, np.zeros(d), np.zeros((d, d))
+        s1, s2 = np.zeros(d), np.zeros((d, d))
         for batch in batches:
             x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False)
                                  for i in range(d)]).astype(float) - shift
-            n += x.shape[0]
             s1 += x.sum(axis=0)
             s2 += x.T @ x
-        yield pa.RecordBatch.from_pydict({"n": [n], "s1": [s1.tolist()],
-                                          "s2": [s2.ravel().tolist()]})
+        yield pa.RecordBatch.from_pydict({"s": [np.concatenate([s1, s2.ravel()]).tolist()]})
 
-    parts = df.select(*names).mapInArrow(partials, "n long, s1 array<double>, s2 array<double>")
-    sums = (parts.select("n", F.posexplode(F.concat("s1", "s2")).alias("k", "v"))
+    parts = df.select(*names).mapInArrow(partials, "s array<double>")
+    sums = (parts.select(F.posexplode("s").alias("k", "v"))
             .groupBy("k").agg(F.sum("v").alias("v")))
-    total = parts.agg(F.sum("n").alias("n")).collect()[0]["n"] or 0
     vals = dict((r["k"], r["v"]) for r in collect_bounded(sums, d + d * d, "moment sums"))
-    if not total:
-        return 0, [None] * d, [[None] * d for _ in range(d)]
     s1 = np.array([vals[i] for i in range(d)])
     s2 = np.array([vals[d + i] for i in range(d * d)]).reshape(d, d)
     mean_shifted = s1 / total
@@ -135,7 +134,7 @@ def decompose(cov: list[list]) -> tuple[list[float], list[list[float]]]:
     return [float(values[k]) for k in order], comps
 
 
-WIDE_FEATURES = 32
+WIDE_FEATURES = 6
 
 
 def pca_fit(rows: DataFrame, names: list[str], method: str | None = None) -> PcaModel:

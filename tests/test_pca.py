@@ -85,7 +85,8 @@ def test_matches_reference_sql(spark, sf_dir, name):
 
 
 def test_gram_partials_agree_with_aggregate(spark, sf_dir):
-    rows, model = Q._items(spark, sf_dir)
+    rows, _ = Q._items(spark, sf_dir)
+    model = C.pca_fit(rows, [f"item_{k}" for k in range(1, 13)], method="aggregate")
     gram = C.pca_fit(rows.repartition(5), model.features, method="gram")
     assert gram.n == model.n
     assert np.allclose(gram.means, model.means)
