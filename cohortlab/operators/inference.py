@@ -11,8 +11,8 @@ giving the top label and its probability per text. Two are provided:
 * :class:`LexiconClassifier` -- a linear bag-of-words model from a term weight
   table (useful as a light stand-in and for tests);
 * :func:`onnx_sequence_classifier` -- a sequence-classification network
-  exported to ONNX plus its ``tokenizers`` JSON file, truncated to the
-  model's maximum length.
+  exported to ONNX plus its ``tokenizers`` JSON file; texts longer than the
+  model's limit are scored window by window over their whole length.
 """
 
 from __future__ import annotations
@@ -63,33 +63,67 @@ class LexiconClassifier:
         return labels, scores
 
 
+def windowed_classifier(tokenizer, logits_fn: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                        id2label: Sequence[str], max_length: int = 512,
+                        stride: int = 64) -> Predictor:
+    """Top label and probability per text from a token-window classifier.
+
+    ``tokenizer`` is a ``tokenizers.Tokenizer``; ``logits_fn(ids, mask)``
+    returns one row of class logits per window. A text longer than
+    ``max_length`` tokens is cut into overlapping windows (``stride`` tokens
+    of overlap) that together cover the whole text; each window is scored and
+    the class probabilities are averaged, weighted by window length, so no
+    part of a text is ignored.
+    """
+    tokenizer.enable_truncation(max_length, stride=stride)
+    tokenizer.no_padding()
+
+    def predict(texts: np.ndarray):
+        encodings = tokenizer.encode_batch([t if isinstance(t, str) else "" for t in texts])
+        windows, owner = [], []
+        for i, enc in enumerate(encodings):
+            for w in [enc, *enc.overflowing]:
+                windows.append(w)
+                owner.append(i)
+        width = max(1, max(len(w.ids) for w in windows))
+        ids = np.zeros((len(windows), width), dtype=np.int64)
+        mask = np.zeros((len(windows), width), dtype=np.int64)
+        for r, w in enumerate(windows):
+            ids[r, :len(w.ids)] = w.ids
+            mask[r, :len(w.ids)] = 1
+        logits = np.asarray(logits_fn(ids, mask), dtype=float)
+        z = logits - logits.max(axis=1, keepdims=True)
+        prob = np.exp(z) / np.exp(z).sum(axis=1, keepdims=True)
+        weight = np.maximum(mask.sum(axis=1), 1).astype(float)
+        total = np.zeros((len(encodings), prob.shape[1]))
+        np.add.at(total, np.array(owner), prob * weight[:, None])
+        total /= total.sum(axis=1, keepdims=True)
+        top = total.argmax(axis=1)
+        return [id2label[i] for i in top], total[np.arange(len(top)), top].tolist()
+
+    return predict
+
+
 def onnx_sequence_classifier(model_path: str, tokenizer_path: str, id2label: Sequence[str],
-                             max_length: int = 512) -> Predictor:
+                             max_length: int = 512, stride: int = 64) -> Predictor:
     """Load an ONNX sequence classifier and its tokenizer on the worker.
 
     Inputs are ``input_ids`` and ``attention_mask``; the first output holds
-    the logits. Long texts are truncated to ``max_length`` tokens.
+    the logits. Long texts are scored window by window over their whole
+    length (see :func:`windowed_classifier`).
     """
     import onnxruntime as ort
     from tokenizers import Tokenizer
 
-    tok = Tokenizer.from_file(tokenizer_path)
-    tok.enable_truncation(max_length)
-    tok.enable_padding()
     session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
     wanted = {i.name for i in session.get_inputs()}
 
-    def predict(texts: np.ndarray):
-        enc = tok.encode_batch([t if isinstance(t, str) else "" for t in texts])
-        feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64)}
-        logits = session.run(None, {k: v for k, v in feed.items() if k in wanted})[0]
-        z = logits - logits.max(axis=1, keepdims=True)
-        prob = np.exp(z) / np.exp(z).sum(axis=1, keepdims=True)
-        top = prob.argmax(axis=1)
-        return [id2label[i] for i in top], prob[np.arange(len(top)), top].tolist()
+    def logits(ids, mask):
+        feed = {"input_ids": ids, "attention_mask": mask}
+        return session.run(None, {k: v for k, v in feed.items() if k in wanted})[0]
 
-    return predict
+    return windowed_classifier(Tokenizer.from_file(tokenizer_path), logits, id2label,
+                               max_length, stride)
 
 
 def _ship_by_value() -> None:

@@ -44,3 +44,25 @@ def test_end_to_end_spam_scoring(spark):
     assert [r["prediction"] for r in rows] == ["Spam", "Not Spam"]
     assert rows[0]["confidence"] == round(rows[0]["score"], 2)
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_windowed_classifier_reads_whole_texts():
+    import numpy as np
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    vocab = {"[UNK]": 0, "good": 1, "bad": 2, "meh": 3}
+    tok = Tokenizer(models.WordLevel(vocab, unk_token="[UNK]"))
+    tok.pre_tokenizer = pre_tokenizers.Whitespace()
+
+    def logits(ids, mask):
+        # A made-up model: class 1 scores the "good" tokens, class 0 the "bad" ones.
+        return np.stack([(ids == 2).sum(axis=1), (ids == 1).sum(axis=1)], axis=1).astype(float)
+
+    predict = H.windowed_classifier(tok, logits, ["NEGATIVE", "POSITIVE"], max_length=4,
+                                    stride=1)
+    # The only "good" tokens sit at the end, far past the first window.
+    text = " ".join(["meh"] * 12 + ["good"] * 3)
+    labels, scores = predict(np.array([text, "bad bad", None], dtype=object))
+    assert labels[:2] == ["POSITIVE", "NEGATIVE"]
+    assert all(0.5 <= s <= 1.0 for s in scores[:2])
+    assert labels[2] == "NEGATIVE"
