@@ -40,17 +40,32 @@ def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return ranked.select("column", "value", (F.col("rank") - 1).cast("long").alias("code"))
 
 
+def category_codes(dictionary: DataFrame, cols: Sequence[str],
+                   max_literal: int = MAX_LITERAL_DICTIONARY) -> dict | None:
+    """The dictionary as {column: {value: code}}, or None when it has more
+    than ``max_literal`` entries (then encode with a join instead)."""
+    try:
+        entries = collect_bounded(dictionary.where(F.col("column").isin(list(cols))),
+                                  max_literal, "category dictionary")
+    except TooLargeError:
+        return None
+    codes = {c: {} for c in cols}
+    for r in entries:
+        codes[r["column"]][r["value"]] = r["code"]
+    return codes
+
+
 def label_encode(df: DataFrame, dictionary: DataFrame, cols: Sequence[str],
-                 keep: Sequence[str] = (), max_literal: int = MAX_LITERAL_DICTIONARY) -> DataFrame:
+                 keep: Sequence[str] = (), max_literal: int = MAX_LITERAL_DICTIONARY,
+                 codes: dict | None = None) -> DataFrame:
     """Replace each category by its code; nulls and unknown values give null.
 
     A dictionary of at most ``max_literal`` entries is inlined as map
     literals (no join, no shuffle); a larger one is joined per column.
+    ``codes`` (from :func:`category_codes`) skips collecting it again.
     """
-    try:
-        entries = collect_bounded(dictionary.where(F.col("column").isin(list(cols))),
-                                  max_literal, "category dictionary")
-    except TooLargeError:
+    codes = codes if codes is not None else category_codes(dictionary, cols, max_literal)
+    if codes is None:
         out = df
         for c in cols:
             d = dictionary.where(F.col("column") == c).select(
@@ -58,12 +73,9 @@ def label_encode(df: DataFrame, dictionary: DataFrame, cols: Sequence[str],
             out = (out.join(d, F.col(c).cast("string") == F.col(f"__v_{c}"), "left")
                    .drop(f"__v_{c}"))
         return out.select(*keep, *[F.col(f"__code_{c}").alias(c) for c in cols])
-    maps = {c: {} for c in cols}
-    for r in entries:
-        maps[r["column"]][r["value"]] = r["code"]
     exprs = []
     for c in cols:
-        m = maps[c]
+        m = codes.get(c, {})
         if m:
             lit_map = F.create_map(*[x for kv in sorted(m.items())
                                      for x in (F.lit(kv[0]), F.lit(kv[1]).cast("long"))])

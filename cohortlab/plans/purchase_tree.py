@@ -31,11 +31,14 @@ def label_encode(spark, data_dir):
 
 
 def _coded(spark, data_dir):
-    """Feature codes plus the raw label, for every response."""
+    """Feature codes plus the raw label, for every response; the dictionary
+    is collected once (it is small) and reused for later encodings."""
     df = survey(spark, data_dir)
     dictionary = FE.category_dictionary(df, CATEGORY_COLUMNS)
-    coded = FE.label_encode(df, dictionary, TREE_FEATURES, keep=["response_id", LABEL])
-    return coded, dictionary
+    codes = FE.category_codes(dictionary, TREE_FEATURES)
+    coded = FE.label_encode(df, dictionary, TREE_FEATURES, keep=["response_id", LABEL],
+                            codes=codes)
+    return coded, dictionary, codes
 
 
 def _training(coded: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def _training(coded: DataFrame) -> DataFrame:
 
 
 def tree_split_gains(spark, data_dir):
-    coded, _ = _coded(spark, data_dir)
+    coded, _, _ = _coded(spark, data_dir)
     train = _training(coded)
     classes = [r[0] for r in train.select(LABEL).distinct().orderBy(LABEL).collect()]
     hist = T.histogram(train, TREE_FEATURES, LABEL)
@@ -54,9 +57,10 @@ def tree_split_gains(spark, data_dir):
         "feature", "threshold", "left_rows", "right_rows", "gain")
 
 
-def fit(spark, data_dir) -> tuple[T.TreeModel, DataFrame, DataFrame]:
-    coded, dictionary = _coded(spark, data_dir)
-    return T.tree_fit(_training(coded), TREE_FEATURES, LABEL, max_depth=3), coded, dictionary
+def fit(spark, data_dir) -> tuple[T.TreeModel, DataFrame, DataFrame, dict | None]:
+    coded, dictionary, codes = _coded(spark, data_dir)
+    model = T.tree_fit(_training(coded), TREE_FEATURES, LABEL, max_depth=3)
+    return model, coded, dictionary, codes
 
 
 def _node_table(spark, model: T.TreeModel) -> DataFrame:
@@ -85,9 +89,9 @@ def _complete_features():
 def _predict(spark, data_dir, rows_filter, fitted=None):
     """Encode and predict the survey rows that pass ``rows_filter``; the
     filter runs before encoding, so no join back to the survey is needed."""
-    model, _, dictionary = fitted or fit(spark, data_dir)
+    model, _, dictionary, codes = fitted or fit(spark, data_dir)
     rows = survey(spark, data_dir).where(rows_filter)
-    coded = FE.label_encode(rows, dictionary, TREE_FEATURES, keep=["response_id"])
+    coded = FE.label_encode(rows, dictionary, TREE_FEATURES, keep=["response_id"], codes=codes)
     return T.tree_predict(coded, model, ["response_id"])
 
 
@@ -102,7 +106,7 @@ def purchase_tree_job(spark, data_dir, fitted=None):
 def run_purchase_tree_job(spark: SparkSession, data_dir: str, out_dir: str) -> T.TreeModel:
     """Write the category dictionaries, the node table and the predictions."""
     fitted = fit(spark, data_dir)
-    model, _, dictionary = fitted
+    model, _, dictionary, _ = fitted
     dictionary.write.mode("overwrite").parquet(os.path.join(out_dir, "category_dictionary"))
     _node_table(spark, model).write.mode("overwrite").parquet(os.path.join(out_dir, "tree_nodes"))
     purchase_tree_job(spark, data_dir, fitted).write.mode("overwrite").parquet(
