@@ -25,7 +25,7 @@ LOG_ACTIVITIES = ("LOGIN", "LOGOUT", "SUBMIT_ASSIGNMENT")
 _SEP = WS_CLASS + r"*\|" + WS_CLASS + r"*"
 LOG_LINE_PATTERN = (
     r"^" + WS_CLASS + r"*(S\p{Nd}+)" + _SEP + r"([\p{L}\p{N}_]+)" + _SEP
-    + r"(LOGIN|LOGOUT|SUBMIT_ASSIGNMENT)" + _SEP
+    + r"(" + "|".join(LOG_ACTIVITIES) + r")" + _SEP
     + r"(\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2})" + _SEP + r"(\p{Nd}{2}:\p{Nd}{2})" + WS_CLASS + r"*$")
 
 # A valid line is rewritten to its five fields, each preceded by a NUL mark,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlab.operators import version_space as V
 from cohortlab.sources.tables import load_table
