@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.bounded import collect_bounded
 from cohortlab.operators import features as FE
 from cohortlab.operators import tree as T
 from cohortlab.sources.tables import load_table
@@ -51,7 +52,8 @@ def _training(coded: DataFrame) -> DataFrame:
 def tree_split_gains(spark, data_dir):
     coded, _, _ = _coded(spark, data_dir)
     train = _training(coded)
-    classes = [r[0] for r in train.select(LABEL).distinct().orderBy(LABEL).collect()]
+    classes = sorted(r[0] for r in collect_bounded(train.select(LABEL).distinct(),
+                                                   T.MAX_CLASSES, "class labels"))
     hist = T.histogram(train, TREE_FEATURES, LABEL)
     return T.split_gains(hist, TREE_FEATURES, classes).select(
         "feature", "threshold", "left_rows", "right_rows", "gain")
