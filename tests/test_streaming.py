@@ -75,3 +75,30 @@ def test_running_summary_across_restart(spark, tiny_dir, scratch_dir):
            .select("student_id", "name", "logins", "submissions", "first_seq").collect()}
     want = {tuple(r) for r in P.activity_summary(spark, tiny_dir).collect()}
     assert got == want
+
+
+def test_alerts_raised_then_withdrawn(spark, scratch_dir):
+    import datetime as dt
+    incoming = os.path.join(scratch_dir, "incoming")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    os.makedirs(incoming)
+    t = dt.datetime(2025, 1, 6, 9, 0)
+    schema = "line_id long, log_file string, line_no long, received_at timestamp, line string"
+    batches = [
+        [(1, "a.log", 1, t, "S1 | Ann | LOGIN | 2025-01-06 | 09:00"),
+         (2, "a.log", 2, t, "S2 | Bo | LOGIN | 2025-01-06 | 09:00")],
+        [(3, "b.log", 1, t, "S1 | Ann | LOGOUT | 2025-01-06 | 10:00")],
+    ]
+    states = []
+    for k, rows in enumerate(batches):
+        staging = os.path.join(scratch_dir, f"staging-{k}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staging)
+        _arrive(staging, incoming, k)
+        S.start_abnormal_logins(spark, S.read_log_stream(spark, incoming), out, ck) \
+            .awaitTermination()
+        latest = S.latest_updates(spark, os.path.join(out, "alerts"), ["student_id"])
+        states.append({r["student_id"]: r["active"] for r in latest.collect()})
+    assert states[0] == {"S1": True, "S2": True}
+    assert states[1] == {"S1": False, "S2": True}
+    changes = spark.read.parquet(os.path.join(out, "alerts")).where("student_id = 'S1'")
+    assert sorted((r["batch_id"], r["active"]) for r in changes.collect()) == [(0, True), (1, False)]
