@@ -93,9 +93,14 @@ def _code_counts(hist: DataFrame, features: list[str], classes: list[str],
     long = h.select("__node", "__label", "__cnt", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.lit(i).alias("fidx"),
                  F.col(f).cast("long").alias("code")) for i, f in enumerate(features)])).alias("f"))
-    per_code = long.groupBy("__node", "f.feature", "f.fidx", "f.code").agg(*[
-        F.sum(F.when(F.col("__label") == c, F.col("__cnt")).otherwise(0)).alias(f"k{i}")
-        for i, c in enumerate(classes)])
+    # One hash partitioning by (node, feature) serves both the per-code
+    # aggregate and the running-sum window below, so they share one shuffle;
+    # the input is the small histogram, so no map-side combining is lost.
+    long = long.select("__node", "__label", "__cnt", "f.feature", "f.fidx", "f.code")
+    per_code = (long.repartition("__node", "feature")
+                .groupBy("__node", "feature", "fidx", "code").agg(*[
+                    F.sum(F.when(F.col("__label") == c, F.col("__cnt")).otherwise(0))
+                    .alias(f"k{i}") for i, c in enumerate(classes)]))
     w = Window.partitionBy("__node", "feature").orderBy("code")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("__node", "feature")
