@@ -52,7 +52,8 @@ def classification_report(df: DataFrame, truth: str, pred: str) -> DataFrame:
     summary = totals.select(F.explode(F.array(
         F.struct(F.lit("accuracy").alias("row"), F.lit(None).cast("double").alias("precision"),
                  F.lit(None).cast("double").alias("recall"),
-                 _ratio(F.col("correct"), tot).alias("f1"), tot.alias("support")),
+                 F.try_divide(F.col("correct").cast("double"), tot).alias("f1"),
+                 tot.alias("support")),
         F.struct(F.lit("macro avg").alias("row"), F.col("mp").alias("precision"),
                  F.col("mr").alias("recall"), F.col("mf").alias("f1"), tot.alias("support")),
         F.struct(F.lit("weighted avg").alias("row"), _ratio(F.col("wp"), tot).alias("precision"),

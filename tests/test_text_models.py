@@ -234,3 +234,11 @@ def test_sentiment_accuracy_matches_brute_force(spark, sf_dir):
     correct = sum(predict(t) == y for t, y in test)
     acc = Q.accuracy(spark, sf_dir).collect()[0]
     assert (acc["test_rows"], acc["correct"]) == (len(test), correct)
+
+
+def test_metrics_on_an_empty_split(spark):
+    empty = spark.createDataFrame([], "y long, predicted long")
+    acc = E.accuracy(empty, "y", "predicted").collect()[0]
+    assert (acc["test_rows"], acc["correct"], acc["accuracy"]) == (0, 0, None)
+    report = {r["row"]: r for r in E.classification_report(empty, "y", "predicted").collect()}
+    assert report["accuracy"]["f1"] is None and report["accuracy"]["support"] == 0
