@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -86,3 +87,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique sub-path of the shared folder for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, also on
+    executors where it is not installed. Done once per application."""
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped_to:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="cohortlab-package-"))
+    sc.addPyFile(shutil.make_archive(
+        os.path.join(folder, "cohortlab"), "zip",
+        root_dir=os.path.dirname(package), base_dir=os.path.basename(package)))
+    _shipped_to.add(sc.applicationId)
