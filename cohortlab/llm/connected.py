@@ -14,11 +14,19 @@ def _joined_to_lowest(pairs: DataFrame) -> DataFrame:
     return pairs.join(lowest, "u")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node points to one centre at most, and no centre to another."""
+    ends = edges.selectExpr("u as node", "1L as out", "0 as centre").union(
+        edges.selectExpr("v", "0L", "1"))
+    return (ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("centre").alias("centre"))
+            .where("out + centre > 1 and out > 0").isEmpty())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component): each node of ``edges`` (two long columns) with the
     smallest node that it is connected with.
 
-    Alternates two steps until nothing changes: every node hands its larger
+    Alternates two steps until every node points to its component: every node hands its larger
     neighbours to its smallest neighbour, then its smaller ones. Chains halve
     with each round, so a few rounds do for any number of nodes, and no node's
     neighbours are ever gathered in one task. Each round is checkpointed.
@@ -28,16 +36,12 @@ def components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     edges = (edges.dropna().select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .where("u > v").distinct().checkpoint())
-    state = None
-    while True:
-        found = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if tuple(found) == state or found[0] == 0:
-            return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-                    .union(edges.select("v", "v").distinct()))
-        state = tuple(found)
+    while not _are_stars(edges):
         both = edges.union(edges.select("v", "u"))
         larger = (_joined_to_lowest(both).where("v > u")
-                  .select(F.col("v").alias("u"), F.least("low", "u").alias("v")).distinct())
+                  .select(F.col("v").alias("u"), F.least("low", "u").alias("v")))
         smaller = _joined_to_lowest(larger)
         edges = (smaller.select(F.col("v").alias("u"), F.col("low").alias("v")).where("u > v")
                  .union(smaller.select("u", "low")).distinct().checkpoint())
+    return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .union(edges.select("v", "v").distinct()))
