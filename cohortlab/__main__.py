@@ -1,6 +1,8 @@
 """Command-line entry point for the jobs that write their results.
 
     python -m cohortlab activity-report  DATA_DIR OUT
+    python -m cohortlab text-report      LOG_FILES OUT
+    python -m cohortlab current-records  DATA_DIR OUT
     python -m cohortlab performance-report DATA_DIR OUT
     python -m cohortlab purchase-tree    DATA_DIR OUT
     python -m cohortlab sentiment        DATA_DIR OUT
@@ -23,7 +25,7 @@ from cohortlab.session import checkpoint_root, get_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cohortlab")
-    parser.add_argument("job", choices=["activity-report", "performance-report", "purchase-tree",
+    parser.add_argument("job", choices=["activity-report", "text-report", "current-records", "performance-report", "purchase-tree",
                                         "sentiment", "pca", "domain-check", "ingest"])
     parser.add_argument("data_dir")
     parser.add_argument("out")
@@ -42,6 +44,13 @@ def main(argv: list[str] | None = None) -> None:
         from cohortlab.plans.activity import run_activity_report
         rejected = run_activity_report(spark, args.data_dir, os.path.join(args.out, "report"))
         rejected.write.mode("overwrite").parquet(os.path.join(args.out, "rejected_lines"))
+    elif args.job == "text-report":
+        from cohortlab.plans.activity import run_text_log_report
+        rejected = run_text_log_report(spark, args.data_dir, os.path.join(args.out, "report"))
+        rejected.write.mode("overwrite").parquet(os.path.join(args.out, "rejected_lines"))
+    elif args.job == "current-records":
+        from cohortlab.plans.scorecards import run_update_current_records
+        run_update_current_records(spark, args.data_dir, args.out)
     elif args.job == "performance-report":
         from cohortlab.plans.scorecards import run_performance_report
         run_performance_report(spark, args.data_dir, os.path.join(args.out, "reports"),

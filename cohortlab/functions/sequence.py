@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.session import ensure_checkpoint_dir
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -32,6 +34,17 @@ def range_bucket(col: str | Column, block: int = DEFAULT_BLOCK) -> Column:
     return F.floor(c / F.lit(block)).cast("long")
 
 
+def sorted_ranges(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """``df`` with ``name``: the number of the sorted range that a row lies in.
+
+    Spark samples the bounds, so ranges are even whatever the values have in
+    common. The result is checkpointed, as a second sample could differ.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df.repartitionByRange(*order_by).withColumn(name, F.spark_partition_id())
+            .checkpoint())
+
+
 def sequence_numbers(df: DataFrame, order_by: Sequence[str], bucket: Column,
                      partition_by: Sequence[str] = (), name: str = "pos") -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``partition_by``

@@ -274,3 +274,28 @@ def approx_daily_active_students(events: DataFrame, rsd: float = 0.01) -> DataFr
     """
     return (events.groupBy("date")
             .agg(F.approx_count_distinct("student_id", rsd).cast("long").alias("active_students")))
+
+
+def session_lengths(events: DataFrame) -> DataFrame:
+    """(student_id, date, login_time, logout_time, minutes) of sessions that pair up.
+
+    Within a student's day, by time and then sequence, a login pairs when the
+    very next event is a logout. Events sent again count once. Dates and times
+    that are not real are left out, and sessions never cross midnight.
+    """
+    real = (F.col("date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+            & F.try_to_date("date", "yyyy-MM-dd").isNotNull()
+            & F.col("time").rlike("^([01][0-9]|2[0-3]):[0-5][0-9]$"))
+    once = (events.where(F.col("activity").isin("LOGIN", "LOGOUT") & real)
+            .groupBy("student_id", "date", "time", "activity").agg(F.min("seq").alias("seq")))
+    day = Window.partitionBy("student_id", "date").orderBy("time", "seq")
+    following = F.lead(F.struct("activity", "time")).over(day)
+
+    def minute(time):
+        return F.substring(time, 1, 2).cast("long") * 60 + F.substring(time, 4, 2).cast("long")
+
+    return (once.withColumn("next", following)
+            .where("activity = 'LOGIN' and next.activity = 'LOGOUT'")
+            .select("student_id", "date", F.col("time").alias("login_time"),
+                    F.col("next.time").alias("logout_time"),
+                    (minute(F.col("next.time")) - minute(F.col("time"))).alias("minutes")))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.bounded import collect_bounded
 from cohortlab.functions.text import tokens as token_array
+from cohortlab.session import ensure_checkpoint_dir
 
 MAX_CLASSES = 1000
 
@@ -54,33 +55,33 @@ def nb_fit(train: DataFrame, vocab: DataFrame, label_col: str = "label",
     per_class = {r["label"]: r["count"] for r in collect_bounded(
         docs.groupBy("label").count(), MAX_CLASSES, "class labels")}
     labels = sorted(labels if labels is not None else per_class)
-    toks = (docs.select("label", F.explode(token_array(F.col(text_col))).alias("term"))
-            .join(vocab.select("term"), "term", "left_semi"))
-    counts = toks.groupBy("term").pivot("label", labels).agg(F.count(F.lit(1)))
-    v = vocab.select("term").distinct()
-    terms = v.join(counts, "term", "left").select(
-        "term", *[F.coalesce(F.col(f"`{lab}`"), F.lit(0)).cast("long").alias(f"n{i}")
-                  for i, lab in enumerate(labels)]).persist()
-    totals = terms.agg(F.count(F.lit(1)).alias("V"),
-                       *[F.sum(f"n{i}").alias(f"t{i}") for i in range(len(labels))]).collect()[0]
-    size = totals["V"]
-    tok_totals = [int(totals[f"t{i}"] or 0) for i in range(len(labels))]
-    ll = [F.log((F.col(f"n{i}") + F.lit(alpha)) / F.lit(tok_totals[i] + alpha * size))
-          for i in range(len(labels))]
-    table = terms.select("term", F.array(*[F.col(f"n{i}") for i in range(len(labels))]).alias("n"),
-                         F.array(*ll).alias("ll"))
-    return NaiveBayesModel(labels, [int(per_class.get(lab, 0)) for lab in labels], tok_totals,
+    counts = (docs.select("label", F.explode(token_array(F.col(text_col))).alias("term"))
+              .groupBy("term", "label").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("by")))
+    names = F.lit(labels) if labels else F.array().cast("array<string>")
+    # Written out, so that the model stays as it was fitted when its source changes.
+    ensure_checkpoint_dir(train.sparkSession)
+    terms = (vocab.select("term").distinct().join(counts, "term", "left")
+             .select("term", F.transform(names, lambda label: F.coalesce(
+                 F.col("by")[label], F.lit(0)).cast("long")).alias("n")).checkpoint())
+    size = terms.count()
+    totals = {r["pos"]: r["total"] for r in terms.select(F.posexplode("n")).groupBy("pos").agg(
+        F.sum("col").alias("total")).collect()}  # a row per label
+    tokens = [int(totals.get(i, 0)) for i in range(len(labels))]
+    floor = F.lit([float(t + alpha * size) for t in tokens]) if labels else F.array().cast("array<double>")
+    table = terms.withColumn("ll", F.transform("n", lambda n, i: F.log((n + F.lit(alpha)) / F.get(floor, i))))
+    return NaiveBayesModel(labels, [int(per_class.get(lab, 0)) for lab in labels], tokens,
                            size, alpha, table)
 
 
 def nb_parameters(model: NaiveBayesModel) -> DataFrame:
     """(label, term, docs, n, log_prior, log_likelihood) for every label and term."""
-    per_label = F.array(*[F.struct(
-        F.lit(lab).alias("label"), F.lit(model.docs[i]).cast("long").alias("docs"),
-        F.col("n")[i].alias("n"), F.lit(model.log_priors[i]).alias("log_prior"),
-        F.col("ll")[i].alias("log_likelihood")) for i, lab in enumerate(model.labels)])
-    return (model.terms.select("term", F.explode(per_label).alias("p"))
-            .select("p.label", "term", "p.docs", "p.n", "p.log_prior", "p.log_likelihood"))
+    rows = model.terms.sparkSession.createDataFrame(
+        [(i, lab, d, p) for i, (lab, d, p) in enumerate(zip(model.labels, model.docs, model.log_priors))],
+        "pos int, label string, docs long, log_prior double")
+    return (model.terms.select("term", F.posexplode(F.arrays_zip("n", "ll")).alias("pos", "p"))
+            .join(F.broadcast(rows), "pos")  # a row per label
+            .select("label", "term", "docs", "p.n", "log_prior", F.col("p.ll").alias("log_likelihood")))
 
 
 def joint_scores(docs: DataFrame, model: NaiveBayesModel, id_col: str = "msg_id",
@@ -91,39 +92,32 @@ def joint_scores(docs: DataFrame, model: NaiveBayesModel, id_col: str = "msg_id"
     join keeps unknown terms as nulls, so every document comes out of a single
     scan and one aggregation, scored by its priors when nothing is known.
     """
-    k = len(model.labels)
-    toks = docs.select(id_col, F.explode_outer(token_array(F.col(text_col))).alias("term"))
-    sums = (toks.join(model.terms.select("term", "ll"), "term", "left")
-            .groupBy(id_col)
-            .agg(*[F.sum(F.col("ll")[i]).alias(f"s{i}") for i in range(k)]))
-    priors = model.log_priors
-    scores = F.array(*[F.lit(priors[i]) + F.coalesce(F.col(f"s{i}"), F.lit(0.0))
-                       for i in range(k)])
+    terms = docs.select(id_col, F.explode_outer(token_array(F.col(text_col))).alias("term"))
+    counts = terms.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("times"))
+    sums = (counts.join(model.terms.select("term", "ll"), "term", "left").groupBy(id_col)
+            .agg(F.count(F.lit(1)), *[F.sum(F.col("times") * F.get("ll", F.lit(i))).alias(f"s{i}")
+                                      for i in range(len(model.labels))]))
+    scores = F.array(*[F.lit(prior) + F.coalesce(F.col(f"s{i}"), F.lit(0.0))
+                       for i, prior in enumerate(model.log_priors)]).cast("array<double>")
     if keep:
         sums = docs.select(id_col, *keep).join(sums, id_col, "left")
     return sums.select(id_col, *keep, scores.alias("scores"))
 
 
-def best_label(scores: Column, labels: list[str], places: int = 9) -> Column:
-    """Label of the highest score rounded to ``places``; ties go to the first."""
-    best = F.lit(0)
-    best_val = F.round(scores[0], places)
-    for i in range(1, len(labels)):
-        v = F.round(scores[i], places)
-        better = v > best_val
-        best = F.when(better, F.lit(i)).otherwise(best)
-        best_val = F.when(better, v).otherwise(best_val)
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), best + 1), best
+def best_label(scores: Column, labels: list[str], places: int = 9) -> tuple[Column, Column]:
+    """Label of the highest score rounded to ``places``, and its place from 0;
+    ties go to the first. Both are null for a model without labels."""
+    rounded = F.transform(scores, lambda s: F.round(s, places))
+    place = (F.array_position(rounded, F.array_max(rounded)) - 1).cast("int")
+    names = F.lit(labels) if labels else F.array().cast("array<string>")
+    return F.get(names, place), place
 
 
-def posteriors(scores: Column, k: int) -> Column:
+def posteriors(scores: Column) -> Column:
     """Softmax of the joint scores (log-sum-exp for stability)."""
-    top = F.array_max(scores)
-    exps = [F.exp(scores[i] - top) for i in range(k)]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
-    return F.array(*[e / total for e in exps])
+    exps = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
+    total = F.aggregate(exps, F.lit(0.0), lambda a, e: a + e)
+    return F.transform(exps, lambda e: e / total)
 
 
 def nb_predict(docs: DataFrame, model: NaiveBayesModel, id_col: str = "msg_id",
@@ -131,17 +125,16 @@ def nb_predict(docs: DataFrame, model: NaiveBayesModel, id_col: str = "msg_id",
     """(id, *keep, prediction, probability) for every document."""
     scored = joint_scores(docs, model, id_col, text_col, keep)
     label, idx = best_label(F.col("scores"), model.labels)
-    post = posteriors(F.col("scores"), len(model.labels))
+    post = posteriors(F.col("scores"))
     return scored.select(id_col, *keep, label.alias("prediction"),
-                         F.element_at(post, idx + 1).alias("probability"))
+                         F.get(post, idx).alias("probability"))
 
 
 def nb_predict_proba(docs: DataFrame, model: NaiveBayesModel, id_col: str = "msg_id",
                      text_col: str = "text") -> DataFrame:
     """(id, label, probability) for every document and label."""
     scored = joint_scores(docs, model, id_col, text_col)
-    post = posteriors(F.col("scores"), len(model.labels))
-    rows = F.array(*[F.struct(F.lit(lab).alias("label"), post[i].alias("probability"))
-                     for i, lab in enumerate(model.labels)])
+    names = F.lit(model.labels) if model.labels else F.array().cast("array<string>")
+    rows = F.arrays_zip(names.alias("label"), posteriors(F.col("scores")).alias("probability"))
     return (scored.select(id_col, F.explode(rows).alias("r"))
             .select(id_col, "r.label", "r.probability"))

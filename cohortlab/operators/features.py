@@ -2,8 +2,8 @@
 
 Orderings that would otherwise need a global sort (alphabetical codes and
 term indexes, the hash order of a holdout split) are computed from buckets
-that are monotone in the order -- a short prefix of the value or of its
-digest -- so no step moves a whole column into one task.
+that are monotone in the order -- sorted ranges of the values or a prefix of
+their digests -- so no step moves a whole column into one task.
 """
 
 from __future__ import annotations
@@ -14,18 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.bounded import TooLargeError, collect_bounded
-from cohortlab.functions.sequence import sequence_numbers
+from cohortlab.functions.bounded import collect_bounded
+from cohortlab.functions.sequence import sequence_numbers, sorted_ranges
 from cohortlab.functions.text import tokens as token_array
 
-MAX_LITERAL_DICTIONARY = 100_000
-
-
-def _prefix_bucket(col: str, chars: int = 2) -> Column:
-    # Truncation is monotone in code-point order: a <= b implies prefix(a) <= prefix(b).
-    return F.substring(F.col(col), 1, chars)
-
-
 def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column, value, code): codes 0..k-1 per column in code-point order.
 
@@ -35,54 +27,24 @@ def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
         for c in cols])).alias("kv"))
         .select("kv.column", "kv.value").where(F.col("value").isNotNull()).distinct())
-    ranked = sequence_numbers(long, ["value"], _prefix_bucket("value"),
-                              partition_by=["column"], name="rank")
+    ranked = sequence_numbers(sorted_ranges(long, ["column", "value"], "__range"), ["value"],
+                              F.col("__range"), partition_by=["column"], name="rank")
     return ranked.select("column", "value", (F.col("rank") - 1).cast("long").alias("code"))
 
 
-def category_codes(dictionary: DataFrame, cols: Sequence[str],
-                   max_literal: int = MAX_LITERAL_DICTIONARY) -> dict | None:
-    """The dictionary as {column: {value: code}}, or None when it has more
-    than ``max_literal`` entries (then encode with a join instead)."""
-    try:
-        entries = collect_bounded(dictionary.where(F.col("column").isin(list(cols))),
-                                  max_literal, "category dictionary")
-    except TooLargeError:
-        return None
-    codes = {c: {} for c in cols}
-    for r in entries:
-        codes[r["column"]][r["value"]] = r["code"]
-    return codes
-
-
 def label_encode(df: DataFrame, dictionary: DataFrame, cols: Sequence[str],
-                 keep: Sequence[str] = (), max_literal: int = MAX_LITERAL_DICTIONARY,
-                 codes: dict | None = None) -> DataFrame:
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Replace each category by its code; nulls and unknown values give null.
 
-    A dictionary of at most ``max_literal`` entries is inlined as map
-    literals (no join, no shuffle); a larger one is joined per column.
-    ``codes`` (from :func:`category_codes`) skips collecting it again.
+    The dictionary is joined once per column, which suits one of any size:
+    Spark broadcasts a small one by itself.
     """
-    codes = codes if codes is not None else category_codes(dictionary, cols, max_literal)
-    if codes is None:
-        out = df
-        for c in cols:
-            d = dictionary.where(F.col("column") == c).select(
-                F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}"))
-            out = (out.join(d, F.col(c).cast("string") == F.col(f"__v_{c}"), "left")
-                   .drop(f"__v_{c}"))
-        return out.select(*keep, *[F.col(f"__code_{c}").alias(c) for c in cols])
-    exprs = []
+    out = df
     for c in cols:
-        m = codes.get(c, {})
-        if m:
-            lit_map = F.create_map(*[x for kv in sorted(m.items())
-                                     for x in (F.lit(kv[0]), F.lit(kv[1]).cast("long"))])
-            exprs.append(F.element_at(lit_map, F.col(c).cast("string")).alias(c))
-        else:
-            exprs.append(F.lit(None).cast("long").alias(c))
-    return df.select(*keep, *exprs)
+        d = dictionary.where(F.col("column") == c).select(
+            F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}"))
+        out = out.join(d, F.col(c).cast("string") == F.col(f"__v_{c}"), "left").drop(f"__v_{c}")
+    return out.select(*keep, *[F.col(f"__code_{c}").alias(c) for c in cols])
 
 
 def select_features(df: DataFrame, features: Sequence[str], target: str | None = None,
@@ -123,7 +85,8 @@ def fit_vocabulary(tokens: DataFrame, id_col: str = "msg_id", term_col: str = "t
     """(term, term_index, docs): every distinct term, indexed alphabetically."""
     per_doc = tokens.select(id_col, F.col(term_col).alias("term")).distinct()
     terms = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("docs"))
-    ranked = sequence_numbers(terms, ["term"], _prefix_bucket("term"), name="rank")
+    ranked = sequence_numbers(sorted_ranges(terms, ["term"], "__range"), ["term"],
+                              F.col("__range"), name="rank")
     return ranked.select("term", (F.col("rank") - 1).cast("long").alias("term_index"), "docs")
 
 
@@ -135,9 +98,8 @@ def vocabulary_terms(tokens: DataFrame, term_col: str = "token") -> DataFrame:
 def count_vectorize(tokens: DataFrame, vocab: DataFrame, id_col: str = "msg_id",
                     term_col: str = "token") -> DataFrame:
     """(id, term, n) for vocabulary terms present in each document."""
-    known = (tokens.select(id_col, F.col(term_col).alias("term"))
-             .join(vocab.select("term"), "term", "left_semi"))
-    return known.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("n"))
+    counts = tokens.groupBy(id_col, F.col(term_col).alias("term")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(vocab.select("term"), "term", "left_semi").select(id_col, "term", "n")
 
 
 def _digest(key: str, seed: int) -> Column:

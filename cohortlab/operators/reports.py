@@ -123,7 +123,7 @@ def write_text_report(lines: DataFrame, path: str, order: str = "report_line") -
 
     Spark's text writer ends every line, the last included, with LF.
     """
-    (lines.orderBy(order).select("text").coalesce(1)
+    (lines.repartition(1).sortWithinPartitions(order).select("text")
      .write.mode("overwrite").option("lineSep", "\n").text(path))
 
 

@@ -100,10 +100,13 @@ def scorecard(lookup: DataFrame) -> DataFrame:
 
 
 def class_average(card: DataFrame) -> DataFrame:
-    """Mean average per class plus an overall row with class_id null."""
-    return (card.rollup("class_id")
-            .agg(F.avg("average").alias("class_average"),
-                 F.count(F.lit(1)).alias("entries")))
+    """Mean average per class plus an overall row with class_id null, which
+    an empty scorecard has as well."""
+    parts = card.groupBy("class_id").agg(
+        F.sum("average").alias("total"), F.count("average").alias("n"), F.count(F.lit(1)).alias("entries"))
+    overall = parts.agg(F.sum("total"), F.sum("n"), F.coalesce(F.sum("entries"), F.lit(0)).alias("entries"))
+    return parts.union(overall.select(F.lit(None).cast("string"), *overall.columns)).select(
+        "class_id", F.try_divide("total", "n").alias("class_average"), "entries")
 
 
 def top_performer(card: DataFrame) -> DataFrame:
@@ -115,10 +118,11 @@ def top_performer(card: DataFrame) -> DataFrame:
     best = F.max(F.when(F.col("average") > 0, F.struct(
         F.col("average"), (-F.col("roster_seq")).alias("neg_seq"), F.col("name"),
         F.col("roster_seq"))))
-    return (card.rollup("class_id").agg(best.alias("b"))
-            .select("class_id", F.coalesce(F.col("b.name"), F.lit("")).alias("top_name"),
-                    F.col("b.average").alias("top_average"),
-                    F.col("b.roster_seq").alias("top_roster_seq")))
+    parts = card.groupBy("class_id").agg(best.alias("b"))
+    overall = parts.agg(F.max("b").alias("b")).select(F.lit(None).cast("string"), "b")
+    return parts.union(overall).select(
+        "class_id", F.coalesce(F.col("b.name"), F.lit("")).alias("top_name"),
+        F.col("b.average").alias("top_average"), F.col("b.roster_seq").alias("top_roster_seq"))
 
 
 def support_list(card: DataFrame) -> DataFrame:

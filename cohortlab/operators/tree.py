@@ -128,6 +128,10 @@ def split_gains(hist: DataFrame, features: list[str], classes: list[str],
                 path: Column | None = None) -> DataFrame:
     """Every threshold split of every feature at every node of ``path``:
     (node, feature, fidx, threshold, left_rows, right_rows, gain)."""
+    if not classes:
+        return hist.sparkSession.createDataFrame(
+            [], "node string, feature string, fidx int, threshold double, left_rows bigint, "
+                "right_rows bigint, gain double")
     g = _gain_columns(len(classes))
     return (_code_counts(hist, features, classes, path)
             .where(F.col("next_code").isNotNull())
@@ -156,13 +160,18 @@ def _level(hist: DataFrame, model: TreeModel, frontier: list[str]) -> list:
 
 def tree_fit(rows: DataFrame, features: list[str], label: str, max_depth: int = 3,
              classes: list[str] | None = None) -> TreeModel:
-    """Grow the tree on coded rows (features as numbers, any label)."""
+    """Grow the tree on coded rows (features as numbers, any label).
+
+    Without labelled rows the tree has no nodes and predicts null.
+    """
     hist = histogram(rows.where(F.col(label).isNotNull()), features, label).persist()
     try:
         if classes is None:
             classes = sorted(r["__label"] for r in collect_bounded(
                 hist.select("__label").distinct(), MAX_CLASSES, "class labels"))
         model = TreeModel(list(features), list(classes))
+        if not classes:
+            return model
         frontier = ["root"]
         for depth in range(max_depth + 1):
             found = _level(hist, model, frontier)
@@ -200,9 +209,9 @@ def tree_nodes(spark: SparkSession, model: TreeModel) -> DataFrame:
 
 
 def predict_expr(model: TreeModel, path: str = "root") -> Column:
-    node = model.nodes[path]
-    if node.feature is None:
-        return F.lit(node.prediction)
+    node = model.nodes.get(path)
+    if node is None or node.feature is None:
+        return F.lit(node.prediction if node else None).cast("string")
     return F.when(F.col(node.feature) <= F.lit(node.threshold),
                   predict_expr(model, child(path, "L"))).otherwise(
         predict_expr(model, child(path, "R")))

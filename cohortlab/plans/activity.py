@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.operators import activity as A
 from cohortlab.operators.reports import activity_report as _report_lines
 from cohortlab.operators.reports import write_text_report
-from cohortlab.sources.logs import log_lines_from_table
+from cohortlab.sources.logs import log_lines_from_table, read_log_lines
 from cohortlab.sources.logs import log_lines_in_order as _in_order
 from cohortlab.sources.tables import load_table
 
@@ -101,6 +101,19 @@ def run_activity_report(spark: SparkSession, data_dir: str, out_path: str) -> Da
     return A.rejected_log_lines(lines)
 
 
+def run_text_log_report(spark: SparkSession, logs: str | list[str], out_path: str) -> DataFrame:
+    """The activity report from plain text log files, written like
+    :func:`run_activity_report`; returns the rejected lines."""
+    lines = read_log_lines(spark, logs)
+    write_text_report(activity_report_from_lines(spark, lines), out_path)
+    return A.rejected_log_lines(lines)
+
+
+def student_session_lengths(spark, data_dir):
+    """Minutes between each login and the logout that follows it the same day."""
+    return A.session_lengths(events(spark, data_dir))
+
+
 # The same results stated in DuckDB SQL over the raw tables; the tests compare
 # the Spark jobs with them. RE2's \s is ASCII-only, so Unicode white space is listed.
 _WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

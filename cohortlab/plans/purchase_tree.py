@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.bounded import collect_bounded
 from cohortlab.operators import features as FE
 from cohortlab.operators import tree as T
+from cohortlab.session import ensure_checkpoint_dir
 from cohortlab.sources.tables import load_table
 
 CATEGORY_COLUMNS = ["age_band", "income_band", "enrolled", "credit", "bought"]
@@ -25,21 +26,23 @@ def category_dictionary(spark, data_dir):
     return FE.category_dictionary(survey(spark, data_dir), CATEGORY_COLUMNS)
 
 
+def _dictionary(df: DataFrame) -> DataFrame:
+    """The category dictionary, computed once for all columns that use it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return FE.category_dictionary(df, CATEGORY_COLUMNS).checkpoint()
+
+
 def label_encode(spark, data_dir):
     df = survey(spark, data_dir)
-    return FE.label_encode(df, FE.category_dictionary(df, CATEGORY_COLUMNS), CATEGORY_COLUMNS,
-                           keep=["response_id"])
+    return FE.label_encode(df, _dictionary(df), CATEGORY_COLUMNS, keep=["response_id"])
 
 
 def _coded(spark, data_dir):
-    """Feature codes plus the raw label, for every response; the dictionary
-    is collected once (it is small) and reused for later encodings."""
+    """Feature codes plus the raw label for every response, and the dictionary."""
     df = survey(spark, data_dir)
-    dictionary = FE.category_dictionary(df, CATEGORY_COLUMNS)
-    codes = FE.category_codes(dictionary, TREE_FEATURES)
-    coded = FE.label_encode(df, dictionary, TREE_FEATURES, keep=["response_id", LABEL],
-                            codes=codes)
-    return coded, dictionary, codes
+    dictionary = _dictionary(df)
+    coded = FE.label_encode(df, dictionary, TREE_FEATURES, keep=["response_id", LABEL])
+    return FE.select_features(coded, TREE_FEATURES, LABEL, keep=["response_id"]), dictionary
 
 
 def _training(coded: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def _training(coded: DataFrame) -> DataFrame:
 
 
 def tree_split_gains(spark, data_dir):
-    coded, _, _ = _coded(spark, data_dir)
+    coded, _ = _coded(spark, data_dir)
     train = _training(coded)
     classes = sorted(r[0] for r in collect_bounded(train.select(LABEL).distinct(),
                                                    T.MAX_CLASSES, "class labels"))
@@ -59,10 +62,10 @@ def tree_split_gains(spark, data_dir):
         "feature", "threshold", "left_rows", "right_rows", "gain")
 
 
-def fit(spark, data_dir) -> tuple[T.TreeModel, DataFrame, DataFrame, dict | None]:
-    coded, dictionary, codes = _coded(spark, data_dir)
+def fit(spark, data_dir) -> tuple[T.TreeModel, DataFrame, DataFrame]:
+    coded, dictionary = _coded(spark, data_dir)
     model = T.tree_fit(_training(coded), TREE_FEATURES, LABEL, max_depth=3)
-    return model, coded, dictionary, codes
+    return model, coded, dictionary
 
 
 def _node_table(spark, model: T.TreeModel) -> DataFrame:
@@ -91,9 +94,9 @@ def _complete_features():
 def _predict(spark, data_dir, rows_filter, fitted=None):
     """Encode and predict the survey rows that pass ``rows_filter``; the
     filter runs before encoding, so no join back to the survey is needed."""
-    model, _, dictionary, codes = fitted or fit(spark, data_dir)
+    model, _, dictionary = fitted or fit(spark, data_dir)
     rows = survey(spark, data_dir).where(rows_filter)
-    coded = FE.label_encode(rows, dictionary, TREE_FEATURES, keep=["response_id"], codes=codes)
+    coded = FE.label_encode(rows, dictionary, TREE_FEATURES, keep=["response_id"])
     return T.tree_predict(coded, model, ["response_id"])
 
 
@@ -108,7 +111,7 @@ def purchase_tree_job(spark, data_dir, fitted=None):
 def run_purchase_tree_job(spark: SparkSession, data_dir: str, out_dir: str) -> T.TreeModel:
     """Write the category dictionaries, the node table and the predictions."""
     fitted = fit(spark, data_dir)
-    model, _, dictionary, _ = fitted
+    model, _, dictionary = fitted
     dictionary.write.mode("overwrite").parquet(os.path.join(out_dir, "category_dictionary"))
     _node_table(spark, model).write.mode("overwrite").parquet(os.path.join(out_dir, "tree_nodes"))
     purchase_tree_job(spark, data_dir, fitted).write.mode("overwrite").parquet(

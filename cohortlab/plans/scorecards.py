@@ -9,6 +9,7 @@ from cohortlab.operators import scorecard as P
 from cohortlab.operators.reports import performance_report as _report
 from cohortlab.operators.reports import write_reports_by_key
 from cohortlab.plans.activity import PARSED_EVENTS_SQL, events
+from cohortlab.sources.current import merge_current_records
 from cohortlab.session import ensure_checkpoint_dir
 from cohortlab.sources.tables import load_table
 
@@ -25,6 +26,11 @@ def latest_student_records(spark, data_dir):
     return P.latest_student_records(records(spark, data_dir))
 
 
+def run_update_current_records(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Merge the score records into the current-records table at ``table``."""
+    return merge_current_records(records(spark, data_dir), table)
+
+
 def roster_lookup(spark, data_dir):
     return P.roster_lookup(rosters(spark, data_dir), latest_student_records(spark, data_dir))
 

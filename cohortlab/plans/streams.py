@@ -17,7 +17,8 @@ from cohortlab.streaming import log_stream as S
 
 
 def _source(spark, data_dir):
-    return S.read_log_stream(spark, data_dir, "activity_log.parquet")
+    # As a pattern the path may be one file or a folder of part files.
+    return S.read_log_stream(spark, os.path.join(data_dir, "{activity_log.parquet}"))
 
 
 def log_ingest_incremental(spark, data_dir):

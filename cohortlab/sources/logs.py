@@ -25,12 +25,14 @@ def log_lines_from_table(activity_log: DataFrame, keep: tuple[str, ...] = ()) ->
 def read_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text log files as (seq, log_file, line_no, line) in file order.
 
+    LF, CR LF and a lone CR each end a line.
+
     ``seq`` orders lines by file name and then by position in the file, so
     it is repeatable and independent of how files are split into tasks.
     Positions within a file come from the byte offset of each split plus the
     row's position inside that split, numbered without a global sort.
     """
-    raw = (spark.read.option("lineSep", "\n").text(path)
+    raw = (spark.read.text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("log_file"),
                    F.col("_metadata.file_block_start").alias("block_start"),
@@ -42,10 +44,10 @@ def read_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     lines = sequence_numbers(raw, ["mono"], F.col("block_start"),
                              partition_by=["log_file"], name="line_no")
     # One row per file: a small table even for thousands of files.
-    file_rank = (lines.select("log_file").distinct()
+    file_rank = (raw.select("log_file").distinct()
                  .withColumn("file_no", F.row_number().over(Window.orderBy("log_file"))))
     return (lines.join(file_rank, "log_file")
-            .withColumn("seq", F.col("file_no").cast("long") * F.lit(1 << 32)
+            .withColumn("seq", F.col("file_no").cast("long") * F.lit(1 << 40)
                         + F.col("line_no"))
             .select("seq", "log_file", F.col("line_no").cast("long"), "line"))
 

@@ -1,20 +1,16 @@
-"""Shared fixtures: one local SparkSession and table-comparison helpers.
+"""Shared fixtures: one local SparkSession and the data folders.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 """
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from cohortlab.session import get_session
-from cohortlab.sources.tables import TABLES, table_path
 
 
 def data_root() -> str:
@@ -56,43 +52,3 @@ def odd_dir():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="cohortlab-run-")
-
-
-def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = table_path(data_dir, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
-    cols = rel.columns
-    return cols, rel.fetchall()
-
-
-def _norm(v, places):
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    return v
-
-
-def normalized(rows, places=6):
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
-
-
-def assert_same_rows(spark_df, data_dir, sql, places=6):
-    cols, expected = duck_rows(data_dir, sql)
-    got = [tuple(r) for r in spark_df.collect()]
-    assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
-    g, e = normalized(got, places), normalized(expected, places)
-    assert len(g) == len(e), (len(g), len(e))
-    for a, b in zip(g, e):
-        assert a == b, (a, b)

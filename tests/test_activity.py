@@ -6,7 +6,7 @@ import glob
 import os
 
 import pytest
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from pyspark.sql import functions as F
 
 from cohortlab.operators import activity as A

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 
 from cohortlab.operators import pca as C
 from cohortlab.plans import components as Q

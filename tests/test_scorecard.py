@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from pyspark.sql import functions as F
 
 from cohortlab.operators import scorecard as P

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import duck_rows
+from table_checks import duck_rows
 from pyspark.sql import functions as F
 
 from cohortlab.plans import activity as P

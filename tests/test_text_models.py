@@ -7,7 +7,7 @@ import re
 from collections import Counter
 
 import pytest
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 from pyspark.sql import functions as F
 
 from cohortlab.operators import bayes as N

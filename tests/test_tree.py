@@ -6,7 +6,7 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from conftest import assert_same_rows, duck_rows
+from table_checks import assert_same_rows, duck_rows
 
 from cohortlab.operators import features as FE
 from cohortlab.operators import tree as T
@@ -91,7 +91,7 @@ def brute_tree(rows, feats, classes, depth=0, path="root", out=None, max_depth=3
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_survey_tree_matches_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    model, coded, _, _ = Q.fit(spark, data_dir)
+    model, coded, _ = Q.fit(spark, data_dir)
     rows = [tuple(r[f] for f in Q.TREE_FEATURES) + (r["bought"],)
             for r in Q._training(coded).collect()]
     expected = brute_tree(rows, Q.TREE_FEATURES, model.classes)
@@ -163,7 +163,7 @@ def test_matches_mllib_tree_predictions(spark):
 
 
 def test_root_split_gains_match_brute_force(spark, sf_dir):
-    model, coded, _, _ = Q.fit(spark, sf_dir)
+    model, coded, _ = Q.fit(spark, sf_dir)
     rows = [tuple(r[f] for f in Q.TREE_FEATURES) + (r["bought"],)
             for r in Q._training(coded).collect()]
     classes = model.classes
