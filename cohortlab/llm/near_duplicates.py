@@ -98,7 +98,9 @@ def _candidates(classes: DataFrame) -> DataFrame:
             .withColumn("place", F.row_number().over(own.orderBy("n", "pair"))
                         + COORDINATES - F.count(F.lit(1)).over(own))
             .where(F.col("place") <= COORDINATES - MIN_MATCHES + 1)
-            .select("rep", "first").where("rep != first"))
+            .withColumn("low", F.min("first").over(own))
+            .select(F.explode(F.array(F.struct("rep", "low"), F.struct("first", "low"))).alias("link"))
+            .select("link.rep", "link.low").where("rep != low"))
 
 
 def _links(words: int, similarity: int):
