@@ -99,8 +99,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
                         + COORDINATES - F.count(F.lit(1)).over(own))
             .where(F.col("place") <= COORDINATES - MIN_MATCHES + 1)
             .withColumn("low", F.min("first").over(own))
-            .select(F.explode(F.array(F.struct("rep", "low"), F.struct("first", "low"))).alias("link"))
-            .select("link.rep", "link.low").where("rep != low"))
+            .select(F.explode(F.array("rep", "first")).alias("rep"), "low").where("rep != low"))
 
 
 def _links(words: int, similarity: int):
