@@ -18,6 +18,7 @@ giving the top label and its probability per text. Two are provided:
 from __future__ import annotations
 
 import re
+import zlib
 import sys
 from collections.abc import Callable, Mapping, Sequence
 
@@ -38,21 +39,29 @@ class LexiconClassifier:
     Tokens are lower-cased runs of two or more word characters. The top label
     is ``labels[1]`` when the logit is positive (ties to ``labels[0]``), with
     the sigmoid probability of that label as its score.
+
+    With ``buckets``, the weights belong to hashed terms: their keys are
+    ``crc32(term) % buckets``, so the model's size depends on no vocabulary.
     """
 
     _token = re.compile(r"[^\W]{2,}", re.UNICODE)
 
-    def __init__(self, weights: Mapping[str, float], bias: float = 0.0,
-                 labels: tuple[str, str] = ("NEGATIVE", "POSITIVE")):
+    def __init__(self, weights: Mapping[str | int, float], bias: float = 0.0,
+                 labels: tuple[str, str] = ("NEGATIVE", "POSITIVE"), buckets: int | None = None):
         self.weights = dict(weights)
         self.bias = float(bias)
         self.labels = labels
+        self.buckets = buckets
+
+    def _weight(self, term: str) -> float:
+        key = zlib.crc32(term.encode()) % self.buckets if self.buckets else term
+        return self.weights.get(key, 0.0)
 
     def __call__(self, texts: np.ndarray) -> tuple[list[str], list[float]]:
         labels, scores = [], []
         for t in texts:
             toks = self._token.findall(t.lower()) if isinstance(t, str) else []
-            z = self.bias + sum(self.weights.get(w, 0.0) for w in toks)
+            z = self.bias + sum(map(self._weight, toks))
             p = 1.0 / (1.0 + np.exp(-z))
             if z > 0:
                 labels.append(self.labels[1])

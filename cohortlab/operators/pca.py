@@ -77,7 +77,7 @@ def moments(df: DataFrame, names: list[str]) -> tuple[int, list, list[list]]:
 
 
 def gram_moments(df: DataFrame, names: list[str]) -> tuple[int, list, list[list]]:
-    """Row count, means and sample covariance for wide inputs.
+    """Row count, means and sample covariance for any width.
 
     A first JVM aggregation gives the row count and the column means. Each
     partition then reduces its rows to the sums of (x - mean) and of
@@ -134,17 +134,12 @@ def decompose(cov: list[list]) -> tuple[list[float], list[list[float]]]:
     return [float(values[k]) for k in order], comps
 
 
-WIDE_FEATURES = 6
-
-
-def pca_fit(rows: DataFrame, names: list[str], method: str | None = None) -> PcaModel:
+def pca_fit(rows: DataFrame, names: list[str], method: str = "gram") -> PcaModel:
     """Fit on rows already restricted to complete features (see complete_rows).
 
-    ``method`` is "aggregate" (one pass of ``covar_samp`` per pair, JVM only)
-    or "gram" (per-partition NumPy partials); by default the aggregate is used
-    up to WIDE_FEATURES features and the Gram partials beyond.
+    ``method`` is "gram" (per-partition NumPy partials, for any number of
+    features) or "aggregate" (one pass of ``covar_samp`` per pair, JVM only).
     """
-    method = method or ("aggregate" if len(names) <= WIDE_FEATURES else "gram")
     n, means, cov = (moments if method == "aggregate" else gram_moments)(rows, names)
     values, comps = decompose(cov)
     return PcaModel(list(names), n, means, cov, values, comps)

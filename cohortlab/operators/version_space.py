@@ -7,7 +7,7 @@ Folding examples one at a time is replaced by a closed form:
   and leaves the rest '?'; it is stored as a bit mask over the attributes.
 * Each example gets the mask D of attributes where it differs from the
   anchor. H covers the example exactly when H and D are disjoint.
-* One scan aggregates the examples to (D, label, first position): at most
+* One scan aggregates the examples to (D, label, first id): at most
   2**(d+1) rows for d attributes, whatever the number of examples.
 * H leaves the version space at its *death*: the first positive it misses
   (a positive whose D meets H) or the first negative it covers (D inside
@@ -26,19 +26,18 @@ hypotheses get more specific.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.bounded import collect_bounded
-from cohortlab.functions.sequence import range_bucket, sequence_numbers
 
 ANY = "?"
 NONE = "Φ"
 MAX_ATTRIBUTES = 20
-MAX_DOMAIN_VALUES = 100_000
-_INF = (1 << 62)
+_INF = (1 << 63) - 1
 
 
 def complete_examples(examples: DataFrame, attrs: list[str], label: str, id_col: str,
@@ -62,24 +61,13 @@ def _bit(b: Column) -> Column:
     return F.pow(F.lit(2.0), b).cast("long")
 
 
-MAX_ONE_PASS_EXPANSION = 1 << 22
-
-
-def _subset_closure(df: DataFrame, d: int, value: str, how: str, rows: int) -> DataFrame:
+def _subset_closure(df: DataFrame, d: int, value: str, how: str) -> DataFrame:
     """For every mask M reachable from the input by adding bits, the min (or
     max) of ``value`` over input masks that are subsets of M.
 
-    ``rows`` bounds the input size. While rows * 2**d stays under
-    MAX_ONE_PASS_EXPANSION every row is expanded to all its supersets and
-    aggregated once (one shuffle); beyond that the transform runs bit by bit,
-    d rounds that each at most double the (at most 2**d) rows.
+    Runs bit by bit: d rounds that each at most double the (at most 2**d) rows.
     """
     agg = F.min if how == "min" else F.max
-    if rows * (1 << d) <= MAX_ONE_PASS_EXPANSION:
-        supersets = F.filter(F.sequence(F.lit(0).cast("long"), F.lit((1 << d) - 1).cast("long")),
-                             lambda m: m.bitwiseAND(F.col("mask")) == F.col("mask"))
-        return (df.select(F.explode(supersets).alias("mask"), value)
-                .groupBy("mask").agg(agg(value).alias(value)))
     for j in range(d):
         bit = 1 << j
         up = F.when(F.col("mask").bitwiseAND(F.lit(bit)) == 0,
@@ -93,7 +81,7 @@ def _subset_closure(df: DataFrame, d: int, value: str, how: str, rows: int) -> D
 
 @dataclass
 class VersionSpace:
-    """Fitted version space. Positions count complete examples from 1."""
+    """Fitted version space. Examples are in the order of their ids."""
 
     spark: SparkSession
     attrs: list[str]
@@ -101,12 +89,14 @@ class VersionSpace:
     n: int
     n_pos: int
     anchor: list[str] | None
-    anchor_pos: int | None
+    anchor_id: int | None
+    first_id: int | None        # the first complete example
     shared: list[bool]          # per attribute: all positives agree with the anchor
     allowed: int                # bits whose anchor value the domains list
-    first_change: list[int | None]  # per attribute: position of first positive that differs
-    ranked: DataFrame           # id_col, pos
-    hypotheses: DataFrame       # h, death (position or null)
+    first_change: list[int | None]  # per attribute: id of the first positive that differs
+    turns: list[int]            # ids at which a boundary may change
+    complete: DataFrame         # the complete examples
+    hypotheses: DataFrame       # h, death (id or null)
     first_negative: bool = False  # the first example in order is negative
 
     @property
@@ -122,25 +112,30 @@ class VersionSpace:
             return [NONE] * self.d
         return [self.anchor[b] if self.shared[b] else ANY for b in range(self.d)]
 
-    def ids_of(self, df: DataFrame, pos_cols: list[str]) -> DataFrame:
-        """Replace position columns by the example ids at those positions."""
-        out = df
-        for c in pos_cols:
-            lookup = self.ranked.select(F.col("pos").alias(c), F.col(self.id_col).alias(f"__{c}"))
-            out = out.join(lookup, c, "left").drop(c).withColumnRenamed(f"__{c}", c)
-        return out
+    def with_last_id(self, spans: DataFrame) -> DataFrame:
+        """Replace ``ends``, the id at which a span is over, by ``valid_to``,
+        the id of the example before it."""
+        turns = F.array(*[F.lit(t) for t in self.turns])
+        passed = F.size(F.filter(turns, lambda t: t <= F.col(self.id_col)))
+        last = dict(self.complete.groupBy(passed).agg(F.max(self.id_col)).collect())  # a row per turn
+        before, latest = [], None
+        for k, turn in enumerate(self.turns):
+            latest = last.get(k, latest)
+            before.append((turn, latest))
+        lookup = self.spark.createDataFrame(before, "ends bigint, valid_to bigint")
+        return spans.join(lookup, "ends", "left").drop("ends")
 
 
 def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str], label: str,
-                      id_col: str, positive: str = "Yes", domains: DataFrame | None = None,
-                      block: int = 1 << 16) -> VersionSpace:
+                      id_col: str, positive: str = "Yes",
+                      domains: DataFrame | None = None) -> VersionSpace:
     d = len(attrs)
     if d > MAX_ATTRIBUTES:
         raise ValueError(f"at most {MAX_ATTRIBUTES} attributes are supported")
     complete = complete_examples(examples, attrs, label, id_col, positive)
     summary = complete.agg(
         F.count(F.lit(1)).alias("n"), F.count_if("is_pos").alias("n_pos"),
-        F.min_by("is_pos", F.col(id_col)).alias("first_is_pos"),
+        F.min(id_col).alias("first_id"), F.min_by("is_pos", F.col(id_col)).alias("first_is_pos"),
         F.min_by(F.struct(*attrs), F.when(F.col("is_pos"), F.col(id_col))).alias("anchor"),
         *[F.min(F.when(F.col("is_pos"), F.col(a))).alias(f"lo{b}") for b, a in enumerate(attrs)],
         *[F.max(F.when(F.col("is_pos"), F.col(a))).alias(f"hi{b}") for b, a in enumerate(attrs)],
@@ -151,23 +146,23 @@ def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str]
     shared = [bool(n_pos) and summary[f"lo{b}"] == summary[f"hi{b}"] for b in range(d)]
     allowed = (1 << d) - 1
     if domains is not None and anchor is not None:
-        listed = {(r["attribute"], r["value"]) for r in collect_bounded(
-            domains.select("attribute", "value").distinct(), MAX_DOMAIN_VALUES, "attribute domains")}
-        allowed = sum(1 << b for b, a in enumerate(attrs) if (a, anchor[b]) in listed)
-    with_pos = sequence_numbers(complete, [id_col], range_bucket(id_col, block), name="pos")
-    ranked = with_pos.select(id_col, "pos")
+        mine = F.lit(False)
+        for b, a in enumerate(attrs):
+            mine = mine | ((F.col("attribute") == a) & (F.col("value") == anchor[b]))
+        listed = {r[0] for r in domains.where(mine).select("attribute").distinct().collect()}
+        allowed = sum(1 << b for b, a in enumerate(attrs) if a in listed)
     empty = spark.createDataFrame([], "h bigint, death bigint")
     if not n_pos:
-        return VersionSpace(spark, attrs, id_col, n, 0, None, None, shared, allowed, [None] * d,
-                            ranked, empty, first_negative)
+        return VersionSpace(spark, attrs, id_col, n, 0, None, None, summary["first_id"], shared,
+                            allowed, [None] * d, [], complete, empty, first_negative)
 
     diff = F.lit(0).cast("long")
     for b, a in enumerate(attrs):
         diff = diff + F.when(F.col(a) != F.lit(anchor[b]), F.lit(1 << b)).otherwise(F.lit(0))
     masks_rows = collect_bounded(
-        with_pos.groupBy(diff.alias("mask"), "is_pos").agg(F.min("pos").alias("first")),
+        complete.groupBy(diff.alias("mask"), "is_pos").agg(F.min(id_col).alias("first")),
         1 << (d + 1), "example masks")
-    anchor_pos = min(r["first"] for r in masks_rows if r["is_pos"])
+    anchor_id = min(r["first"] for r in masks_rows if r["is_pos"])
     first_change = [min((r["first"] for r in masks_rows if r["is_pos"] and r["mask"] >> b & 1),
                         default=None) for b in range(d)]
     masks = spark.createDataFrame([(int(r["mask"]), bool(r["is_pos"]), int(r["first"]))
@@ -183,15 +178,15 @@ def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str]
     # First negative whose differing attributes avoid H: a subset-minimum
     # evaluated at the complement of H.
     neg = masks.where(~F.col("is_pos")).select("mask", F.col("first").alias("death_neg"))
-    n_neg = sum(1 for r in masks_rows if not r["is_pos"])
-    closure = _subset_closure(neg, d, "death_neg", "min", n_neg)
+    closure = _subset_closure(neg, d, "death_neg", "min")
     full = (1 << d) - 1
     hyps = (hyps.withColumn("comp", F.lit(full) - F.col("h"))
             .join(by_pos, "h", "left")
             .join(closure.withColumnRenamed("mask", "comp"), "comp", "left")
             .select("h", F.least("death_pos", "death_neg").alias("death")))
-    return VersionSpace(spark, attrs, id_col, n, n_pos, anchor, anchor_pos, shared, allowed,
-                        first_change, ranked, hyps, first_negative)
+    return VersionSpace(spark, attrs, id_col, n, n_pos, anchor, anchor_id, summary["first_id"], shared,
+                        allowed, first_change, sorted({r["first"] for r in masks_rows}), complete, hyps,
+                        first_negative)
 
 
 def _minimal(alive: DataFrame, d: int) -> DataFrame:
@@ -241,21 +236,20 @@ def version_space_trace(vs: VersionSpace) -> DataFrame:
     """S and G after every example as (boundary, values, valid_from, valid_to)."""
     spark, d = vs.spark, vs.d
     schema = ("boundary string, " + ", ".join(f"`{a}` string" for a in vs.attrs)
-              + ", valid_from bigint, valid_to bigint")
+              + ", valid_from bigint, ends bigint")
     if vs.n == 0:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema.replace("ends", "valid_to"))
     s_rows = []
     if not vs.n_pos:
-        s_rows.append(("S", *[NONE] * d, 1, None))
-        return vs.ids_of(spark.createDataFrame(s_rows, schema), ["valid_from", "valid_to"]) \
-            .select("boundary", *vs.attrs, "valid_from", "valid_to")
-    if vs.anchor_pos > 1:
-        s_rows.append(("S", *[NONE] * d, 1, vs.anchor_pos - 1))
-    times = sorted({vs.anchor_pos} | {c for c in vs.first_change if c is not None})
+        return spark.createDataFrame([("S", *[NONE] * d, vs.first_id, None)],
+                                     schema.replace("ends", "valid_to"))
+    if vs.first_id < vs.anchor_id:
+        s_rows.append(("S", *[NONE] * d, vs.first_id, vs.anchor_id))
+    times = sorted({vs.anchor_id} | {c for c in vs.first_change if c is not None})
     for i, t in enumerate(times):
         values = [ANY if (c is not None and c <= t) else vs.anchor[b]
                   for b, c in enumerate(vs.first_change)]
-        end = times[i + 1] - 1 if i + 1 < len(times) else None
+        end = times[i + 1] if i + 1 < len(times) else None
         s_rows.append(("S", *values, t, end))
     s_trace = spark.createDataFrame(s_rows, schema)
 
@@ -263,60 +257,44 @@ def version_space_trace(vs: VersionSpace) -> DataFrame:
     # until just before its own death; the all-'?' hypothesis from the start.
     dead = vs.hypotheses.select(F.col("h").alias("mask"),
                                 F.coalesce("death", F.lit(_INF)).alias("up"))
-    up = _subset_closure(dead, d, "up", "max", 1 << d)
+    up = _subset_closure(dead, d, "up", "max")
     sub = (vs.hypotheses.select("h", F.explode(_bits(F.col("h"), d)).alias("b"))
            .select("h", (F.col("h") - _bit(F.col("b"))).alias("mask"))
            .join(up, "mask").groupBy("h").agg(F.max("up").alias("sub_death")))
     g = (vs.hypotheses.join(sub, "h", "left")
          .select("h", "death",
-                 F.when(F.col("h") == 0, F.lit(1))
-                 .otherwise(F.greatest(F.lit(vs.anchor_pos), F.col("sub_death")))
-                 .alias("valid_from"),
-                 (F.col("death") - 1).alias("valid_to"))
+                 F.when(F.col("h") == 0, F.lit(vs.first_id))
+                 .otherwise(F.greatest(F.lit(vs.anchor_id), F.col("sub_death")))
+                 .alias("valid_from"))
          .where((F.col("valid_from") < F.lit(_INF))
-                & (F.col("valid_to").isNull() | (F.col("valid_from") <= F.col("valid_to")))))
+                & (F.col("death").isNull() | (F.col("valid_from") < F.col("death")))))
     g_trace = g.select(F.lit("G").alias("boundary"), *vs.hyp_columns(F.col("h")),
-                       F.col("valid_from").cast("long"), F.col("valid_to").cast("long"))
-    out = vs.ids_of(s_trace.unionByName(g_trace), ["valid_from", "valid_to"])
-    return out.select("boundary", *vs.attrs, "valid_from", "valid_to")
+                       F.col("valid_from").cast("long"), F.col("death").cast("long").alias("ends"))
+    return vs.with_last_id(s_trace.unionByName(g_trace)).select("boundary", *vs.attrs, "valid_from", "valid_to")
 
 
 def hypothesis_text(cols: list[str]) -> Column:
     return F.concat_ws(",", *[F.col(c) for c in cols])
 
 
-def covers(hyp: list[str], attrs: list[str]) -> Column:
-    """A hypothesis covers a row when every position is '?' or equal; a null
-    value is covered only by '?', and 'Φ' covers nothing."""
-    cond = F.lit(True)
-    for v, a in zip(hyp, attrs):
-        if v == ANY:
-            continue
-        if v == NONE:
-            return F.lit(False)
-        cond = cond & F.coalesce(F.col(a) == F.lit(v), F.lit(False))
-    return cond
-
-
 def hypothesis_coverage(examples: DataFrame, boundaries: DataFrame, attrs: list[str],
-                        id_col: str, limit: int = 4096) -> DataFrame:
+                        id_col: str) -> DataFrame:
     """Every example against every final boundary hypothesis (labels ignored).
 
-    The boundary set is small (one S and the minimal G rows), so it is
-    inlined as literals and each example is expanded in place, with no join.
-    More than ``limit`` boundary hypotheses raise instead of building an
-    expression that large.
+    The boundary set is part of the model (one S and the minimal G rows). It is
+    attached to each example as one array value and unfolded in place, with no
+    join. '?' covers every value, nulls included; 'Φ' covers nothing.
     """
-    hyps = collect_bounded(boundaries, limit, "boundary hypotheses")
-    if not hyps:
-        return examples.sparkSession.createDataFrame(
-            [], f"{id_col} bigint, boundary string, hypothesis string, covered boolean")
-    items = F.array(*[F.struct(F.lit(r["boundary"]).alias("boundary"),
-                               F.lit(",".join(r[a] for a in attrs)).alias("hypothesis"),
-                               covers([r[a] for a in attrs], attrs).alias("covered"))
-                      for r in hyps])
-    return (examples.select(id_col, F.explode(items).alias("x"))
-            .select(id_col, "x.boundary", "x.hypothesis", "x.covered"))
+    held = [r.asDict() for r in boundaries.select("boundary", *attrs).collect()]
+    kind = "array<struct<boundary:string," + ",".join(f"`{a}`:string" for a in attrs) + ">>"
+    found = examples.select(id_col, *attrs, F.explode(F.from_json(F.lit(json.dumps(held)), kind)).alias("_h"))
+    covered = F.lit(True)
+    for a in attrs:
+        fixed = F.col("_h")[a]
+        covered = covered & ((fixed == ANY) | ((fixed != NONE) & F.coalesce(fixed == F.col(a), F.lit(False))))
+    return found.select(id_col, F.col("_h.boundary").alias("boundary"),
+                        F.concat_ws(",", *[F.col("_h")[a] for a in attrs]).alias("hypothesis"),
+                        covered.alias("covered"))
 
 
 def generalizations(df: DataFrame, attrs: list[str]) -> DataFrame:
@@ -343,41 +321,44 @@ def hypothesis_order(hyps: DataFrame, attrs: list[str]) -> DataFrame:
                         (general != specific).alias("strict"))
 
 
+def with_declared(examples: DataFrame, domains: DataFrame, attrs: list[str]) -> DataFrame:
+    """``examples`` with a column ``in_<attr>`` per attribute: true where the
+    value belongs to the attribute's declared domain, else null."""
+    for a in attrs:
+        values = domains.where((F.col("attribute") == a) & F.col("value").isNotNull()).select(
+            F.col("value").alias(a), F.lit(True).alias(f"in_{a}")).distinct()
+        examples = examples.join(values, a, "left")
+    return examples
+
+
 def prune_hypotheses(spark: SparkSession, examples: DataFrame, domains: DataFrame,
-                     attrs: list[str], label: str, id_col: str, positive: str = "Yes",
-                     max_candidates: int = 1 << 22) -> DataFrame:
-    """Most general hypotheses over the declared domains covering no negative."""
-    dom = collect_bounded(domains.select("attribute", "value").distinct(), MAX_DOMAIN_VALUES,
-                          "attribute domains")
-    options = [[ANY] + sorted({r["value"] for r in dom if r["attribute"] == a}) for a in attrs]
-    total = 1
-    for o in options:
-        total *= len(o)
-    if total > max_candidates:
-        raise ValueError(f"{total} candidate hypotheses exceed {max_candidates}")
-    idx = F.col("id")
-    cols, radix = [], 1
-    for a, o in zip(attrs, options):
-        digit = (F.floor(idx / F.lit(radix)) % F.lit(len(o))).cast("int")
-        cols.append(F.element_at(F.array(*[F.lit(v) for v in o]), digit + 1).alias(a))
-        radix *= len(o)
-    candidates = spark.range(total).select(*cols)
+                     attrs: list[str], label: str, id_col: str, positive: str = "Yes") -> DataFrame:
+    """Most general hypotheses over the declared domains covering no negative.
+
+    A most general one covers no negative, but does so as soon as any of its
+    fixed positions is opened. So only hypotheses one step below those that
+    cover a negative are built, and kept when all their openings are among them.
+    """
     negatives = (complete_examples(examples, attrs, label, id_col, positive)
                  .where(~F.col("is_pos")).select(*attrs).distinct())
-    covering = generalizations(negatives, attrs).select(
-        *[F.col(f"g_{a}").alias(a) for a in attrs]).distinct()
-    consistent = candidates.join(covering, attrs, "left_anti")
-    # One-step generalizations that are themselves consistent.
-    steps = consistent.select(*attrs, F.explode(F.array(*[F.lit(b) for b in range(len(attrs))]))
-                              .alias("__b"))
-    steps = steps.where(F.element_at(F.array(*[F.col(a) for a in attrs]), F.col("__b") + 1)
-                        != F.lit(ANY))
-    step_cols = [F.when(F.col("__b") == b, F.lit(ANY)).otherwise(F.col(a)).alias(f"p_{a}")
-                 for b, a in enumerate(attrs)]
-    parents = steps.select(*attrs, *step_cols)
-    dominated = parents.join(consistent.select(*[F.col(a).alias(f"p_{a}") for a in attrs]),
-                             [f"p_{a}" for a in attrs], "left_semi").select(*attrs)
-    return consistent.join(dominated.distinct(), attrs, "left_anti")
+    known = with_declared(negatives, domains, attrs).select(
+        *[F.when(F.col(f"in_{a}"), F.col(a)).alias(a) for a in attrs])
+    covering = generalizations(known, attrs).select(
+        *[F.col(f"g_{a}").alias(a) for a in attrs]).dropna().distinct()
+    values = domains.where(F.col("attribute").isin(attrs) & F.col("value").isNotNull()).select(
+        F.col("attribute").alias("_open"), F.col("value").alias("_value")).distinct()
+    grown = (covering.select(*attrs, F.explode(F.array(*[
+                 F.when(F.col(a) == ANY, F.lit(a)) for a in attrs])).alias("_open"))
+             .join(values, "_open")
+             .select(*[F.when(F.col("_open") == a, F.col("_value")).otherwise(F.col(a)).alias(a)
+                       for a in attrs]))
+    fixed = F.lit(0)
+    for a in attrs:
+        fixed = fixed + (F.col(a) != ANY).cast("int")
+    lowest = (grown.groupBy(*attrs).agg(F.count(F.lit(1)).alias("_openings"))
+              .where(F.col("_openings") == fixed).select(*attrs))
+    top = spark.createDataFrame([tuple([ANY] * len(attrs))], ", ".join(f"`{a}` string" for a in attrs))
+    return lowest.union(top).join(covering, attrs, "left_anti")
 
 
 def observed_domains(examples: DataFrame, domains: DataFrame, attrs: list[str]) -> DataFrame:
@@ -397,16 +378,13 @@ def example_domain_check(examples: DataFrame, domains: DataFrame, attrs: list[st
                          label: str, id_col: str) -> DataFrame:
     """Quarantine rows: first failing reason of null attribute, value outside
     its declared domain, or null label."""
-    dom = collect_bounded(domains.select("attribute", "value").distinct(), MAX_DOMAIN_VALUES,
-                          "attribute domains")
     null_attr = F.lit(False)
     outside = F.lit(False)
     for a in attrs:
-        values = sorted({r["value"] for r in dom if r["attribute"] == a})
         null_attr = null_attr | F.col(a).isNull()
-        listed = F.col(a).isin(values) if values else F.lit(False)
-        outside = outside | (F.col(a).isNotNull() & ~listed)
+        outside = outside | (F.col(a).isNotNull() & F.col(f"in_{a}").isNull())
     reason = (F.when(null_attr, "null attribute").when(outside, "value outside domain")
               .when(F.col(label).isNull(), "null label"))
-    return (examples.select(id_col, reason.alias("reason"))
+    checked = with_declared(examples.select(id_col, label, *attrs), domains, attrs)
+    return (checked.select(id_col, reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
