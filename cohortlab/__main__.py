@@ -9,10 +9,14 @@
     python -m cohortlab pca              DATA_DIR OUT
     python -m cohortlab domain-check     DATA_DIR OUT
     python -m cohortlab ingest           SOURCE_DIR OUT [--files '*.parquet'] [--every '1 minute']
+    python -m cohortlab running-summary  SOURCE_DIR OUT [the same options]
+    python -m cohortlab running-days     SOURCE_DIR OUT [the same options]
+    python -m cohortlab running-alerts   SOURCE_DIR OUT [the same options]
 
-Outputs under OUT are replaced. Use spark-submit (or set SPARK_MASTER for a
-local run) to choose where Spark runs; progress of the ingest is kept under
-the session's spark.checkpoint.dir.
+Outputs under OUT are replaced; the last four jobs add to theirs as log files
+arrive, for as long as they run if --every is given. Use spark-submit (or set
+SPARK_MASTER for a local run) to choose where Spark runs; the progress of those
+four is kept under the session's spark.checkpoint.dir.
 """
 
 from __future__ import annotations
@@ -23,16 +27,26 @@ import os
 from cohortlab.session import checkpoint_root, get_session
 
 
+#: The functions of ``streaming.log_stream`` that start the lasting jobs.
+STREAMS = {
+    "ingest": "start_log_ingest",
+    "running-summary": "start_activity_summary",
+    "running-days": "start_daily_activity_stats",
+    "running-alerts": "start_abnormal_logins",
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cohortlab")
-    parser.add_argument("job", choices=["activity-report", "text-report", "current-records", "performance-report", "purchase-tree",
-                                        "sentiment", "pca", "domain-check", "ingest"])
+    parser.add_argument("job", choices=["activity-report", "text-report", "current-records",
+                                        "performance-report", "purchase-tree", "sentiment", "pca",
+                                        "domain-check", *STREAMS])
     parser.add_argument("data_dir")
     parser.add_argument("out")
     parser.add_argument("--files", default="*.parquet",
-                        help="ingest: name pattern of the arriving log files")
+                        help="lasting jobs: name pattern of the arriving log files")
     parser.add_argument("--every", default=None,
-                        help="ingest: trigger interval such as '1 minute'; default runs "
+                        help="lasting jobs: trigger interval such as '1 minute'; default runs "
                              "over the files available now and stops")
     args = parser.parse_args(argv)
 
@@ -69,11 +83,11 @@ def main(argv: list[str] | None = None) -> None:
         run_example_domain_check(spark, args.data_dir, os.path.join(args.out, "quarantine"))
     else:
         from cohortlab.streaming import log_stream as S
-        progress = os.path.join(checkpoint_root(spark), "ingest-progress",
+        progress = os.path.join(checkpoint_root(spark), f"{args.job}-progress",
                                 os.path.basename(os.path.normpath(args.out)))
-        query = S.start_log_ingest(spark, S.read_log_stream(spark, args.data_dir, args.files), args.out,
-                                   progress, available_now=args.every is None,
-                                   processing_time=args.every)
+        start = getattr(S, STREAMS[args.job])
+        query = start(spark, S.read_log_stream(spark, args.data_dir, args.files), args.out, progress,
+                      available_now=args.every is None, processing_time=args.every)
         query.awaitTermination()
     if started_here:
         spark.stop()

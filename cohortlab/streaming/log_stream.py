@@ -14,6 +14,10 @@ The running aggregates keep their state per student or per (date, activity)
 in the state store. No watermark is set: the keys are not time windows, a
 line carrying an old date still belongs to its group, and the number of keys
 is bounded by the number of students and dates rather than by time.
+
+They publish updates. Every ``SNAPSHOT_EVERY`` batches the current value of each
+key is also written to ``<table>-snapshots``, so that readers of a job that has
+run for months need only the newest snapshot and the updates after it.
 """
 
 from __future__ import annotations
@@ -27,8 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab.operators import activity as A
 from cohortlab.session import scratch_path
+from cohortlab.sources.current import newest_version
 from cohortlab.sources.logs import log_lines_from_table
 
+SNAPSHOT_EVERY = 100
 LOG_SCHEMA = "line_id bigint, log_file string, line_no bigint, received_at timestamp, line string"
 
 
@@ -45,23 +51,27 @@ def read_log_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.pa
             .parquet(source_dir))
 
 
-def _batch_writer(out_dir: str, tables: Callable[[DataFrame], dict[str, DataFrame]]):
+def _batch_writer(out_dir: str, tables: Callable[[DataFrame], dict[str, DataFrame]],
+                  keys: list[str] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for name, df in tables(batch).items():
-                (df.write.mode("overwrite")
-                 .parquet(os.path.join(out_dir, name, f"batch_id={batch_id}")))
+                path = os.path.join(out_dir, name)
+                df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+                if keys and (batch_id + 1) % SNAPSHOT_EVERY == 0:
+                    write_snapshot(batch.sparkSession, path, keys, batch_id + 1)
         finally:
             batch.unpersist()
     return write
 
 
 def _start(df: DataFrame, out_dir: str, checkpoint: str, tables, output_mode: str,
-           available_now: bool, processing_time: str | None) -> StreamingQuery:
+           available_now: bool, processing_time: str | None,
+           keys: list[str] | None = None) -> StreamingQuery:
     writer = (df.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(out_dir, tables)))
+              .foreachBatch(_batch_writer(out_dir, tables, keys)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -109,14 +119,15 @@ def start_activity_summary(spark, source, out_dir, checkpoint, available_now=Tru
     return _start(stats, out_dir, checkpoint,
                   lambda b: {"updates": b.select("student_id", "name", "logins", "submissions",
                                                  "first_seq")},
-                  "update", available_now, processing_time)
+                  "update", available_now, processing_time, ["student_id"])
 
 
 def start_daily_activity_stats(spark, source, out_dir, checkpoint, available_now=True,
                                processing_time=None) -> StreamingQuery:
+    """Publish the updated counts per (date, activity) after every micro-batch."""
     stats = A.daily_activity_stats(_events(source))
     return _start(stats, out_dir, checkpoint, lambda b: {"updates": b}, "update",
-                  available_now, processing_time)
+                  available_now, processing_time, ["date", "activity"])
 
 
 def start_abnormal_logins(spark, source, out_dir, checkpoint, available_now=True,
@@ -133,17 +144,32 @@ def start_abnormal_logins(spark, source, out_dir, checkpoint, available_now=True
             "student_id", F.col("balance").alias("extra_logins"), "first_seq",
             A.alert_message(F.col("student_id"), F.col("balance")).alias("message"),
             (F.col("balance") > 0).alias("active"))}
-    return _start(bal, out_dir, checkpoint, tables, "update", available_now, processing_time)
+    return _start(bal, out_dir, checkpoint, tables, "update", available_now, processing_time,
+                  ["student_id"])
 
 
 def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current value per key: the row from the latest batch that updated it."""
-    df = spark.read.parquet(path)
+    """Current value per key: the row from the latest batch that updated it,
+    taken from the newest snapshot and the batches after it."""
+    covered = newest_version(spark, f"{path}-snapshots")
+    df = spark.read.parquet(path).where(F.col("batch_id") >= covered)
+    if covered:
+        df = df.unionByName(spark.read.parquet(f"{path}-snapshots/version={covered}")
+                            .withColumn("batch_id", F.lit(-1)))
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
+def write_snapshot(spark: SparkSession, path: str, keys: list[str], batches: int) -> None:
+    """Write the current value per key after the first ``batches`` batches.
+
+    A batch that is replayed after a failure finds its snapshot written."""
+    if newest_version(spark, f"{path}-snapshots") < batches:
+        latest_updates(spark, path, keys).write.mode("overwrite").parquet(
+            f"{path}-snapshots/version={batches}")
+
+
 def run_to_completion(spark: SparkSession, start, source: DataFrame, name: str) -> str:
     """Run a job over everything available now; returns its output folder."""
     root = scratch_path(spark, name)

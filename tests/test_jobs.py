@@ -6,6 +6,7 @@ import glob
 import os
 
 from cohortlab.plans import activity, components, hiring, text_models
+from cohortlab.streaming import log_stream
 
 
 def test_activity_report_job(spark, tiny_dir, scratch_dir):
@@ -55,3 +56,7 @@ def test_command_line_jobs(spark, tiny_dir, scratch_dir):
     main(["ingest", incoming, os.path.join(scratch_dir, "ingest")])
     events = spark.read.parquet(os.path.join(scratch_dir, "ingest", "events")).count()
     assert events == activity.parse_activity_log(spark, tiny_dir).count()
+    main(["running-days", incoming, os.path.join(scratch_dir, "days")])
+    days = log_stream.latest_updates(spark, os.path.join(scratch_dir, "days", "updates"), ["date", "activity"])
+    expected = activity.daily_activity_stats(spark, tiny_dir)
+    assert days.count() == expected.count() and days.exceptAll(expected.select(days.columns)).isEmpty()

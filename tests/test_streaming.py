@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from table_checks import duck_rows
 from pyspark.sql import functions as F
 
 from cohortlab.plans import activity as P
 from cohortlab.streaming import log_stream as S
+from cohortlab.sources.current import newest_version
 from cohortlab.sources.tables import table_path
 
 
@@ -61,7 +63,9 @@ def test_ingest_exactly_once_across_restart(spark, tiny_dir, scratch_dir):
     assert valid == P.parse_activity_log(spark, tiny_dir).count()
 
 
-def test_running_summary_across_restart(spark, tiny_dir, scratch_dir):
+@pytest.mark.parametrize("snapshot_every", [100, 1])
+def test_running_summary_across_restart(spark, tiny_dir, scratch_dir, monkeypatch, snapshot_every):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", snapshot_every)
     staging = _drop_files(spark, tiny_dir, scratch_dir, 3)
     incoming = os.path.join(scratch_dir, "incoming")
     os.makedirs(incoming)
@@ -75,6 +79,9 @@ def test_running_summary_across_restart(spark, tiny_dir, scratch_dir):
            .select("student_id", "name", "logins", "submissions", "first_seq").collect()}
     want = {tuple(r) for r in P.activity_summary(spark, tiny_dir).collect()}
     assert got == want
+    snapshots = newest_version(spark, os.path.join(out, "updates-snapshots"))
+    assert snapshots == (0 if snapshot_every == 100 else spark.read.parquet(
+        os.path.join(out, "updates")).agg(F.max("batch_id")).first()[0] + 1)
 
 
 def test_alerts_raised_then_withdrawn(spark, scratch_dir):
