@@ -149,6 +149,17 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _with_facts(rows: DataFrame, node: str, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``facts`` about components of more than ``BLOCK`` members to ``rows``.
+
+    The rows of a component are spread over ``BLOCK`` keys, with a copy of its
+    facts for each, which adds no more rows than the component has itself.
+    """
+    places = F.explode(F.sequence(F.lit(0), F.lit(BLOCK - 1)))
+    return (rows.withColumn("spread", F.pmod(F.xxhash64(node, F.lit(2)), F.lit(BLOCK)).cast("int"))
+            .join(facts.withColumn("spread", places), ["component", "spread"], how).drop("spread"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -172,9 +183,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
         reps, ["set_key", "rep"], "left_semi").select("rep", "signature")
     groups = components(_candidates(classes))
     sizes = groups.groupBy("component").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    groups = groups.join(sizes, "component").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    groups = (_with_facts(groups, "node", sizes, "left")
+              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
     compared = texts.join(groups, texts["doc_id"] == groups["node"]).select(
         "doc_id", "text", "component", "blocks", "block").checkpoint()
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -204,14 +216,14 @@ def _late_links(divided: DataFrame, joined: DataFrame, confirm) -> DataFrame:
         F.coalesce(joined["component"], "doc_id").alias("part"))
     parts = placed.groupBy("component", "part").agg(F.count(F.lit(1)).alias("n"))
     main = parts.groupBy("component").agg(F.max_by("part", F.struct("n", "part")).alias("main"))
-    outside = placed.join(main, "component").where("part != main")
+    outside = _with_facts(placed, "doc_id", main).where("part != main")
     slices = outside.groupBy("component").agg(
         F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("slices"))
-    outside = outside.join(slices, "component").select(
+    outside = _with_facts(outside, "doc_id", slices).select(
         "doc_id", "text", "component",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("slices")).cast("int").alias("slice"))
-    inside = placed.join(slices, "component").select(
+    inside = _with_facts(placed, "doc_id", slices).select(
         "doc_id", "text", "component", "block",
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
     return (inside.union(outside).groupBy("component", "block", "slice")
