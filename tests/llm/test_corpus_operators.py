@@ -21,6 +21,8 @@ from cohortlab.llm import (chat_windows, connected, decontamination, near_duplic
                            sharding, token_counts, toxicity, url_filter, vector_topk)
 
 DOCS = "doc_id long, text string, count long, component string"
+NAMES = ("amber basil cedar delta ember fjord grove heron ivory jade karst lemon maple north ocean pearl quartz "
+         "river slate tulip umbra velvet willow xenon yarrow zephyr").split()
 
 
 def words(rng, n, size=4000):
@@ -116,6 +118,21 @@ def test_packing_puts_related_documents_together():
     assert np.mean([len(t) for t in together.values()]) < 2
 
 
+def test_related_documents_of_all_files_are_packed_together(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCS", 60)
+    rng = random.Random(11)
+    topics = [[f"{a}{b}" for a, b in zip(rng.choices(NAMES, k=12), rng.choices(NAMES, k=12))] for _ in range(100)]
+    order = rng.sample(range(600), 600)
+    rows = [(k, " ".join(rng.choices(topics[k % 100], k=30) + rng.choices(NAMES, k=10))) for k in order]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(10)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    together = defaultdict(set)
+    for p in packing.pack_documents(frame, path, window=512).collect():
+        together[p["sequence_id"]].add(p["doc_id"])
+    met = {(a, b) for docs in together.values() for a in docs for b in docs if a < b and (a - b) % 100 == 0}
+    assert len(met) > 600  # of 1500 pairs; in the order of reading, few can meet
+
+
 def test_shards_are_even_and_keep_copies_together(docs, spark, scratch_dir):
     placed = sharding.with_slots(docs, 4, slots=64)
     weights = sharding.slot_weights(placed)
