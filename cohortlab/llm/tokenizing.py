@@ -4,13 +4,15 @@ Such tokenizers (normalised to NFC and lower case, split into letters, single
 digits and other signs, with a suffix on the last piece of each word) never
 join what white space parts. Each distinct word of a batch is therefore
 encoded once and kept for later batches, and texts are put together from the
-ids of their words. The ids equal those of the ``tokenizers`` library, which
+ids of their words. The file's added tokens are words of their own wherever
+they stand. The ids equal those of the ``tokenizers`` library, which
 needs many times as long for running text.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 
 import numpy as np
@@ -46,6 +48,10 @@ class WordTokenizer:
         model, special = content["model"], {t["content"] for t in content["added_tokens"]}
         if model["type"] != "BPE" or model["end_of_word_suffix"] != SUFFIX:
             raise ValueError(f"{path}: not a BPE vocabulary with word ends")
+        if any(t[k] for t in content["added_tokens"] for k in ("single_word", "lstrip", "rstrip", "normalized")):
+            raise ValueError(f"{path}: added tokens that do not match as they are written")
+        self._added = {t["content"].encode(): t["id"] for t in content["added_tokens"]}
+        self._any_added = re.compile(b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))))
         sign = _byte_signs()
         ranks = {}
         for token, number in model["vocab"].items():
@@ -60,8 +66,19 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._known, self._at, self._size = np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
-        self._pool = np.zeros(0, np.uint32)
+        """Keep the added tokens alone."""
+        ends = np.cumsum([0, *map(len, self._added)])
+        known = span_hashes(np.frombuffer(b"".join(self._added), np.uint8), ends[:-1], ends[1:])
+        order = np.argsort(known)
+        self._known, self._at, self._size = known[order], order, np.ones(len(order), int)
+        self._pool = np.array(list(self._added.values()), np.uint32)
+
+    def _added_bounds(self, raw: bytes, offsets: np.ndarray) -> list[int]:
+        """Where the added tokens in the texts begin and end."""
+        if not any(token in raw for token in self._added):
+            return []
+        return [int(a) + at for a, b in zip(offsets[:-1], offsets[1:])
+                for found in self._any_added.finditer(raw[a:b]) for at in found.span()]
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the number of ids of each."""
@@ -83,7 +100,9 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): the ids of all texts in a row and where each begins."""
+        raw = data.tobytes()
         cuts = np.flatnonzero(_LETTER[data[:-1]] & _STOP[data[1:]]) + 1
+        cuts = np.concatenate([cuts, np.array(self._added_bounds(raw, offsets), int)])
         starts, ends, first = word_bounds(data, offsets, WHITE_SPACE, cuts)
         distinct, example, which = np.unique(span_hashes(data, starts, ends),
                                              return_index=True, return_inverse=True)
@@ -94,7 +113,6 @@ class WordTokenizer:
         inside = at < len(self._known)
         new[inside] = self._known[at[inside]] != distinct[inside]
         if new.any():
-            raw = data.tobytes()
             self._learn(distinct[new], [raw[a:b] for a, b in zip(
                 starts[example[new]].tolist(), ends[example[new]].tolist())])
             at = np.searchsorted(self._known, distinct)

@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.llm import (chat_windows, connected, decontamination, near_duplicates, packing, secret_scan,
-                           sharding, token_counts, toxicity, url_filter, vector_topk)
+                           sharding, token_counts, tokenizing, toxicity, url_filter, vector_topk)
 
 DOCS = "doc_id long, text string, count long, component string"
 NAMES = ("amber basil cedar delta ember fjord grove heron ivory jade karst lemon maple north ocean pearl quartz "
@@ -133,6 +133,19 @@ def test_related_documents_of_all_files_are_packed_together(spark, monkeypatch):
     assert len(met) > 600  # of 1500 pairs; in the order of reading, few can meet
 
 
+def test_added_tokens_get_their_own_ids():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a<|endoftext|>b", "<|startoftext|><|endoftext|>", "!<|endof", "text|> x", "It's<|endoftext|>'s !!<|startoftext|>!!",
+             "<|ENDOFTEXT|> <|endoftext |>", "<|endoftext|<|endoftext|>", "e<|endoftext|>\u0301", "", "plain words"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    encoder = tokenizing.WordTokenizer(path)
+    for _ in range(2):  # the second time from what was kept
+        ids, cuts = encoder.encode(data, np.cumsum([0, *(len(t.encode()) for t in texts)]))
+        found = [ids[a:b].tolist() for a, b in zip(cuts[:-1], cuts[1:])]
+        assert found == [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_shards_are_even_and_keep_copies_together(docs, spark, scratch_dir):
     placed = sharding.with_slots(docs, 4, slots=64)
     weights = sharding.slot_weights(placed)
