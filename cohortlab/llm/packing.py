@@ -48,6 +48,11 @@ class Corpus(NamedTuple):
     mean_size: float
     df: np.ndarray  # documents that hold each term
 
+    def useful(self, term: np.ndarray) -> np.ndarray:
+        """Whether a term is in more than one document, but not in too many."""
+        df = self.df[term]
+        return (df > 1) & (df <= max(2, COMMON * self.n))
+
     def weight(self, term: np.ndarray, tf: np.ndarray, size: np.ndarray) -> np.ndarray:
         df = self.df[term]
         idf = np.log(1 + (self.n - df + 0.5) / (df + 0.5))
@@ -67,11 +72,9 @@ def survey(docs: list[np.ndarray]) -> Corpus:
 
 def heaviest_terms(docs: list[np.ndarray], corpus: Corpus) -> np.ndarray:
     """The QUERY_TERMS terms of most weight of each document, one row each; -1
-    where there are fewer. Terms of one document or of more than the share
-    ``COMMON`` of all lead nowhere."""
+    where there are fewer."""
     doc, term, tf = _terms(docs)
-    df = corpus.df[term]
-    useful = (df > 1) & (df <= max(2, COMMON * corpus.n))
+    useful = corpus.useful(term)
     doc, term, tf = doc[useful], term[useful], tf[useful]
     weight = corpus.weight(term, tf, np.array([len(d) for d in docs])[doc])
     # One number for document, falling weight and term sorts much faster than three keys.
@@ -103,16 +106,15 @@ def paths(best: np.ndarray, posted: np.ndarray) -> np.ndarray:
 class Bm25Index:
     """BM25 weights of the terms of some documents, listed by term.
 
-    Terms that occur once lead nowhere, and those with more than ``COMMON``
-    occurrences per document tell nothing; neither is listed.
+    Terms of one document lead nowhere, and those in more than the share
+    ``COMMON`` of all documents tell nothing; neither is listed.
     """
 
     def __init__(self, docs: list[np.ndarray], corpus: Corpus):
         sizes = np.array([len(d) for d in docs])
         owner = np.repeat(np.arange(len(docs), dtype=np.int64), sizes)
         ids = np.concatenate(docs)
-        uses = np.bincount(ids)[ids]
-        listed = (uses > 1) & (uses <= max(2, COMMON * len(docs)))
+        listed = corpus.useful(ids)
         pairs, tf = np.unique((ids[listed].astype(np.int64) << 24) | owner[listed], return_counts=True)
         terms, self.doc = pairs >> 24, pairs & ((1 << 24) - 1)
         starts = np.flatnonzero(np.diff(terms, prepend=-1))

@@ -133,6 +133,14 @@ def test_related_documents_of_all_files_are_packed_together(spark, monkeypatch):
     assert len(met) > 600  # of 1500 pairs; in the order of reading, few can meet
 
 
+def test_long_documents_keep_the_terms_that_relate_them():
+    rng = np.random.default_rng(2)
+    docs = [rng.integers(1, 50, 2000).astype(np.uint32) for _ in range(100)]
+    for k in (3, 90):
+        docs[k][:30:2] = 77
+    assert packing.Bm25Index(docs, packing.survey(docs)).neighbours(3)[:2].tolist() in ([3, 90], [90, 3])
+
+
 def test_added_tokens_get_their_own_ids():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
