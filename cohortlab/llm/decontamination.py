@@ -1,12 +1,12 @@
 """Find passages of a benchmark in documents by q-gram counting and alignment.
 
-Benchmark items are cut into overlapping windows. An edit changes at
+Every stretch of a fixed length of a benchmark item is a window. An edit changes at
 most q neighbouring q-grams, so text that matches a window within a budget of e
 edits shares all but ``q * e`` of its q-grams, within a band of e neighbouring
 diagonals (the q-gram lemma). The same holds for every fourth q-gram of the
-text, of which an edit changes q / 4. Shared q-grams are counted per window in
-overlapping diagonal bands, and only regions that reach the count are aligned,
-in the band alone.
+text, of which an edit changes q / 4. Shared q-grams are counted per item in
+overlapping diagonal bands, and only where a window's length of text reaches the
+count are the windows there aligned, all at once and in the band alone.
 
 White space counts as single blanks and A-Z as lower case on both sides.
 """
@@ -60,57 +60,58 @@ def budget(length: int) -> int:
     return int(EDIT_SHARE * length)
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """Edits between ``a`` and the best-fitting part of ``b``, computed in the
-    band where the start may move by ``2 * most`` places; above ``most``: most + 1."""
-    width = 4 * most + 1
-    far = most + 1
-    row = np.zeros(width, np.int64)
-    place = np.arange(width)
-    padded = np.concatenate([b, np.full(max(0, len(a) + width - len(b)), 0, np.uint8)])
-    for i, c in enumerate(a):
-        diagonal = row + (padded[i:i + width] != c)
-        above = np.append(row[1:], far) + 1
-        row = np.minimum(diagonal, above)
-        row = np.minimum.accumulate(row - place) + place
+def window_edits(item: np.ndarray, text: np.ndarray, size: int, most: int) -> np.ndarray:
+    """Edits between each window of ``size`` bytes of ``item`` and the
+    best-fitting part of ``text``, if that begins 0 to ``2 * most + 1`` places
+    further on than the window; above ``most``: more than ``most``."""
+    width = 2 * most + 2
+    n = len(item) - size + 1
+    differ = np.lib.stride_tricks.sliding_window_view(text, width)[:len(item)] != item[:, None]
+    place = np.arange(width, dtype=np.int16)
+    row = np.zeros((n, width), np.int16)
+    above = np.full((n, width), most + 1, np.int16)
+    for i in range(size):
+        above[:, :-1] = row[:, 1:] + 1
+        row = np.minimum(row + differ[i:i + n], above)
+        row = np.minimum.accumulate(row - place, axis=1) + place
         if row.min() > most:
-            return far
-    return int(min(row.min(), far))
+            break
+    return row.min(axis=1)
 
 
 class BenchmarkIndex:
-    """The q-grams of all windows of some benchmark items."""
+    """The q-grams of some benchmark items. A window starts at each of their bytes."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.windows, self.items = [], []
+        self.texts, self.items = [], []
         for item, text in items:
             raw = np.frombuffer((text or "").strip().encode(), np.uint8)
             data, _ = fold(raw, np.array([0, len(raw)]))
-            if len(data) < MIN_ITEM:
-                continue
-            for at in [*range(0, max(1, len(data) - WINDOW), WINDOW // 2), max(0, len(data) - WINDOW)]:
-                self.windows.append(data[at:at + WINDOW])
+            if len(data) >= MIN_ITEM:
+                self.texts.append(data)
                 self.items.append(item)
-        grams = [qgrams(w) for w in self.windows]
-        window = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        grams = [qgrams(t) for t in self.texts]
+        owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.zeros(0, int)
         grams = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(grams, kind="stable")
-        self.grams, self.window, self.place = grams[order], window[order], place[order]
+        self.grams, self.owner, self.place = grams[order], owner[order], place[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self._slot(self.grams)] = True
-        self.need = np.array([(len(w) - Q + 1) // STEP - Q // STEP * budget(len(w))
-                              for w in self.windows])
-        self.edits = np.array([budget(len(w)) for w in self.windows])
+        self.size = np.array([min(len(t), WINDOW) for t in self.texts], int)
+        self.edits = np.array([budget(n) for n in self.size], int)
+        self.need = np.maximum(1, (self.size - self.edits - Q + 1) // STEP - Q // STEP * self.edits)
+        self.longest = max(map(len, self.texts), default=0)
 
     @staticmethod
     def _slot(grams: np.ndarray) -> np.ndarray:
         return (grams * _MULTIPLIER) >> np.uint64(64 - _FILTER_BITS)
 
-    def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, item, edits) for every matching window, from folded bytes."""
+    def _regions(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, item, diagonal, first window, last window) wherever some
+        window shares enough q-grams with a text in a band of diagonals."""
         grams = qgrams(data, STEP)
-        if not len(self.windows) or not len(grams):
+        if not self.texts or not len(grams):
             return
         shared = self.filter[self._slot(grams)]
         # Only stretches with enough shared q-grams for any window need a closer look.
@@ -119,29 +120,51 @@ class BenchmarkIndex:
         np.cumsum(shared, out=before[reach + 1:-reach])
         before[-reach:] = before[-reach - 1]
         at = np.flatnonzero(shared)
-        at = at[before[at + 2 * reach] - before[at] >= max(1, int(self.need.min()))]
+        at = at[before[at + 2 * reach] - before[at] >= int(self.need.min())]
         low = np.searchsorted(self.grams, grams[at], "left")
         n = np.searchsorted(self.grams, grams[at], "right") - low
         at, low, n = at[n > 0], low[n > 0], n[n > 0]
         hit = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-        at = np.repeat(at, n)
-        window, start = self.window[hit], at * STEP - self.place[hit] + WINDOW
+        at = np.repeat(at, n) * STEP
+        item, place = self.owner[hit], self.place[hit]
         # Bands of two budgets' width start every budget, so one holds the match.
-        step = self.edits[window] + 1
-        span = len(data) + 2 * WINDOW + 1
-        bands = np.concatenate([window * span + start // step, window * span + start // step + 1])
-        band, counts = np.unique(bands, return_counts=True)
-        window, number = band // span, band % span
-        enough = counts >= np.maximum(self.need[window], 1)
-        for w, k in zip(window[enough], number[enough]):
-            edits, size = int(self.edits[w]), len(self.windows[w])
-            low = (int(k) - 1) * (edits + 1) - WINDOW
-            text = int(np.searchsorted(offsets, min(max(low + edits + size // 2, 0), len(data) - 1),
-                                       "right")) - 1
-            a, b = max(low - edits, int(offsets[text])), int(offsets[text + 1])
-            found = edit_distance(self.windows[w], data[a:min(b, low + size + 4 * edits + 2)], edits)
-            if found <= edits:
-                yield text, self.items[w], found
+        step = self.edits[item] + 1
+        number = (at - place + self.longest) // step
+        span = len(data) + self.longest + 2
+        band = np.concatenate([item * span + number, item * span + number + 1])
+        at, place = np.tile(at, 2), np.tile(place, 2)
+        order = np.lexsort((at, band))
+        band, at, place = band[order], at[order], place[order]
+        item, text = band // span, np.searchsorted(offsets, at, "right") - 1
+        last = np.arange(len(at)) + self.need[item] - 1
+        inside = last < len(at)
+        last = np.where(inside, last, 0)
+        first = np.flatnonzero(inside & (band[last] == band) & (text[last] == text)
+                               & (at[last] - at <= self.size[item] + self.edits[item] - Q))
+        if not len(first):
+            return
+        new = (np.diff(band[first]) != 0) | (np.diff(text[first]) != 0) | (np.diff(at[first]) > WINDOW)
+        for run in np.split(first, np.flatnonzero(new) + 1):
+            k, size = int(item[run[0]]), int(self.size[item[run[0]]])
+            yield (int(text[run[0]]), k, (int(band[run[0]] % span) - 1) * int(self.edits[k] + 1) - self.longest,
+                   max(0, int(place[run].min()) + Q - size), min(int(place[run].max()), len(self.texts[k]) - size))
+
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, matching windows, least edits) of all quotes, from folded bytes."""
+        found: dict[tuple[int, int], np.ndarray] = {}
+        for text, k, diagonal, low, high in self._regions(data, offsets):
+            size, most = int(self.size[k]), int(self.edits[k])
+            item = self.texts[k][low:high + size]
+            a, b = low + diagonal, high + size + diagonal + 2 * most + 2
+            start, stop = int(offsets[text]), int(offsets[text + 1])
+            part = np.full(b - a, 255, np.uint8)  # no byte of UTF-8
+            part[max(start - a, 0):max(min(stop, b) - a, 0)] = data[max(start, a):max(min(stop, b), max(start, a))]
+            edits = window_edits(item, part, size, most)
+            if edits.min() <= most:
+                best = found.setdefault((text, k), np.full(len(self.texts[k]) - size + 1, most + 1))
+                best[low:high + 1] = np.minimum(best[low:high + 1], edits)
+        for (text, k), best in found.items():
+            yield text, self.items[k], int((best <= self.edits[k]).sum()), int(best.min())
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -160,8 +183,8 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, windows, edits): which documents quote which items.
 
-    ``windows`` counts the matches of the item's windows and ``edits`` is the
-    smallest number of edits among them. A quotation counts from one window
+    ``windows`` counts the item's windows that match (one starts at each byte)
+    and ``edits`` is the smallest number of edits among them. A quotation counts from one window
     (``WINDOW`` bytes, or the whole of a shorter item) on; items under
     ``MIN_ITEM`` bytes are too short to tell and are left out. Null and empty
     texts match nothing. A benchmark of any size is searched in blocks.
@@ -176,15 +199,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             index = BenchmarkIndex(held.value)
             for batch in batches:
-                rows = [(first + text, item, edits)
+                rows = [(first + text, item, windows, edits)
                         for first, data, offsets in segments(batch.column(1))
-                        for text, item, edits in (index.find(*fold(data, offsets)) if len(data) else ())]
-                which, item, edits = zip(*rows) if rows else ((), (), ())
+                        for text, item, windows, edits in (index.find(*fold(data, offsets)) if len(data) else ())]
+                which, item, windows, edits = zip(*rows) if rows else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(which, pa.int64())), pa.array(item, pa.int64()),
-                     pa.array(edits, pa.int32())], ["doc_id", "item_id", "edits"])
+                     pa.array(windows, pa.int64()), pa.array(edits, pa.int32())],
+                    ["doc_id", "item_id", "windows", "edits"])
 
-        part = texts.mapInArrow(run, "doc_id long, item_id long, edits int")
+        part = texts.mapInArrow(run, "doc_id long, item_id long, windows long, edits int")
         found = part if found is None else found.union(part)
     return found.groupBy("doc_id", "item_id").agg(
-        F.count(F.lit(1)).alias("windows"), F.min("edits").alias("edits"))
+        F.sum("windows").alias("windows"), F.min("edits").alias("edits"))

@@ -305,6 +305,24 @@ def test_quotes_are_found_within_the_edit_budget(spark):
     assert decontamination.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_every_stretch_of_a_window_is_found():
+    rng = random.Random(12)
+    items = [words(rng, 60, 10 ** 6) for _ in range(3)] + ["a short item of forty bytes, more or less"]
+    texts, expected = [], set()
+    for start in range(0, 250):
+        quote = list(items[start % 3][start:start + 96])
+        for k in rng.sample(range(96), start % 6):
+            quote[k] = rng.choice(["", "#", "#" + quote[k]])
+        expected.add((len(texts), start % 3))
+        texts.append(words(rng, rng.randrange(1, 30), 10 ** 6) + " " + "".join(quote) + "." * (start % 2) + words(rng, 9, 10 ** 6))
+    expected.add((len(texts), 3))
+    texts += [items[3], items[0][:60], items[0][60:110]]  # neighbours do not make a quote together
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    index = decontamination.BenchmarkIndex(list(enumerate(items)))
+    found = list(index.find(data, np.cumsum([0, *map(len, texts)])))
+    assert {r[:2] for r in found} == expected
+
+
 def brute_secrets(text):
     spans = []
     for place, (kind, (pattern, group, least)) in enumerate(secret_scan.KINDS.items()):
