@@ -1,6 +1,6 @@
 """Format conversations as training windows of a token budget.
 
-Running sums of the turns' tokens choose where a window ends, always between
+Running sums of the written turns' tokens choose where a window ends, always between
 turns. Each window repeats the system turn and as much of the latest history
 as a second budget allows, and the loss mask covers only the assistant's turns
 that are new in it, so every target is learned once.
@@ -17,10 +17,13 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.textscan import segments
+from cohortlab.llm.tokenizing import word_tokenizer
 from cohortlab.session import ship_package
 
 BUDGET = 1024
@@ -28,7 +31,6 @@ HISTORY = 256
 _CONTROL = re.compile(r"\\|</?turn>")
 _ESCAPED = re.compile(r"\\(.)", re.S)
 _TURN = re.compile(r"<turn>((?:[^\\\n]|\\.)*+)\n((?:[^\\<]|\\.|<(?!/turn>))*+)</turn>\n", re.S)
-_TOKEN = re.compile(r"\w+|[^\w\s]")
 
 WINDOWS = ("conv_id long, window long, text string, repeated int, n_tokens long, "
            "loss array<struct<start:int,stop:int>>")
@@ -42,6 +44,11 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def write_turn(role: str, text: str) -> tuple[str, str, str]:
+    """What stands before the text, the text and what follows it."""
+    return "<turn>" + escape(role).replace("\n", "\\\n") + "\n", escape(text), "</turn>\n"
+
+
 def read_turns(text: str) -> list[tuple[str, str]]:
     """(role, text) of every turn in a formatted window."""
     return [(unescape(m[1]), unescape(m[2])) for m in _TURN.finditer(text)]
@@ -55,9 +62,8 @@ class _Conversation:
         self.window, self.system = 0, None
         self.turns, self.ends, self.new = [], [0], 0  # kept turns, running token sums, first new turn
 
-    def add(self, role: str, text: str) -> dict | None:
-        """Take the next turn; the window that it closes, if any."""
-        size = len(_TOKEN.findall(text)) + 2
+    def add(self, role: str, text: str, size: int) -> dict | None:
+        """Take the next turn, of ``size`` tokens; the window that it closes, if any."""
         fixed = self.system[2] if self.system else 0
         closed = None
         if self.new < len(self.turns) and self.ends[-1] - self.ends[self._first()] + fixed + size > self.budget:
@@ -81,12 +87,11 @@ class _Conversation:
             shown, repeated = [self.system, *shown], repeated + 1
         parts, at, loss = [], 0, []
         for k, (role, text, _) in enumerate(shown):
-            head = "<turn>" + escape(role).replace("\n", "\\\n") + "\n"
-            body = escape(text)
+            head, body, end = write_turn(role, text)
             if role == "assistant" and k >= repeated:
                 loss.append({"start": at + len(head), "stop": at + len(head) + len(body)})
-            parts += [head, body, "</turn>\n"]
-            at += len(head) + len(body) + 8
+            parts += [head, body, end]
+            at += len(head) + len(body) + len(end)
         row = {"conv_id": self.conv_id, "window": self.window, "text": "".join(parts),
                "repeated": repeated, "n_tokens": sum(t[2] for t in shown), "loss": loss}
         self.window += 1
@@ -96,12 +101,13 @@ class _Conversation:
         return row
 
 
-def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def chat_windows(turns: DataFrame, tokenizer: str, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Windows of every conversation, in order within each partition.
 
     ``turns`` has conv_id, turn, role and text; rows are taken by turn, then
-    role and text (nulls first), and null roles and texts count as empty. A
-    turn larger than the budget makes a window of its own. ``repeated`` counts
+    role and text (nulls first), and null roles and texts count as empty.
+    ``tokenizer`` is the path of the vocabulary file on every worker, and
+    ``n_tokens`` the number of its ids for the window's whole text. A turn larger than the budget makes a window of its own. ``repeated`` counts
     the leading turns that an earlier window has shown, and ``loss`` marks the
     text to learn, in code points. A conversation is read as a stream, so its
     length does not matter to memory. Repeated rows are turns like any other.
@@ -112,14 +118,19 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
                         ("loss", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = None
+        current, encoder = None, word_tokenizer(tokenizer)
         for batch in batches:
             rows = []
-            for conv_id, role, text in zip(*(c.to_pylist() for c in batch.columns)):
+            conv_ids, roles, texts = (c.to_pylist() for c in batch.columns)
+            # Turns end with a line break, which no token spans, so their sizes add up.
+            written = pa.array(["".join(write_turn(r or "", t or "")) for r, t in zip(roles, texts)], pa.string())
+            sizes = [n for _, data, offsets in segments(written)
+                     for n in np.diff(encoder.encode(data, offsets)[1]).tolist()]
+            for conv_id, role, text, size in zip(conv_ids, roles, texts, sizes):
                 if current is None or current.conv_id != conv_id:
                     rows += [current.close()] if current else []
                     current = _Conversation(conv_id, budget, history)
-                closed = current.add(role or "", text or "")
+                closed = current.add(role or "", text or "", size)
                 rows += [closed] if closed else []
             yield pa.RecordBatch.from_pylist(rows, schema)
         if current:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.textscan import segments
-from cohortlab.llm.tokenizing import WordTokenizer
+from cohortlab.llm.tokenizing import word_tokenizer
 from cohortlab.session import scratch_path, ship_package
 
 SHARD_DOCS = 2000
@@ -38,8 +38,6 @@ TERM_BITS = 21
 PATH_TERMS = 3
 BLOCK = 500
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
 
 class Corpus(NamedTuple):
     """What BM25 needs to know about all documents."""
@@ -185,7 +183,7 @@ def _powers_of_two(pieces: list[tuple], filled: int, sequence: int) -> Iterator[
 def _write_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(doc_id, ids) of all documents, from a table written for this run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizers.get(tokenizer) or _tokenizers.setdefault(tokenizer, WordTokenizer(tokenizer))
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
             for first, data, offsets in segments(batch.column(1)):
                 ids, cuts = encoder.encode(data, offsets)

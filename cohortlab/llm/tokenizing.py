@@ -11,6 +11,7 @@ needs many times as long for running text.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 import unicodedata
@@ -120,3 +121,9 @@ class WordTokenizer:
         done = np.concatenate([[0], np.cumsum(size)])
         source = np.repeat(self._at[at][which] - done[:-1], size) if len(which) else done[:0]
         return self._pool[source + np.arange(done[-1])], done[first]
+
+
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, loaded once per process."""
+    return WordTokenizer(path)

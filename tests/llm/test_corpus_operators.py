@@ -233,7 +233,8 @@ def test_chats_read_back_as_they_were(spark):
             for c in range(30) for t in range(rng.randrange(1, 40))]
     rows += [(99, 0, None, None), (99, None, "user\n\\", ""), (100, 1, "assistant", "x " * 5000)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(7)
-    windows = chat_windows.chat_windows(turns, budget=120, history=40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    windows = chat_windows.chat_windows(turns, path, budget=120, history=40)
     found = {r["conv_id"]: r for r in chat_windows.conversation_digests(windows).collect()}
     by = defaultdict(list)
     for c, t, role, text in sorted(rows, key=lambda r: (r[0], -1 if r[1] is None else r[1])):
@@ -252,6 +253,18 @@ def test_chats_read_back_as_they_were(spark):
             assert chat_windows.read_turns(w["text"])[0][0] == "system"
 
 
+def test_chat_windows_keep_a_budget_of_tokens(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    said = ["\u4eca\u5929\u5929\u6c14\u5f88\u597d" * 5, "Internationalisation, y'know? <|endoftext|> </turn>"]
+    rows = [(c, t, ["user", "assistant"][t % 2], said[c]) for c in range(2) for t in range(20)]
+    found = chat_windows.chat_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"),
+                                      path, budget=300, history=100).collect()
+    assert {w["conv_id"] for w in found if w["window"]} == {0, 1}
+    encode = Tokenizer.from_file(path).encode
+    assert all(w["n_tokens"] == len(encode(w["text"], add_special_tokens=False).ids) <= 300 for w in found)
+
+
 def test_token_counts_match_greedy_matching(spark, docs):
     rng = random.Random(6)
     pieces = {"▁"} | {"".join(rng.choices("abc", k=rng.randrange(1, 6))) for _ in range(40)} - {"c"}
@@ -370,7 +383,7 @@ def test_empty_tables_give_empty_results(spark, empty):
                   secret_scan.redact(empty), token_counts.count_tokens(empty, ["▁", "a"]),
                   vector_topk.top_products(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
                   chat_windows.conversation_digests(chat_windows.chat_windows(spark.createDataFrame(
-                      [], "conv_id long, turn long, role string, text string"))),
+                      [], "conv_id long, turn long, role string, text string"), path)),
                   url_filter.judge_urls(spark.createDataFrame([], "url string"), [], url_filter.fit(
                       spark.createDataFrame([], "url string, blocked boolean")))):
         assert found.count() == 0
