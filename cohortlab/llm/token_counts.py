@@ -3,7 +3,8 @@
 Greedy longest-match tokenization of a word takes the longest piece that fits,
 again and again. The automaton here does so in one pass over the characters: a
 trie of all pieces, where each node knows how many pieces are complete once
-its path cannot be continued, and the node for what is left of it.
+its path cannot be continued, and the node for what is left of it. A sign that
+no piece begins with counts as its UTF-8 bytes, each of which is a piece.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ class PieceCounter:
                     whole.append(False)
                 node = self.next[node][sign]
             whole[node] = node > 0
-        #: Where to go on when a node has no fitting child (-1: nowhere), and
-        #: how many pieces are complete by then.
-        self.rest, self.popped = [-1] * len(whole), [0] * len(whole)
+        #: Where to go on when a node has no fitting child, and how many pieces
+        #: are complete by then.
+        self.rest, self.popped = [0] * len(whole), [0] * len(whole)
         level = [0]
         while level:
             below = []
@@ -46,37 +47,45 @@ class PieceCounter:
                 for sign, child in self.next[node].items():
                     below.append(child)
                     if whole[child]:
-                        self.rest[child], self.popped[child] = 0, 1
-                        continue
-                    at, popped = self.rest[node], self.popped[node]
-                    while at >= 0 and sign not in self.next[at]:
-                        popped += self.popped[at]
-                        at = self.rest[at]
-                    if at >= 0:
-                        self.rest[child], self.popped[child] = self.next[at][sign], popped
+                        self.popped[child] = 1
+                    elif node == 0:
+                        self.popped[child] = len(sign.encode())
+                    else:
+                        self.rest[child], more = self._step(self.rest[node], sign)
+                        self.popped[child] = self.popped[node] + more
             level = below
 
+    def _step(self, node: int, sign: str) -> tuple[int, int]:
+        """The node after one more sign, and the pieces completed by it."""
+        count = 0
+        while sign not in self.next[node]:
+            if node == 0:
+                return 0, count + len(sign.encode())
+            count += self.popped[node]
+            node = self.rest[node]
+        return self.next[node][sign], count
+
     def count(self, word: str) -> int:
-        """Pieces of one word; 1 if the vocabulary cannot spell it."""
+        """Pieces of one word."""
         node, count = 0, 0
         for sign in WORD_START + word:
-            while sign not in self.next[node]:
-                count += self.popped[node]
-                node = self.rest[node]
-                if node < 0:
-                    return 1
-            node = self.next[node][sign]
-        while node > 0:
+            if sign in self.next[node]:
+                node = self.next[node][sign]
+            else:
+                node, more = self._step(node, sign)
+                count += more
+        while node:
             count += self.popped[node]
             node = self.rest[node]
-        return count if node == 0 else 1
+        return count
 
 
 def count_tokens(docs: DataFrame, pieces: list[str]) -> DataFrame:
     """(doc_id, n_words, n_tokens) of every row's whole text.
 
     Words are parted by ASCII white space. Null and empty texts have none.
-    ``pieces`` is the vocabulary, whose word-initial pieces begin with ``▁``.
+    ``pieces`` is the vocabulary without its byte pieces; word-initial pieces
+    begin with ``▁``. Signs it lacks count as one piece for each UTF-8 byte.
     """
     ship_package(docs.sparkSession)
     held = docs.sparkSession.sparkContext.broadcast(pieces)

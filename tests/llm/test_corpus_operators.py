@@ -274,14 +274,12 @@ def test_token_counts_match_greedy_matching(spark, docs):
         rest, n = "▁" + word, 0
         while rest:
             size = next((k for k in range(len(rest), 0, -1) if rest[:k] in pieces), 0)
-            if not size:
-                return 1
-            rest, n = rest[size:], n + 1
+            rest, n = rest[size or 1:], n + (1 if size else len(rest[0].encode()))
         return n
 
     counter = token_counts.PieceCounter(sorted(pieces))
     for _ in range(5000):
-        word = "".join(rng.choices("abcd", [5, 5, 5, 0.3], k=rng.randrange(1, 15)))
+        word = "".join(rng.choices("abcd\u996d", [5, 5, 5, 0.3, 0.3], k=rng.randrange(1, 15)))
         assert counter.count(word) == greedy(word), word
     found = token_counts.count_tokens(docs, sorted(pieces)).collect()
     texts = {r["doc_id"]: re.findall(r"[^ \t-\r]+", r["text"] or "") for r in docs.collect()}
