@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import (decontamination, near_duplicates, packing, secret_scan, sharding, token_counts,
+from cohortlab.llm import (decontamination, near_duplicates, packing, repeated_passages, secret_scan, sharding, token_counts,
                            toxicity, url_filter, vector_topk)
 from cohortlab.session import scratch_path
 from cohortlab.sources.tables import load_table
@@ -108,3 +108,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "entropy")).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur twice."""
+    left = repeated_passages.remove_repeats(load_table(spark, data_dir, "documents"), keep_first=False)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
