@@ -11,9 +11,10 @@ import os
 from pyspark.sql import functions as F
 
 from cohortlab.plans.activity import (
-    ABNORMAL_LOGINS_SQL, ACTIVITY_SUMMARY_SQL, CLASSIFIED_LINES_SQL, DAILY_ACTIVITY_STATS_SQL,
+    ABNORMAL_LOGINS_SQL, ACTIVITY_REPORT_SQL, ACTIVITY_SUMMARY_SQL, CLASSIFIED_LINES_SQL, DAILY_ACTIVITY_STATS_SQL,
     LOG_LINE_SQL_PATTERN)
 from cohortlab.streaming import log_stream as S
+from cohortlab.streaming import monitor as M
 
 
 def _source(spark, data_dir):
@@ -48,6 +49,12 @@ def streaming_abnormal_logins(spark, data_dir):
                                                 "message")
 
 
+def activity_monitor(spark, data_dir):
+    """The written report once the monitor has seen every log line."""
+    out = S.run_to_completion(spark, M.start_activity_monitor, _source(spark, data_dir), "activity-monitor")
+    return M.current_report(spark, out)
+
+
 # The same results stated in DuckDB SQL: once every line has arrived, each
 # streaming job equals its batch counterpart.
 LOG_INGEST_INCREMENTAL_SQL = f"""
@@ -61,3 +68,4 @@ FROM ({CLASSIFIED_LINES_SQL})"""
 STREAMING_ACTIVITY_SUMMARY_SQL = ACTIVITY_SUMMARY_SQL
 STREAMING_DAILY_ACTIVITY_STATS_SQL = DAILY_ACTIVITY_STATS_SQL
 STREAMING_ABNORMAL_LOGINS_SQL = ABNORMAL_LOGINS_SQL
+ACTIVITY_MONITOR_SQL = ACTIVITY_REPORT_SQL
