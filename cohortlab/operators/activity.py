@@ -299,3 +299,27 @@ def session_lengths(events: DataFrame) -> DataFrame:
             .select("student_id", "date", F.col("time").alias("login_time"),
                     F.col("next.time").alias("logout_time"),
                     (minute(F.col("next.time")) - minute(F.col("time"))).alias("minutes")))
+
+
+def weekly_class_activity(events: DataFrame, rosters: DataFrame) -> DataFrame:
+    """Activity of each class per week: (class_id, week_start, enrolled,
+    active_students, logins, submissions), for weeks in which a student of the
+    class has a line.
+
+    Weeks start on Monday and follow the date that a line carries; dates that
+    are not real are left out. A student counts once in every class, however
+    often enrolled. Lines are summed per student and week first, so a busy
+    student in many classes adds a row per class and week, not per line.
+    """
+    day = F.when(F.col("date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("date", "yyyy-MM-dd"))
+    weekly = (events.select("student_id", "activity", F.trunc(day, "week").alias("week_start"))
+              .where(F.col("week_start").isNotNull()).groupBy("student_id", "week_start")
+              .agg(F.count_if(F.col("activity") == "LOGIN").alias("logins"),
+                   F.count_if(F.col("activity") == "SUBMIT_ASSIGNMENT").alias("submissions")))
+    enrolled = rosters.select("class_id", "student_id").distinct()
+    sizes = enrolled.groupBy("class_id").agg(F.count(F.lit(1)).alias("enrolled"))
+    return (enrolled.join(weekly, "student_id").groupBy("class_id", "week_start")
+            .agg(F.count(F.lit(1)).alias("active_students"), F.sum("logins").alias("logins"),
+                 F.sum("submissions").alias("submissions"))
+            .join(sizes, "class_id")
+            .select("class_id", "week_start", "enrolled", "active_students", "logins", "submissions"))

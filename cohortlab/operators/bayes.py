@@ -138,3 +138,72 @@ def nb_predict_proba(docs: DataFrame, model: NaiveBayesModel, id_col: str = "msg
     rows = F.arrays_zip(names.alias("label"), posteriors(F.col("scores")).alias("probability"))
     return (scored.select(id_col, F.explode(rows).alias("r"))
             .select(id_col, "r.label", "r.probability"))
+
+
+def cross_validate(docs: DataFrame, label_col: str = "label", text_col: str = "text",
+                   folds: int = 5, alpha: float = 1.0) -> DataFrame:
+    """Precision and recall per fold and label of models that never saw the fold.
+
+    Returns (fold, label, support, predicted, correct, precision, recall). A
+    text's fold comes from its md5 digest, so equal texts share one, and each
+    distinct text is judged once. All terms are counted once, by fold; the
+    model of a fold is the total without the fold's own counts, which gives
+    the same parameters as :func:`nb_fit` on the other folds. Rows without a
+    label are left out, null texts count as empty, and a fold predicts nothing
+    if the others have no rows. An undefined ratio is 0.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    digest = F.md5(F.col("text").cast("binary"))
+    texts = (docs.where(F.col(label_col).isNotNull())
+             .groupBy(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("string").alias("label"))
+             .agg(F.count(F.lit(1)).alias("n")).groupBy("text")
+             .agg(F.collect_list(F.struct("label", "n")).alias("said"))
+             .select(digest.alias("id"), (F.conv(F.left(digest, F.lit(8)), 16, 10).cast("long") % folds).cast("int").alias("fold"),
+                     "said", token_array(F.col("text")).alias("tokens")).checkpoint())
+    sizes = {(r["fold"], r["label"]): r["n"] for r in collect_bounded(
+        texts.select("fold", F.inline("said")).groupBy("fold", "label").agg(F.sum("n").alias("n")),
+        folds * MAX_CLASSES, "labels of all folds")}
+    labels = sorted({label for _, label in sizes})
+    if not labels:
+        return docs.sparkSession.createDataFrame([], "fold long, label string, support long, predicted long, "
+                                                     "correct long, precision double, recall double")
+    rest = [[sum(n for (f, lab), n in sizes.items() if f != fold and lab == label) for label in labels]
+            for fold in range(folds)]
+
+    times = texts.select("id", "fold", "said", F.explode("tokens").alias("term")).groupBy("id", "fold", "term").agg(
+        F.count(F.lit(1)).alias("times"), F.first("said").alias("said"))
+    counts = (times.select("term", "fold", "times", F.inline("said"))
+              .groupBy("term", "fold", "label").agg(F.sum(F.col("times") * F.col("n")).alias("n"))
+              .groupBy("term").agg(F.collect_list(F.struct("fold", "label", "n")).alias("seen")))
+    # others[fold][label]: uses of the term outside the fold
+    others = F.transform(F.sequence(F.lit(0), F.lit(folds - 1)), lambda fold: F.transform(
+        F.lit(labels), lambda label: F.aggregate("seen", F.lit(0).cast("long"), lambda total, s: total + F.when(
+            (s["fold"] != fold) & (s["label"] == label), s["n"]).otherwise(F.lit(0)))))
+    terms = counts.select("term", others.alias("n")).checkpoint()
+    used = F.aggregate("n", F.lit(0).cast("long"), lambda total, n: total + n)
+    totals = {r["fold"]: r for r in terms.select(F.posexplode("n").alias("fold", "n")).groupBy("fold").agg(
+        F.count_if(used > 0).alias("terms"), *[F.sum(F.get("n", F.lit(i))).alias(f"t{i}") for i in range(len(labels))]).collect()}
+    floor = [[float(totals[f][f"t{i}"] + alpha * totals[f]["terms"]) if totals else 1.0 for i in range(len(labels))]
+             for f in range(folds)]
+    likely = F.transform("n", lambda n, f: F.when(F.exists(n, lambda c: c > 0), F.transform(
+        n, lambda c, i: F.log((c + F.lit(alpha)) / F.get(F.get(F.lit(floor), f), i)))))
+    model = terms.select("term", F.posexplode(likely).alias("fold", "ll")).where("ll is not null")
+
+    sums = times.join(model, ["term", "fold"]).groupBy("id").agg(
+        *[F.sum(F.col("times") * F.get("ll", F.lit(i))).alias(f"s{i}") for i in range(len(labels))])
+    priors = F.lit([[math.log(n / sum(fold)) if n else float("-inf") for n in fold] for fold in rest])
+    scores = F.array(*[F.get(F.get(priors, "fold"), F.lit(i)) + F.coalesce(F.col(f"s{i}"), F.lit(0.0))
+                       for i in range(len(labels))])
+    known = F.get(F.lit([sum(fold) > 0 for fold in rest]), "fold")
+    judged = texts.select("id", "fold", "said").join(sums, "id", "left").select(
+        "fold", "said", F.when(known, best_label(scores, labels)[0]).alias("guess"))
+    pairs = judged.select("fold", "guess", F.inline("said")).groupBy("fold", "label", "guess").agg(F.sum("n").alias("n"))
+    same = F.when(F.col("label") == F.col("guess"), F.col("n")).otherwise(0)
+    sides = F.array(F.struct(F.col("label"), F.col("n").alias("support"), F.lit(0).cast("long").alias("predicted"), same.alias("correct")),
+                    F.struct(F.col("guess").alias("label"), F.lit(0).cast("long").alias("support"), F.col("n").alias("predicted"),
+                             F.lit(0).cast("long").alias("correct")))
+    found = (pairs.select("fold", F.inline(sides)).where("label is not null").groupBy("fold", "label")
+             .agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "correct")]))
+    return found.select((F.col("fold") + 1).cast("long").alias("fold"), "label", "support", "predicted", "correct", *[
+        F.coalesce(F.try_divide(F.col("correct").cast("double"), F.col(base)), F.lit(0.0)).alias(name)
+        for name, base in (("precision", "predicted"), ("recall", "support"))])

@@ -8,7 +8,7 @@ the per-class rows and the overall row come from one aggregation pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RECORD_COLUMNS = ("record_id", "student_id", "name", "assignment", "test",
@@ -176,3 +176,22 @@ def enrolment_vs_capacity(sections: DataFrame, rosters: DataFrame) -> DataFrame:
                     F.coalesce("roster_entries", F.lit(0)).cast("long").alias("roster_entries"),
                     F.coalesce("students", F.lit(0)).cast("long").alias("students"),
                     (F.coalesce("students", F.lit(0)) > F.col("capacity")).alias("over_capacity")))
+
+
+def risk_changes(records: DataFrame) -> DataFrame:
+    """Records that moved a student to another risk band, with the band and
+    average before and after.
+
+    Each record is judged by its own values and set against the same student's
+    record before it, by recorded_at, then record_id. A null band counts as a
+    band. Rows loaded twice count once, and a first record changes nothing.
+    """
+    average = average_expr()
+    judged = records.dropDuplicates(["record_id"]).select(
+        "record_id", "student_id", "recorded_at", average.alias("average"),
+        risk_expr(average, F.col("attendance"), F.col("hours")).alias("risk"))
+    before = F.lag(F.struct("risk", "average")).over(Window.partitionBy("student_id").orderBy("recorded_at", "record_id"))
+    return (judged.withColumn("before", before)
+            .where(F.col("before").isNotNull() & ~F.col("before.risk").eqNullSafe(F.col("risk")))
+            .select("record_id", "student_id", "recorded_at", F.col("before.risk").alias("previous_risk"), "risk",
+                    F.col("before.average").alias("previous_average"), "average"))

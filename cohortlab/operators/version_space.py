@@ -285,16 +285,46 @@ def hypothesis_coverage(examples: DataFrame, boundaries: DataFrame, attrs: list[
     attached to each example as one array value and unfolded in place, with no
     join. '?' covers every value, nulls included; 'Φ' covers nothing.
     """
+    found = examples.select(id_col, *attrs, F.explode(_held(boundaries, attrs)).alias("_h"))
+    return found.select(id_col, F.col("_h.boundary").alias("boundary"),
+                        F.concat_ws(",", *[F.col("_h")[a] for a in attrs]).alias("hypothesis"),
+                        F.coalesce(_covers(F.col("_h"), attrs), F.lit(False)).alias("covered"))
+
+
+def _held(boundaries: DataFrame, attrs: list[str]) -> Column:
+    """The boundary hypotheses as one array value."""
     held = [r.asDict() for r in boundaries.select("boundary", *attrs).collect()]
     kind = "array<struct<boundary:string," + ",".join(f"`{a}`:string" for a in attrs) + ">>"
-    found = examples.select(id_col, *attrs, F.explode(F.from_json(F.lit(json.dumps(held)), kind)).alias("_h"))
+    return F.from_json(F.lit(json.dumps(held)), kind)
+
+
+def _covers(hypothesis: Column, attrs: list[str]) -> Column:
+    """Whether a hypothesis covers a row: null when that depends on what the
+    row's missing values are."""
     covered = F.lit(True)
     for a in attrs:
-        fixed = F.col("_h")[a]
-        covered = covered & ((fixed == ANY) | ((fixed != NONE) & F.coalesce(fixed == F.col(a), F.lit(False))))
-    return found.select(id_col, F.col("_h.boundary").alias("boundary"),
-                        F.concat_ws(",", *[F.col("_h")[a] for a in attrs]).alias("hypothesis"),
-                        covered.alias("covered"))
+        fixed = hypothesis[a]
+        covered = covered & ((fixed == ANY) | ((fixed != NONE) & (fixed == F.col(a))))
+    return covered
+
+
+def screen_candidates(candidates: DataFrame, boundaries: DataFrame, attrs: list[str],
+                      id_col: str, label: str, negative: str = "No", positive: str = "Yes") -> DataFrame:
+    """(id, label, decision) for every row, by the learned ``boundaries``.
+
+    A row is accepted if S covers it, refused if no hypothesis in G does, and
+    ``Undecided`` otherwise. A missing value may stand for anything, so it must
+    not be able to change a decision. Without G nothing is decided. The row's
+    own label plays no part.
+    """
+    rows = candidates.select(id_col, label, *attrs, _held(boundaries, attrs).alias("_held"))
+
+    def some(boundary: str, unknown: bool) -> Column:
+        return F.exists("_held", lambda h: (h["boundary"] == boundary) & F.coalesce(_covers(h, attrs), F.lit(unknown)))
+
+    decision = (F.when(~F.exists("_held", lambda h: h["boundary"] == "G"), "Undecided")
+                .when(some("S", False), positive).when(~some("G", True), negative).otherwise("Undecided"))
+    return rows.select(id_col, label, decision.alias("decision"))
 
 
 def generalizations(df: DataFrame, attrs: list[str]) -> DataFrame:

@@ -51,6 +51,10 @@ def hypothesis_coverage(spark, data_dir):
                                  ATTRIBUTES, ID)
 
 
+def candidate_screening(spark, data_dir):
+    return V.screen_candidates(examples(spark, data_dir), candidate_elimination(spark, data_dir), ATTRIBUTES, ID, LABEL)
+
+
 def hypothesis_order(spark, data_dir):
     return V.hypothesis_order(version_space_trace(spark, data_dir), ATTRIBUTES)
 

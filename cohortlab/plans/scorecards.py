@@ -39,6 +39,14 @@ def missing_roster_ids(spark, data_dir):
     return P.missing_roster_ids(rosters(spark, data_dir), records(spark, data_dir))
 
 
+def risk_changes(spark, data_dir):
+    return P.risk_changes(records(spark, data_dir))
+
+
+def class_weekly_activity(spark, data_dir):
+    return A.weekly_class_activity(events(spark, data_dir), rosters(spark, data_dir))
+
+
 def average_score(spark, data_dir):
     return P.average_score(latest_student_records(spark, data_dir))
 
@@ -179,3 +187,23 @@ SELECT c.roster_seq, c.class_id, c.student_id, c.risk,
        coalesce(a.logins, 0)::BIGINT AS logins, coalesce(a.submissions, 0)::BIGINT AS submissions,
        coalesce(a.balance, 0)::BIGINT AS balance
 FROM c LEFT JOIN a USING (student_id)"""
+
+RISK_CHANGES_SQL = f"""
+WITH judged AS (
+  SELECT DISTINCT record_id, student_id, recorded_at, {_AVG} AS average, {_RISK} AS risk FROM student_records),
+held AS (
+  SELECT *, lag(risk) OVER w AS previous_risk, lag(average) OVER w AS previous_average, row_number() OVER w AS nth
+  FROM judged WINDOW w AS (PARTITION BY student_id ORDER BY recorded_at, record_id))
+SELECT record_id, student_id, recorded_at, previous_risk, risk, previous_average, average
+FROM held WHERE nth > 1 AND previous_risk IS DISTINCT FROM risk"""
+
+CLASS_WEEKLY_ACTIVITY_SQL = f"""
+WITH lines AS (
+  SELECT student_id, activity, date_trunc('week', try_cast(date AS DATE))::DATE AS week_start
+  FROM ({PARSED_EVENTS_SQL}) WHERE regexp_full_match(date, '[0-9-]+') AND try_cast(date AS DATE) IS NOT NULL),
+enrolled AS (SELECT DISTINCT class_id, student_id FROM class_rosters)
+SELECT class_id, week_start, any_value(n) AS enrolled, count(DISTINCT student_id)::BIGINT AS active_students,
+       count_if(activity = 'LOGIN')::BIGINT AS logins, count_if(activity = 'SUBMIT_ASSIGNMENT')::BIGINT AS submissions
+FROM enrolled JOIN lines USING (student_id)
+JOIN (SELECT class_id, count(*)::BIGINT AS n FROM enrolled GROUP BY class_id) USING (class_id)
+GROUP BY class_id, week_start"""

@@ -79,6 +79,10 @@ def spam_detection(spark, data_dir):
                        round_half_even_exact(F.col("probability"), 2).alias("probability"))
 
 
+def spam_cross_validation(spark, data_dir):
+    return N.cross_validate(messages(spark, data_dir), label_col="spam_label")
+
+
 @dataclass
 class SentimentRun:
     model: N.NaiveBayesModel
