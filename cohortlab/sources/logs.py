@@ -25,16 +25,19 @@ def log_lines_from_table(activity_log: DataFrame, keep: tuple[str, ...] = ()) ->
 def read_log_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text log files as (seq, log_file, line_no, line) in file order.
 
-    LF, CR LF and a lone CR each end a line.
+    LF, CR LF and a lone CR each end a line. Folders are read with all files
+    below them.
 
-    ``seq`` orders lines by file name and then by position in the file, so
+    ``seq`` orders lines by file path, in code-point order, and then by position in the file, so
     it is repeatable and independent of how files are split into tasks.
     Positions within a file come from the byte offset of each split plus the
     row's position inside that split, numbered without a global sort.
     """
-    raw = (spark.read.text(path)
+    # Spark reports paths with blanks and some signs as %XX, which sort differently.
+    file_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    raw = (spark.read.option("recursiveFileLookup", True).text(path)
            .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("log_file"),
+                   file_path.alias("log_file"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("mono")))
     # Within one split rows keep file order and monotonically_increasing_id
