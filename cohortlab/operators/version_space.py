@@ -7,21 +7,14 @@ Folding examples one at a time is replaced by a closed form:
   and leaves the rest '?'; it is stored as a bit mask over the attributes.
 * Each example gets the mask D of attributes where it differs from the
   anchor. H covers the example exactly when H and D are disjoint.
-* One scan aggregates the examples to (D, label, first id): at most
-  2**(d+1) rows for d attributes, whatever the number of examples.
-* H leaves the version space at its *death*: the first positive it misses
-  (a positive whose D meets H) or the first negative it covers (D inside
-  the complement of H). The latter is a minimum over subsets, computed with d
-  explode-and-aggregate rounds over the mask table (a subset-sum transform),
-  never by pairing hypotheses with examples.
-* G after example e holds H when H is alive and all strict subsets of H are
-  dead; S after e is the anchor with '?' on attributes some positive so far
-  changed.
-
-Hypotheses are enumerated with ``spark.range(2**d)``, so d up to about 20 is
-practical; minimality is tested by dropping one bit at a time (equi-joins),
-which is valid because consistency with the negatives only grows as
-hypotheses get more specific.
+* One scan aggregates the examples to (D, label, first id), whatever their number.
+* S fixes the attributes that no positive changes. G holds the smallest sets
+  of those that meet every negative's D (minimal hitting sets).
+
+G grows from counterexamples: starting with the hypothesis that fixes nothing,
+Spark looks for a negative mask that each current hypothesis misses, and only
+these extend it, until none is left. So neither all masks nor all hypotheses
+are ever listed, and the work depends on the size of G, not on 2**attributes.
 """
 
 from __future__ import annotations
@@ -33,11 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.bounded import collect_bounded
+from cohortlab.session import ensure_checkpoint_dir
 
 ANY = "?"
 NONE = "Φ"
-MAX_ATTRIBUTES = 20
-_INF = (1 << 63) - 1
+MAX_ATTRIBUTES = 62  # bits of a mask
+MAX_LISTED = 20      # attributes whose every subset members() lists
+MAX_MASKS = 1 << 21  # kinds of examples that a trace follows
 
 
 def complete_examples(examples: DataFrame, attrs: list[str], label: str, id_col: str,
@@ -50,35 +45,6 @@ def complete_examples(examples: DataFrame, attrs: list[str], label: str, id_col:
                                        (F.col(label) == positive).alias("is_pos"))
 
 
-def _bits(mask: Column, d: int) -> Column:
-    """Array of the bit positions set in ``mask``."""
-    return F.filter(F.sequence(F.lit(0), F.lit(d - 1)),
-                    lambda b: mask.bitwiseAND(_bit(b)) != 0)
-
-
-def _bit(b: Column) -> Column:
-    """2**b as a long, for a bit position held in a column."""
-    return F.pow(F.lit(2.0), b).cast("long")
-
-
-def _subset_closure(df: DataFrame, d: int, value: str, how: str) -> DataFrame:
-    """For every mask M reachable from the input by adding bits, the min (or
-    max) of ``value`` over input masks that are subsets of M.
-
-    Runs bit by bit: d rounds that each at most double the (at most 2**d) rows.
-    """
-    agg = F.min if how == "min" else F.max
-    for j in range(d):
-        bit = 1 << j
-        up = F.when(F.col("mask").bitwiseAND(F.lit(bit)) == 0,
-                    F.struct(F.col("mask").bitwiseOR(F.lit(bit)).alias("mask"),
-                             F.col(value).alias(value)))
-        df = (df.select(F.explode(F.array(F.struct(F.col("mask"), F.col(value)), up)).alias("r"))
-              .where(F.col("r").isNotNull()).select("r.mask", f"r.{value}")
-              .groupBy("mask").agg(agg(value).alias(value)))
-    return df
-
-
 @dataclass
 class VersionSpace:
     """Fitted version space. Examples are in the order of their ids."""
@@ -93,10 +59,8 @@ class VersionSpace:
     first_id: int | None        # the first complete example
     shared: list[bool]          # per attribute: all positives agree with the anchor
     allowed: int                # bits whose anchor value the domains list
-    first_change: list[int | None]  # per attribute: id of the first positive that differs
-    turns: list[int]            # ids at which a boundary may change
     complete: DataFrame         # the complete examples
-    hypotheses: DataFrame       # h, death (id or null)
+    masks: DataFrame | None     # mask, is_pos, first (id); None without positives
     first_negative: bool = False  # the first example in order is negative
 
     @property
@@ -107,23 +71,36 @@ class VersionSpace:
         return [F.when(F.shiftright(h, b).bitwiseAND(F.lit(1)) == 1, F.lit(self.anchor[b]))
                 .otherwise(F.lit(ANY)).alias(a) for b, a in enumerate(self.attrs)]
 
+    def hyp_values(self, h: int) -> list[str]:
+        return [self.anchor[b] if h >> b & 1 else ANY for b in range(self.d)]
+
     def s_values(self) -> list[str]:
         if not self.n_pos:
             return [NONE] * self.d
         return [self.anchor[b] if self.shared[b] else ANY for b in range(self.d)]
 
-    def with_last_id(self, spans: DataFrame) -> DataFrame:
-        """Replace ``ends``, the id at which a span is over, by ``valid_to``,
-        the id of the example before it."""
-        turns = F.array(*[F.lit(t) for t in self.turns])
-        passed = F.size(F.filter(turns, lambda t: t <= F.col(self.id_col)))
-        last = dict(self.complete.groupBy(passed).agg(F.max(self.id_col)).collect())  # a row per turn
-        before, latest = [], None
-        for k, turn in enumerate(self.turns):
+    def fixable(self) -> int:
+        """Bits of the attributes that a consistent hypothesis may fix."""
+        return self.allowed & sum(1 << b for b, same in enumerate(self.shared) if same)
+
+    def last_before(self, ids: set[int]) -> dict[int, int]:
+        """For each id the largest id of an example before it, if any.
+
+        An example finds its place among the ids by halving, in one expression."""
+        ordered = sorted(ids)
+
+        def place(low: int, high: int) -> Column:
+            if low == high:
+                return F.lit(low)
+            middle = (low + high) // 2
+            return F.when(F.col(self.id_col) < ordered[middle], place(low, middle)).otherwise(place(middle + 1, high))
+
+        last = dict(self.complete.groupBy(place(0, len(ordered))).agg(F.max(self.id_col)).collect()) if ids else {}
+        found, latest = {}, None
+        for k, before in enumerate(ordered):
             latest = last.get(k, latest)
-            before.append((turn, latest))
-        lookup = self.spark.createDataFrame(before, "ends bigint, valid_to bigint")
-        return spans.join(lookup, "ends", "left").drop("ends")
+            found[before] = latest
+        return found
 
 
 def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str], label: str,
@@ -137,6 +114,7 @@ def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str]
         F.count(F.lit(1)).alias("n"), F.count_if("is_pos").alias("n_pos"),
         F.min(id_col).alias("first_id"), F.min_by("is_pos", F.col(id_col)).alias("first_is_pos"),
         F.min_by(F.struct(*attrs), F.when(F.col("is_pos"), F.col(id_col))).alias("anchor"),
+        F.min(F.when(F.col("is_pos"), F.col(id_col))).alias("anchor_id"),
         *[F.min(F.when(F.col("is_pos"), F.col(a))).alias(f"lo{b}") for b, a in enumerate(attrs)],
         *[F.max(F.when(F.col("is_pos"), F.col(a))).alias(f"hi{b}") for b, a in enumerate(attrs)],
     ).collect()[0]
@@ -151,50 +129,39 @@ def fit_version_space(spark: SparkSession, examples: DataFrame, attrs: list[str]
             mine = mine | ((F.col("attribute") == a) & (F.col("value") == anchor[b]))
         listed = {r[0] for r in domains.where(mine).select("attribute").distinct().collect()}
         allowed = sum(1 << b for b, a in enumerate(attrs) if a in listed)
-    empty = spark.createDataFrame([], "h bigint, death bigint")
     if not n_pos:
         return VersionSpace(spark, attrs, id_col, n, 0, None, None, summary["first_id"], shared,
-                            allowed, [None] * d, [], complete, empty, first_negative)
+                            allowed, complete, None, first_negative)
 
     diff = F.lit(0).cast("long")
     for b, a in enumerate(attrs):
         diff = diff + F.when(F.col(a) != F.lit(anchor[b]), F.lit(1 << b)).otherwise(F.lit(0))
-    masks_rows = collect_bounded(
-        complete.groupBy(diff.alias("mask"), "is_pos").agg(F.min(id_col).alias("first")),
-        1 << (d + 1), "example masks")
-    anchor_id = min(r["first"] for r in masks_rows if r["is_pos"])
-    first_change = [min((r["first"] for r in masks_rows if r["is_pos"] and r["mask"] >> b & 1),
-                        default=None) for b in range(d)]
-    masks = spark.createDataFrame([(int(r["mask"]), bool(r["is_pos"]), int(r["first"]))
-                                   for r in masks_rows], "mask bigint, is_pos boolean, first bigint")
-
-    hyps = (spark.range(1 << d).withColumnRenamed("id", "h")
-            .where(F.col("h").bitwiseAND(F.lit(~allowed & ((1 << d) - 1))) == 0))
-    # First positive that changes an attribute fixed by H.
-    change = spark.createDataFrame([(b, c) for b, c in enumerate(first_change) if c is not None],
-                                   "b int, change bigint")
-    by_pos = (hyps.select("h", F.explode(_bits(F.col("h"), d)).alias("b"))
-              .join(change, "b").groupBy("h").agg(F.min("change").alias("death_pos")))
-    # First negative whose differing attributes avoid H: a subset-minimum
-    # evaluated at the complement of H.
-    neg = masks.where(~F.col("is_pos")).select("mask", F.col("first").alias("death_neg"))
-    closure = _subset_closure(neg, d, "death_neg", "min")
-    full = (1 << d) - 1
-    hyps = (hyps.withColumn("comp", F.lit(full) - F.col("h"))
-            .join(by_pos, "h", "left")
-            .join(closure.withColumnRenamed("mask", "comp"), "comp", "left")
-            .select("h", F.least("death_pos", "death_neg").alias("death")))
-    return VersionSpace(spark, attrs, id_col, n, n_pos, anchor, anchor_id, summary["first_id"], shared,
-                        allowed, first_change, sorted({r["first"] for r in masks_rows}), complete, hyps,
-                        first_negative)
-
-
-def _minimal(alive: DataFrame, d: int) -> DataFrame:
-    """Rows of ``alive`` (column h) with no alive one-bit-smaller subset."""
-    children = alive.select("h", F.explode(_bits(F.col("h"), d)).alias("b")).select(
-        "h", (F.col("h") - _bit(F.col("b"))).alias("child"))
-    has_alive_child = children.join(alive.select(F.col("h").alias("child")), "child", "left_semi")
-    return alive.join(has_alive_child.select("h").distinct(), "h", "left_anti")
+    ensure_checkpoint_dir(spark)
+    masks = complete.groupBy(diff.alias("mask"), "is_pos").agg(F.min(id_col).alias("first")).checkpoint()
+    return VersionSpace(spark, attrs, id_col, n, n_pos, anchor, summary["anchor_id"], summary["first_id"], shared,
+                        allowed, complete, masks, first_negative)
+
+
+def _specialise(general: list[int], mask: int) -> list[int]:
+    """The smallest sets that contain one of ``general`` and meet ``mask``."""
+    kept = [h for h in general if h & mask]
+    grown = {h | 1 << b for h in general if not h & mask for b in range(mask.bit_length()) if mask >> b & 1}
+    return kept + [g for g in grown if not any(k & g == k for k in kept)]
+
+
+def _general_masks(vs: VersionSpace) -> list[int]:
+    """G as bit masks, grown from negatives that a hypothesis still covers."""
+    fixable, general = vs.fixable(), [0]
+    negatives = vs.masks.where("not is_pos").select(F.col("mask").bitwiseAND(F.lit(fixable)).alias("mask"))
+    while general:
+        covering = F.filter(F.lit(general).cast("array<bigint>"), lambda h: h.bitwiseAND(F.col("mask")) == 0)
+        missed = (negatives.select("mask", F.explode(covering).alias("h")).groupBy("h")
+                  .agg(F.min(F.struct(F.bit_count("mask").alias("size"), "mask")).alias("least")).collect())  # a row per h
+        if not missed:
+            break
+        for mask in sorted({r["least"]["mask"] for r in missed}):
+            general = _specialise(general, mask)
+    return general
 
 
 def specific_boundary(vs: VersionSpace) -> DataFrame:
@@ -207,8 +174,16 @@ def members(vs: VersionSpace) -> DataFrame:
     """Every hypothesis between S and G (empty without positives)."""
     if not vs.n_pos:
         return vs.spark.createDataFrame([], ", ".join(f"`{a}` string" for a in vs.attrs))
-    alive = vs.hypotheses.where(F.col("death").isNull())
-    return alive.select(*vs.hyp_columns(F.col("h")))
+    free = [b for b in range(vs.d) if vs.fixable() >> b & 1]
+    if len(free) > MAX_LISTED:
+        raise ValueError(f"more than 2**{MAX_LISTED} hypotheses may lie between the boundaries")
+    h = F.lit(0).cast("long")
+    for k, b in enumerate(free):
+        h = h + F.shiftleft(F.shiftright(F.col("id"), k).bitwiseAND(F.lit(1)), b)
+    general = F.lit(_general_masks(vs)).cast("array<bigint>")
+    return (vs.spark.range(1 << len(free)).select(h.alias("h"))
+            .where(F.exists(general, lambda g: g.bitwiseAND(F.col("h")) == g))
+            .select(*vs.hyp_columns(F.col("h"))))
 
 
 def general_boundary(vs: VersionSpace, strict_order: bool = False) -> DataFrame:
@@ -222,8 +197,8 @@ def general_boundary(vs: VersionSpace, strict_order: bool = False) -> DataFrame:
     if not vs.n_pos:
         rows = [tuple([ANY] * vs.d)] if vs.n == 0 else []
         return vs.spark.createDataFrame(rows, schema)
-    alive = vs.hypotheses.where(F.col("death").isNull()).select("h")
-    return _minimal(alive, vs.d).select(*vs.hyp_columns(F.col("h")))
+    rows = [tuple(vs.hyp_values(h)) for h in _general_masks(vs)]
+    return vs.spark.createDataFrame(rows, schema)
 
 
 def candidate_elimination(vs: VersionSpace, strict_order: bool = False) -> DataFrame:
@@ -233,44 +208,43 @@ def candidate_elimination(vs: VersionSpace, strict_order: bool = False) -> DataF
 
 
 def version_space_trace(vs: VersionSpace) -> DataFrame:
-    """S and G after every example as (boundary, values, valid_from, valid_to)."""
-    spark, d = vs.spark, vs.d
+    """S and G after every example as (boundary, values, valid_from, valid_to).
+
+    Only the first example of each kind can move a boundary, so the trace
+    follows the kinds in the order of their first examples.
+    """
     schema = ("boundary string, " + ", ".join(f"`{a}` string" for a in vs.attrs)
-              + ", valid_from bigint, ends bigint")
+              + ", valid_from bigint, valid_to bigint")
     if vs.n == 0:
-        return spark.createDataFrame([], schema.replace("ends", "valid_to"))
-    s_rows = []
+        return vs.spark.createDataFrame([], schema)
     if not vs.n_pos:
-        return spark.createDataFrame([("S", *[NONE] * d, vs.first_id, None)],
-                                     schema.replace("ends", "valid_to"))
-    if vs.first_id < vs.anchor_id:
-        s_rows.append(("S", *[NONE] * d, vs.first_id, vs.anchor_id))
-    times = sorted({vs.anchor_id} | {c for c in vs.first_change if c is not None})
-    for i, t in enumerate(times):
-        values = [ANY if (c is not None and c <= t) else vs.anchor[b]
-                  for b, c in enumerate(vs.first_change)]
-        end = times[i + 1] if i + 1 < len(times) else None
-        s_rows.append(("S", *values, t, end))
-    s_trace = spark.createDataFrame(s_rows, schema)
-
-    # G: H holds from the last death among its strict subsets (or the anchor)
-    # until just before its own death; the all-'?' hypothesis from the start.
-    dead = vs.hypotheses.select(F.col("h").alias("mask"),
-                                F.coalesce("death", F.lit(_INF)).alias("up"))
-    up = _subset_closure(dead, d, "up", "max")
-    sub = (vs.hypotheses.select("h", F.explode(_bits(F.col("h"), d)).alias("b"))
-           .select("h", (F.col("h") - _bit(F.col("b"))).alias("mask"))
-           .join(up, "mask").groupBy("h").agg(F.max("up").alias("sub_death")))
-    g = (vs.hypotheses.join(sub, "h", "left")
-         .select("h", "death",
-                 F.when(F.col("h") == 0, F.lit(vs.first_id))
-                 .otherwise(F.greatest(F.lit(vs.anchor_id), F.col("sub_death")))
-                 .alias("valid_from"))
-         .where((F.col("valid_from") < F.lit(_INF))
-                & (F.col("death").isNull() | (F.col("valid_from") < F.col("death")))))
-    g_trace = g.select(F.lit("G").alias("boundary"), *vs.hyp_columns(F.col("h")),
-                       F.col("valid_from").cast("long"), F.col("death").cast("long").alias("ends"))
-    return vs.with_last_id(s_trace.unionByName(g_trace)).select("boundary", *vs.attrs, "valid_from", "valid_to")
+        return vs.spark.createDataFrame([("S", *[NONE] * vs.d, vs.first_id, None)], schema)
+    kinds = sorted((r["first"], r["mask"], r["is_pos"]) for r in collect_bounded(vs.masks, MAX_MASKS, "kinds of examples"))
+    early = [k for k in kinds if k[0] < vs.anchor_id]  # negatives, which count from the anchor on
+
+    spans: list[tuple] = []  # boundary, values, from, id at which it is over
+    if early:
+        spans += [("S", [NONE] * vs.d, vs.first_id, vs.anchor_id), ("G", [ANY] * vs.d, vs.first_id, early[0][0])]
+    specific, fixable, general = (1 << vs.d) - 1, vs.allowed, [0]
+    for _, mask, _ in early:
+        general = _specialise(general, mask & fixable)
+    s_from, g_from = vs.anchor_id, dict.fromkeys(general, vs.anchor_id)
+    for first, mask, is_pos in kinds[len(early):]:
+        if is_pos:
+            fixable &= ~mask
+            left = [h for h in g_from if not h & mask]
+            if specific & mask:
+                spans.append(("S", vs.hyp_values(specific), s_from, first))
+                specific, s_from = specific & ~mask, first
+        else:
+            left = _specialise(list(g_from), mask & fixable)
+        spans += [("G", vs.hyp_values(h), since, first) for h, since in g_from.items() if h not in left]
+        g_from = {h: g_from.get(h, first) for h in left}
+    spans += [("S", vs.hyp_values(specific), s_from, None), *[("G", vs.hyp_values(h), since, None) for h, since in g_from.items()]]
+    # A hypothesis learned from an example is never over at the same one.
+    last = vs.last_before({over for *_, over in spans if over is not None})
+    return vs.spark.createDataFrame([(b, *values, since, last.get(over)) for b, values, since, over in spans
+                                     if over is None or since < over], schema)
 
 
 def hypothesis_text(cols: list[str]) -> Column:
