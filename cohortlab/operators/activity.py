@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.sequence import range_bucket, sequence_numbers
 from cohortlab.functions.text import (
     is_log_line, log_rewrite, rewrite_fields, rewrite_is_valid, strip_ws)
+from cohortlab.session import ensure_checkpoint_dir
 
 EVENT_COLUMNS = ("student_id", "name", "activity", "date", "time")
 
@@ -204,8 +205,11 @@ def activity_history(events: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Each student's events in input order, numbered from one.
 
     Numbering is split into ranges of ``block`` sequence numbers, so the most
-    active student is spread over many tasks instead of one.
+    active student is spread over many tasks instead of one. The events are
+    written out first, as they are read twice and costly to parse.
     """
+    ensure_checkpoint_dir(events.sparkSession)
+    events = events.select("student_id", "seq", "activity", "date", "time").checkpoint()
     numbered = sequence_numbers(events, ["seq"], range_bucket("seq", block),
                                 partition_by=["student_id"], name="pos")
     return numbered.select("student_id", F.col("pos").cast("long"), "seq",

@@ -1,11 +1,10 @@
 """Principal component analysis of numeric columns or a fixed-width array.
 
-The data-sized work -- means and the sample covariance -- is one Spark
-aggregation (``avg`` and ``covar_samp``, which merge partial co-moments
-across tasks, so the result is numerically stable and needs no second pass).
-For wide inputs, where d(d+1)/2 aggregate expressions would be unwieldy,
-each partition reduces its rows to Gram-matrix partials with NumPy over
-Arrow batches and Spark sums them (:func:`gram_moments`).
+The data-sized work is one scan. Named columns use Spark's ``avg`` and
+``covar_samp``. For arrays, where d(d+1)/2 aggregate expressions would be
+unwieldy, each task reduces its rows to count, means and co-moments with NumPy
+over Arrow batches, and the tasks' results are merged (:func:`merged_moments`).
+Both centre on means as they go, so values far from zero lose no digits.
 Only the d x d covariance matrix reaches the driver, where ``numpy.linalg.eigh``
 decomposes it; its cost does not depend on the number of rows. Scores are a
 projection with the loadings as literals: no join, no shuffle.
@@ -19,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.bounded import collect_bounded
+MERGE_TASKS = 32
 
 
 @dataclass
@@ -76,47 +75,59 @@ def moments(df: DataFrame, names: list[str]) -> tuple[int, list, list[list]]:
     return row["n"], means, cov
 
 
-def gram_moments(df: DataFrame, names: list[str]) -> tuple[int, list, list[list]]:
-    """Row count, means and sample covariance for any width.
+def _merge(a: tuple, b: tuple) -> tuple:
+    """Join (count, means, co-moments) of two sets of rows."""
+    n = a[0] + b[0]
+    if not a[0] or not b[0]:
+        return a if a[0] else b
+    apart = b[1] - a[1]
+    return n, a[1] + apart * (b[0] / n), a[2] + b[2] + np.outer(apart, apart) * (a[0] * b[0] / n)
 
-    A first JVM aggregation gives the row count and the column means. Each
-    partition then reduces its rows to the sums of (x - mean) and of
-    (x - mean)(x - mean)^T with NumPy over Arrow batches (``mapInArrow``), so
-    a task emits one row of d + d*d numbers whatever its size, and Spark adds
-    those rows element by element. Centring on the exact means keeps the
-    result well conditioned and the same from run to run.
+
+def merged_moments(df: DataFrame, names: list[str]) -> tuple[int, list, list[list]]:
+    """Row count, means and sample covariance for any width, in one scan.
+
+    A task emits one row of 1 + d + d*d numbers whatever its size. These rows
+    are merged by a few tasks, then by one.
     """
     import pyarrow as pa
 
     d = len(names)
-    first = df.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)]).collect()[0]
-    total = first["n"]
-    if not total:
-        return 0, [None] * d, [[None] * d for _ in range(d)]
-    shift = np.array([first[f"m{i}"] for i in range(d)], dtype=float)
+    kind = "n double, means array<double>, products array<double>"
+
+    def emit(found: tuple) -> pa.RecordBatch:
+        n, means, products = found
+        return pa.RecordBatch.from_pydict({"n": [float(n)], "means": [means.tolist()], "products": [products.ravel().tolist()]})
+
+    nothing = 0, np.zeros(d), np.zeros((d, d))
 
-    def partials(batches):
-        s1, s2 = np.zeros(d), np.zeros((d, d))
+    def reduce_rows(batches):
+        total = nothing
         for batch in batches:
-            x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False)
-                                 for i in range(d)]).astype(float) - shift
-            s1 += x.sum(axis=0)
-            s2 += x.T @ x
-        yield pa.RecordBatch.from_pydict({"s": [np.concatenate([s1, s2.ravel()]).tolist()]})
-
-    parts = df.select(*names).mapInArrow(partials, "s array<double>")
-    sums = (parts.select(F.posexplode("s").alias("k", "v"))
-            .groupBy("k").agg(F.sum("v").alias("v")))
-    vals = dict((r["k"], r["v"]) for r in collect_bounded(sums, d + d * d, "moment sums"))
-    s1 = np.array([vals[i] for i in range(d)])
-    s2 = np.array([vals[d + i] for i in range(d * d)]).reshape(d, d)
-    mean_shifted = s1 / total
-    means = (mean_shifted + shift).tolist()
-    if total < 2:
-        return total, means, [[None] * d for _ in range(d)]
-    cov = (s2 - total * np.outer(mean_shifted, mean_shifted)) / (total - 1)
-    return total, means, cov.tolist()
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            if len(x):
+                means = x.mean(axis=0)
+                x -= means
+                total = _merge(total, (len(x), means, x.T @ x))
+        yield emit(total)
+
+    def merge_rows(batches):
+        total = nothing
+        for batch in batches:
+            for n, means, products in zip(*(c.to_pylist() for c in batch.columns)):
+                total = _merge(total, (n, np.array(means), np.array(products).reshape(d, d)))
+        yield emit(total)
+
+    parts = df.select(*names).mapInArrow(reduce_rows, kind)
+    for tasks in (MERGE_TASKS, 1):
+        parts = parts.repartition(tasks).mapInArrow(merge_rows, kind)
+    (found,) = parts.collect()
+    n = int(found["n"])
+    if not n:
+        return 0, [None] * d, [[None] * d for _ in range(d)]
+    if n < 2:
+        return n, found["means"], [[None] * d for _ in range(d)]
+    return n, found["means"], (np.array(found["products"]).reshape(d, d) / (n - 1)).tolist()
 
 
 def orient(vec: np.ndarray) -> np.ndarray:
@@ -134,17 +145,23 @@ def decompose(cov: list[list]) -> tuple[list[float], list[list[float]]]:
     return [float(values[k]) for k in order], comps
 
 
-def pca_fit(rows: DataFrame, names: list[str], method: str = "gram") -> PcaModel:
+def pca_fit(rows: DataFrame, names: list[str], wide: bool = False) -> PcaModel:
     """Fit on rows already restricted to complete features (see complete_rows).
 
-    ``method`` is "gram" (per-partition NumPy partials, for any number of
-    features) or "aggregate" (one pass of ``covar_samp`` per pair, JVM only).
+    ``wide`` features, such as the items of an array, are merged with NumPy;
+    others use one built-in aggregate per pair.
     """
-    n, means, cov = (moments if method == "aggregate" else gram_moments)(rows, names)
+    n, means, cov = (merged_moments if wide else moments)(rows, names)
     values, comps = decompose(cov)
     return PcaModel(list(names), n, means, cov, values, comps)
 
 
+def means_fit(rows: DataFrame, names: list[str]) -> PcaModel:
+    """Count and means alone, for centring."""
+    found = rows.agg(F.count(F.lit(1)), *[F.avg(c) for c in names]).collect()[0]
+    return PcaModel(list(names), found[0], list(found[1:]), [])
+
+
 def column_means(spark: SparkSession, model: PcaModel) -> DataFrame:
     return spark.createDataFrame(
         [(f, i + 1, m) for i, (f, m) in enumerate(zip(model.features, model.means))],

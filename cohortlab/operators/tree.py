@@ -23,7 +23,8 @@ there. A leaf predicts the majority class, ties to the first class in order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import math
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class Node:
     counts: list[int]
     entropy: float
     feature: str | None = None
-    threshold: float | None = None
+    threshold: float | str | None = None
     gain: float | None = None
     prediction: str | None = None
 
@@ -65,16 +66,16 @@ def _entropy(counts: list[Column], total: Column) -> Column:
 
 
 def _entropy_py(counts: list[int]) -> float:
-    import math
     n = sum(counts)
     h = -sum((c / n) * math.log2(c / n) for c in counts if c > 0) if n else 0.0
     return h + 0.0  # no negative zero for pure nodes
 
 
-def histogram(rows: DataFrame, features: list[str], label: str) -> DataFrame:
-    """(feature codes..., label, cnt): the compressed training set."""
+def histogram(rows: DataFrame, features: list[str], label: str, weight: str | None = None) -> DataFrame:
+    """(feature codes..., label, cnt): the compressed training set. ``weight``
+    names a column that says how many examples a row stands for."""
     return rows.groupBy(*features, F.col(label).cast("string").alias("__label")).agg(
-        F.count(F.lit(1)).alias("__cnt"))
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("__cnt"))
 
 
 def node_path(model: TreeModel, path: str = "root") -> Column:
@@ -159,12 +160,12 @@ def _level(hist: DataFrame, model: TreeModel, frontier: list[str]) -> list:
 
 
 def tree_fit(rows: DataFrame, features: list[str], label: str, max_depth: int = 3,
-             classes: list[str] | None = None) -> TreeModel:
+             classes: list[str] | None = None, weight: str | None = None) -> TreeModel:
     """Grow the tree on coded rows (features as numbers, any label).
 
     Without labelled rows the tree has no nodes and predicts null.
     """
-    hist = histogram(rows.where(F.col(label).isNotNull()), features, label).persist()
+    hist = histogram(rows.where(F.col(label).isNotNull()), features, label, weight).persist()
     try:
         if classes is None:
             classes = sorted(r["__label"] for r in collect_bounded(
@@ -217,6 +218,24 @@ def predict_expr(model: TreeModel, path: str = "root") -> Column:
         predict_expr(model, child(path, "R")))
 
 
+def category_rules(model: TreeModel, dictionary: DataFrame) -> TreeModel:
+    """The tree with its thresholds as categories instead of codes.
+
+    Codes follow the order of the categories, so ``code <= threshold`` holds
+    exactly for the categories up to the one with the last code below it. For
+    rows whose categories are all in ``dictionary``, :func:`tree_predict` then
+    needs no codes."""
+    splits = {(n.feature, math.floor(n.threshold)) for n in model.nodes.values() if n.feature}
+    wanted = F.lit(False)
+    for feature, code in splits:
+        wanted = wanted | ((F.col("column") == feature) & (F.col("code") == code))
+    names = {(r["column"], r["code"]): r["value"] for r in collect_bounded(
+        dictionary.where(wanted), max(1, len(splits)), "split categories")}
+    nodes = {path: replace(n, threshold=names[n.feature, math.floor(n.threshold)]) if n.feature else n
+             for path, n in model.nodes.items()}
+    return TreeModel(model.features, model.classes, nodes)
+
+
 def tree_predict(coded: DataFrame, model: TreeModel, keep: list[str]) -> DataFrame:
     """Prediction per row as one nested expression: no join, no shuffle.
     A null code (a value without a code) gives a null prediction."""

@@ -13,26 +13,30 @@ SCORE_FEATURES = ["quiz", "lab", "midterm", "final_exam"]
 ITEM_WIDTH = 12
 
 
-def _scores(spark, data_dir):
+def _complete_scores(spark, data_dir):
     feats = C.Features.columns(SCORE_FEATURES)
-    rows = C.complete_rows(load_table(spark, data_dir, "assessment_scores"), feats, ["score_id"])
-    return rows, C.pca_fit(rows, feats.names)
+    return C.complete_rows(load_table(spark, data_dir, "assessment_scores"), feats, ["score_id"])
+
+
+def _scores(spark, data_dir):
+    rows = _complete_scores(spark, data_dir)
+    return rows, C.pca_fit(rows, SCORE_FEATURES)
 
 
 def _items(spark, data_dir):
     df = load_table(spark, data_dir, "assessment_scores").where("item_scores IS NOT NULL")
     feats = C.Features.array("item_scores", ITEM_WIDTH, prefix="item_")
     rows = C.complete_rows(df, feats, ["score_id"])
-    return rows, C.pca_fit(rows, feats.names)
+    return rows, C.pca_fit(rows, feats.names, wide=True)
 
 
 def column_means(spark, data_dir):
-    return C.column_means(spark, _scores(spark, data_dir)[1])
+    return C.column_means(spark, C.means_fit(_complete_scores(spark, data_dir), SCORE_FEATURES))
 
 
 def mean_center(spark, data_dir):
-    rows, model = _scores(spark, data_dir)
-    return C.mean_center(rows, model, ["score_id"])
+    rows = _complete_scores(spark, data_dir)
+    return C.mean_center(rows, C.means_fit(rows, SCORE_FEATURES), ["score_id"])
 
 
 def covariance_matrix(spark, data_dir):

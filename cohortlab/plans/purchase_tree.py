@@ -38,11 +38,12 @@ def label_encode(spark, data_dir):
 
 
 def _coded(spark, data_dir):
-    """Feature codes plus the raw label for every response, and the dictionary."""
-    df = survey(spark, data_dir)
-    dictionary = _dictionary(df)
-    coded = FE.label_encode(df, dictionary, TREE_FEATURES, keep=["response_id", LABEL])
-    return FE.select_features(coded, TREE_FEATURES, LABEL, keep=["response_id"]), dictionary
+    """Each combination of answers with its count ``n``, features as codes, and
+    the dictionary. One scan of the survey serves both."""
+    ensure_checkpoint_dir(spark)
+    answers = survey(spark, data_dir).groupBy(*CATEGORY_COLUMNS).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    dictionary = _dictionary(answers)
+    return FE.label_encode(answers, dictionary, TREE_FEATURES, keep=[LABEL, "n"]), dictionary
 
 
 def _training(coded: DataFrame) -> DataFrame:
@@ -57,14 +58,14 @@ def tree_split_gains(spark, data_dir):
     train = _training(coded)
     classes = sorted(r[0] for r in collect_bounded(train.select(LABEL).distinct(),
                                                    T.MAX_CLASSES, "class labels"))
-    hist = T.histogram(train, TREE_FEATURES, LABEL)
+    hist = T.histogram(train, TREE_FEATURES, LABEL, "n")
     return T.split_gains(hist, TREE_FEATURES, classes).select(
         "feature", "threshold", "left_rows", "right_rows", "gain")
 
 
 def fit(spark, data_dir) -> tuple[T.TreeModel, DataFrame, DataFrame]:
     coded, dictionary = _coded(spark, data_dir)
-    model = T.tree_fit(_training(coded), TREE_FEATURES, LABEL, max_depth=3)
+    model = T.tree_fit(_training(coded), TREE_FEATURES, LABEL, max_depth=3, weight="n")
     return model, coded, dictionary
 
 
@@ -92,12 +93,11 @@ def _complete_features():
 
 
 def _predict(spark, data_dir, rows_filter, fitted=None):
-    """Encode and predict the survey rows that pass ``rows_filter``; the
-    filter runs before encoding, so no join back to the survey is needed."""
+    """Predict the survey rows that pass ``rows_filter``. The dictionary holds
+    all their categories, so they are compared as they are."""
     model, _, dictionary = fitted or fit(spark, data_dir)
     rows = survey(spark, data_dir).where(rows_filter)
-    coded = FE.label_encode(rows, dictionary, TREE_FEATURES, keep=["response_id"])
-    return T.tree_predict(coded, model, ["response_id"])
+    return T.tree_predict(rows, T.category_rules(model, dictionary), ["response_id"])
 
 
 def tree_predict(spark, data_dir):

@@ -84,16 +84,28 @@ def test_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(getattr(Q, name)(spark, sf_dir), sf_dir, getattr(Q, name.upper() + "_SQL"))
 
 
-def test_gram_partials_agree_with_aggregate(spark, sf_dir):
+def test_merged_moments_agree_with_aggregates(spark, sf_dir):
     rows, _ = Q._items(spark, sf_dir)
-    model = C.pca_fit(rows, [f"item_{k}" for k in range(1, 13)], method="aggregate")
-    gram = C.pca_fit(rows.repartition(5), model.features, method="gram")
+    model = C.pca_fit(rows, [f"item_{k}" for k in range(1, 13)], wide=False)
+    gram = C.pca_fit(rows.repartition(5), model.features, wide=True)
     assert gram.n == model.n
     assert np.allclose(gram.means, model.means)
     assert np.allclose(gram.covariance, model.covariance)
     assert np.allclose(gram.eigenvalues, model.eigenvalues)
 
 
+def test_values_far_from_zero_keep_their_digits(spark):
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(size=(500, 3)), 3)
+    frame = spark.createDataFrame((x + 1e9).tolist(), "a double, b double, c double").repartition(7)
+    for wide in (True, False):
+        model = C.pca_fit(frame, ["a", "b", "c"], wide)
+        assert np.allclose(model.covariance, np.cov(x + 1e9, rowvar=False), rtol=1e-6, atol=1e-6)
+        assert np.allclose(model.means, x.mean(axis=0) + 1e9)
+    empty = C.pca_fit(frame.where("a is null"), ["a", "b", "c"], wide=True)
+    assert empty.n == 0 and empty.eigenvalues == []
+
+
 def test_matches_mllib_pca(spark, sf_dir):
     from pyspark.ml.feature import PCA, VectorAssembler
     rows, model = Q._scores(spark, sf_dir)

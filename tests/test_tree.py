@@ -93,7 +93,7 @@ def test_survey_tree_matches_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     model, coded, _ = Q.fit(spark, data_dir)
     rows = [tuple(r[f] for f in Q.TREE_FEATURES) + (r["bought"],)
-            for r in Q._training(coded).collect()]
+            for r in Q._training(coded).collect() for _ in range(r["n"])]
     expected = brute_tree(rows, Q.TREE_FEATURES, model.classes)
     assert set(expected) == set(model.nodes)
     for path, node in expected.items():
@@ -106,7 +106,7 @@ def test_survey_tree_matches_brute_force(spark, request, folder):
 
 def test_split_gains_sum_to_rows(spark, sf_dir):
     gains = Q.tree_split_gains(spark, sf_dir).collect()
-    n = Q._training(Q._coded(spark, sf_dir)[0]).count()
+    n = sum(r["n"] for r in Q._training(Q._coded(spark, sf_dir)[0]).collect())
     assert gains and all(r["left_rows"] + r["right_rows"] == n for r in gains)
     assert all(r["gain"] >= -1e-12 for r in gains)
 
@@ -165,7 +165,7 @@ def test_matches_mllib_tree_predictions(spark):
 def test_root_split_gains_match_brute_force(spark, sf_dir):
     model, coded, _ = Q.fit(spark, sf_dir)
     rows = [tuple(r[f] for f in Q.TREE_FEATURES) + (r["bought"],)
-            for r in Q._training(coded).collect()]
+            for r in Q._training(coded).collect() for _ in range(r["n"])]
     classes = model.classes
     n = len(rows)
     expected = {}
@@ -199,3 +199,10 @@ def test_unseen_category_gives_null_prediction(spark):
     coded = FE.label_encode(new, dictionary, FEATS, keep=["id"])
     got = {r["id"]: r["prediction"] for r in T.tree_predict(coded, model, ["id"]).collect()}
     assert got == {1: "Yes", 2: None}
+
+
+def test_predictions_by_category_equal_those_by_code(spark, sf_dir):
+    model, _, dictionary = Q.fit(spark, sf_dir)
+    rows = Q.survey(spark, sf_dir).where(Q._complete_features())
+    coded = FE.label_encode(rows, dictionary, Q.TREE_FEATURES, keep=["response_id"])
+    assert dict(Q.tree_predict(spark, sf_dir).collect()) == dict(T.tree_predict(coded, model, ["response_id"]).collect())
