@@ -25,13 +25,18 @@ KINDS = {
 
 WINDOW = 20
 _SIGN = r"[A-Za-z0-9+/_=-]"
-CANDIDATE = rf"(?<!{_SIGN})(?=[A-Za-z+/_=-]*+[0-9]){_SIGN}{{{WINDOW},}}+"
+CANDIDATE = rf"(?<!{_SIGN}){_SIGN}{{{WINDOW},}}+"
 #: character class: (pattern of the whole candidate, least bits per character of some window)
-CLASSES = {"hex": (r"^[0-9a-fA-F]+$", 3.0), "mixed": (r"[A-Za-z]", 3.8)}
+CLASSES = {
+    "hex": (r"^[0-9a-fA-F]+$", 3.0),
+    "lower": (r"^(?=.*[0-9])[0-9a-z]+$", 3.6),
+    "mixed": (r"(?s)^(?=.*[0-9]).*[A-Za-z]", 3.8),
+    "letters": (r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z]+$", 4.0),
+}
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
     r"^[0-9_=+/-]+$",                                         # numbers, dates, rulers
-    r"(?i)example|sample|placeholder|xxxx",
+    r"(?i)^(?=.{0,100}$).*(example|sample|placeholder|xxxx)",  # which a long random string may hold by chance
 )
 
 _SPAN = "struct<start:int,place:int,stop:int,kind:string,found:string>"
@@ -63,22 +68,24 @@ def _spans(text: Column, pattern: str, kind: str, place: int, group: int, least:
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy (bits per character) of any ``window``
     neighbouring characters; 0 for shorter strings."""
-    weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
+    weight = F.lit([n * math.log2(n) if n else 0.0 for n in range(window + 1)])
 
     def change(rest: Column, sign: Column) -> Column:
         n = F.length(rest) - F.length(F.replace(rest, sign, F.lit("")))
         return F.get(weight, n + 1) - F.get(weight, n)
 
-    def slide(state: Column, i: Column) -> Column:
-        rest = F.substring(value, F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window)) - 1)
-        left = F.when(i > window, change(rest, F.substring(value, i - window, F.lit(1)))).otherwise(0.0)
-        total = state["sum"] - left + change(rest, F.substring(value, i, F.lit(1)))
-        return F.struct(total.alias("sum"), F.when(i >= window, F.least(state["least"], total))
+    # The state holds the last characters, so a step costs the same in a string of any length.
+    def slide(state: Column, sign: Column) -> Column:
+        full = F.length(state["last"]) == window
+        rest = F.when(full, F.substring(state["last"], 2, window - 1)).otherwise(state["last"])
+        left = F.when(full, change(rest, F.left(state["last"], F.lit(1)))).otherwise(0.0)
+        total = state["sum"] - left + change(rest, sign)
+        return F.struct(F.concat(rest, sign).alias("last"), total.alias("sum"),
+                        F.when(F.length(rest) == window - 1, F.least(state["least"], total))
                         .otherwise(state["least"]).alias("least"))
 
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(window * math.log2(window)).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), start, slide,
-                       lambda state: math.log2(window) - state["least"] / window)
+    start = F.struct(F.lit("").alias("last"), F.lit(0.0).alias("sum"), F.lit(window * math.log2(window)).alias("least"))
+    return F.aggregate(F.split(value, ""), start, slide, lambda state: math.log2(window) - state["least"] / window)
 
 
 def _is_random(value: Column) -> Column:
@@ -92,38 +99,41 @@ def _is_random(value: Column) -> Column:
     return ~allowed & dense
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``secrets``: the spans found in ``text``.
+def find_secrets(docs: DataFrame, into: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``into``: the spans found in ``text``.
 
     A span has start and stop (code points, stop exclusive), kind, place (the
     kind's rank among equal starts) and found (the secret itself), in order of
     start, then place. High-entropy strings have the kind ``entropy`` and are
     left out where another span covers them. Null and empty texts have none.
-    An existing column ``secrets`` is replaced.
+    An existing column of that name is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     named = F.concat(*[_spans(text, pattern, kind, place, group, least)
                        for place, (kind, (pattern, group, least)) in enumerate(KINDS.items())])
     random = F.filter(_spans(text, CANDIDATE, "entropy", len(KINDS), 0, WINDOW),
                       lambda s: _is_random(s["found"]))
-    return (docs.withColumn("secrets", F.struct(named.alias("named"), random.alias("random")))
-            .withColumn("secrets", F.array_sort(F.concat("secrets.named", F.filter(
-                "secrets.random", lambda r: ~F.exists(
-                    "secrets.named", lambda s: (s["start"] < r["stop"]) & (r["start"] < s["stop"])))))))
+    return (docs.withColumn(into, F.struct(named.alias("named"), random.alias("random")))
+            .withColumn(into, F.array_sort(F.concat(f"{into}.named", F.filter(
+                f"{into}.random", lambda r: ~F.exists(
+                    f"{into}.named", lambda s: (s["start"] < r["stop"]) & (r["start"] < s["stop"])))))))
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; texts
-    without secrets and all other columns stay as they are."""
+    without secrets and all other columns, whatever their names, stay as they are."""
+    spans = "_spans"
+    while spans in docs.columns:
+        spans = "_" + spans
+
     def cut(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
         piece = F.concat(F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
         return F.struct(F.greatest(state["at"], span["stop"]).alias("at"),
                         F.when(fresh, F.concat(state["out"], piece)).otherwise(state["out"]).alias("out"))
 
-    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
+    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                         lambda s: F.concat(s["out"], F.substring(
                             F.col("text"), s["at"] + 1, F.length("text"))))
-    found = find_secrets(docs)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text"))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    return find_secrets(docs, spans).withColumn(
+        "text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).drop(spans)

@@ -360,6 +360,25 @@ def test_secrets_match_brute_force_and_are_redacted(spark):
     assert all(clean[k] == t for k, t in rows if not found[k])
 
 
+def test_redacting_keeps_a_column_called_secrets(spark):
+    docs = spark.createDataFrame([("a password=hunter2hunter2!", "mine", 1), ("none", None, 2)],
+                                 "text string, secrets string, _spans int")
+    assert [tuple(r) for r in secret_scan.redact(docs).collect()] == [("a [SECRET]!", "mine", 1), ("none", None, 2)]
+
+
+def test_long_strings_and_keys_of_every_class(spark):
+    rng = random.Random(12)
+    small, mixed = "abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(rng.choices(signs, k=40)) for signs in (small + "0123456789", mixed, mixed + "0123456789+/")]
+    plain = ["internationalization-and-localization", "getConfigurationManagerForApplication", "/usr/local/share/applications",
+             "=" * 60, "z" * 100000]
+    rows = [(k, f"see {t} here") for k, t in enumerate([*keys, *plain])]
+    rows.append((99, "".join(rng.choices(mixed + "0123456789", k=500000))))
+    found = {r["doc_id"]: len(r["secrets"]) for r in secret_scan.find_secrets(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: int(k < 3 or k == 99) for k, _ in rows}
+
+
 def test_window_entropy_matches_its_definition(spark):
     rng = random.Random(10)
     texts = ["".join(rng.choices("abcdefgh12345", k=rng.randrange(20, 60))) for _ in range(50)]
