@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,30 +108,22 @@ def _fragment_rows(length: int, gram_size: int, piece: int):
     return run
 
 
-class SuffixOrder:
-    """Order of all suffixes of ``data`` by their first ``length`` bytes."""
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Rank of every suffix of ``data`` by its first ``length`` bytes, 8 or more.
 
-    def __init__(self, data: np.ndarray, length: int):
-        padded = np.concatenate([data, np.zeros(length, np.uint8)])
-        # ranks[k]: order of the first 2**k bytes of each suffix
-        self.ranks, self.length, self.n = [padded.astype(np.int64)], length, len(data)
-        while 2 << (len(self.ranks) - 1) <= length:
-            self.ranks.append(self._joined(self.ranks[-1], 1 << (len(self.ranks) - 1)))
-        self.rank = self._joined(self.ranks[-1], length - (1 << (len(self.ranks) - 1)))
-
-    @staticmethod
-    def _joined(rank: np.ndarray, shift: int) -> np.ndarray:
+    Suffixes that share these bytes have equal ranks. Ranks by 8 bytes double
+    their reach in every round."""
+    padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
+    words = np.zeros(len(data) + length, np.uint64)
+    for k in range(8):
+        words = (words << np.uint64(8)) | padded[k:k + len(words)]
+    rank, reach = np.unique(words, return_inverse=True)[1], 8
+    while reach < length:
+        step = min(reach, length - reach)
         after = np.zeros_like(rank)
-        after[:len(rank) - shift] = rank[shift:]
-        return np.unique(rank * (int(rank.max()) + 1) + after, return_inverse=True)[1]
-
-    def shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many first bytes two suffixes share, ``length`` at most."""
-        found = np.zeros(len(a), np.int64)
-        for k in reversed(range(len(self.ranks))):
-            rank, size = self.ranks[k], 1 << k
-            found += size * (rank[np.minimum(a + found, len(rank) - 1)] == rank[np.minimum(b + found, len(rank) - 1)])
-        return np.where(self.rank[a] == self.rank[b], self.length, np.minimum(found, self.length - 1))
+        after[:len(rank) - step] = rank[step:]
+        rank, reach = np.unique(rank * (int(rank.max()) + 1) + after, return_inverse=True)[1], reach + step
+    return rank[:len(data)]
 
 
 def _nearest_smaller(values: np.ndarray) -> np.ndarray:
@@ -144,20 +137,19 @@ def _nearest_smaller(values: np.ndarray) -> np.ndarray:
     return found
 
 
-def longest_earlier_match(order: SuffixOrder, places: np.ndarray, time: np.ndarray) -> np.ndarray:
-    """For the suffixes at ``places``: how many bytes each shares with the best
-    of those with a smaller ``time``. Times are distinct."""
-    by_suffix = np.lexsort((time, order.rank[places]))
-    at, when = places[by_suffix], time[by_suffix]
-    before = _nearest_smaller(when)
-    after = len(when) - 1 - _nearest_smaller(when[::-1])[::-1]
-    after[after == len(when)] = -1
-    best = np.zeros(len(when), np.int64)
-    for near in (before, after):
+def earlier_matches(ranks: np.ndarray) -> np.ndarray:
+    """For suffixes in the order of the corpus: an earlier one of equal rank, or -1.
+
+    The longest earlier match of a suffix is the nearest one before or after it
+    in suffix order that starts earlier, so no others need a look."""
+    order = np.argsort(ranks, kind="stable")
+    before = _nearest_smaller(order)
+    after = len(order) - 1 - _nearest_smaller(order[::-1])[::-1]
+    found = np.full(len(order), -1)
+    for near in (np.where(after == len(order), -1, after), before):
         known = np.flatnonzero(near >= 0)
-        best[known] = np.maximum(best[known], order.shared(at[known], at[near[known]]))
-    found = np.empty_like(best)
-    found[by_suffix] = best
+        known = known[ranks[order[known]] == ranks[order[near[known]]]]
+        found[order[known]] = order[near[known]]
     return found
 
 
@@ -166,13 +158,12 @@ def repeated_windows(texts: list[bytes], length: int, earlier_only: bool) -> lis
     that start earlier too. Fragments are given in the order of the corpus."""
     sizes = np.array([len(t) for t in texts])
     widths = sizes - length + 1
-    order = SuffixOrder(np.frombuffer(b"".join(texts), np.uint8), length)
     begin = np.cumsum(widths) - widths
     places = np.arange(widths.sum()) + np.repeat(np.cumsum(sizes) - sizes - begin, widths)
-    time = np.arange(len(places))
-    repeated = longest_earlier_match(order, places, time) >= length
+    match = earlier_matches(suffix_ranks(np.frombuffer(b"".join(texts), np.uint8), length)[places])
+    repeated = match >= 0
     if not earlier_only:
-        repeated |= longest_earlier_match(order, places, -time) >= length
+        repeated[match[repeated]] = True
     return [np.flatnonzero(part) for part in np.split(repeated, begin[1:])]
 
 
@@ -203,16 +194,17 @@ def _sorted_together(length: int, earlier_only: bool, piece: int):
 def _join_counted(rows: DataFrame, facts: DataFrame, keys: list[str], count: str) -> DataFrame:
     """``rows`` with the ``facts`` about their keys, without rows that have none.
 
-    Facts about the ``FREQUENT`` keys with the largest ``count`` are broadcast, and
-    the rows they serve are spread evenly in the join with the other facts.
+    Facts about the ``FREQUENT`` keys with the largest ``count`` are broadcast. The
+    rows they serve get a random first key, a long, for the join with the other facts.
     """
-    fact = F.struct(*[c for c in facts.columns if c not in keys])
+    first, *others = keys
+    fact = F.struct(first, *[c for c in facts.columns if c not in keys])
     top = facts.orderBy(F.desc(count), *keys).limit(FREQUENT).select(*keys, fact.alias("top"))
-    spread = F.when(F.col("top").isNull(), F.xxhash64(*keys)).otherwise(F.xxhash64("doc_id", "start"))
-    marked = rows.join(F.broadcast(top), keys, "left").withColumn("spread", spread)
-    return (marked.join(facts.select(*keys, F.xxhash64(*keys).alias("spread"), fact.alias("fact")), ["spread", *keys], "left")
+    marked = rows.join(F.broadcast(top), keys, "left").withColumn(
+        first, F.when(F.col("top").isNull(), F.col(first)).otherwise(F.xxhash64("doc_id", "start")))
+    return (marked.join(facts.select(*keys, fact.alias("fact")), keys, "left")
             .withColumn("fact", F.coalesce("top", "fact")).where("fact is not null")
-            .select(*rows.columns, "fact.*"))
+            .select(*[c for c in rows.columns if c != first], "fact.*"))
 
 
 def _same_text(a: DataFrame, b: DataFrame) -> Column:
@@ -233,14 +225,15 @@ def _compared(kinds: DataFrame, texts: DataFrame, length: int, earlier_only: boo
     few = (cut.where(F.col("n") <= TOGETHER).repartition("gram").sortWithinPartitions("gram")
            .select("gram", "fragment", "doc_id", "text_hash", "start", "bytes")
            .mapInArrow(_sorted_together(length, earlier_only, PIECE), "gram long, fragment long, windows array<int>"))
-    digests = F.transform(F.sequence(F.lit(0), F.length("bytes") - length),
-                          lambda i: F.unhex(F.md5(F.substring(F.col("bytes"), i + 1, F.lit(length)))))
+    windows = F.transform(F.sequence(F.lit(0), F.length("bytes") - length),
+                          lambda i: F.substring(F.col("bytes"), i + 1, F.lit(length)))
     many = (cut.where(F.col("n") > TOGETHER)
-            .select("doc_id", "text_hash", "start", "gram", "fragment", F.posexplode(digests).alias("window", "digest"))
+            .select("doc_id", "text_hash", "start", "gram", "fragment", F.posexplode(windows).alias("window", "bytes"))
+            .withColumn("digest", F.xxhash64("bytes")).withColumn("check", F.hash("bytes")).drop("bytes")
             .withColumn("place", F.struct("doc_id", "text_hash", F.col("start") + F.col("window"))))
-    counted = many.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("earliest"),
+    counted = many.groupBy("digest", "check").agg(F.count(F.lit(1)).alias("copies"), F.min("place").alias("earliest"),
                                            F.max("place").alias("latest")).where("earliest != latest")
-    again = _join_counted(many, counted, ["digest"], "copies")
+    again = _join_counted(many, counted, ["digest", "check"], "copies")
     if earlier_only:
         again = again.where("place != earliest")
     return few.union(again.groupBy("gram", "fragment").agg(F.collect_list("window")))
@@ -258,12 +251,14 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     runs[-1]["stop"] = max(stop, runs[-1]["stop"])
                 else:
                     runs.append({"start": start, "stop": stop})
-            borders = [0, *[b for r in runs for b in (r["start"], r["stop"])], len(data)]
             merged.append(runs)
-            kept.append(b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2])))
+            if runs:
+                borders = [0, *[b for r in runs for b in (r["start"], r["stop"])], len(data)]
+                data = b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2]))
+            kept.append(data)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(d) for d in batch.column(1).to_pylist()], pa.int64()),
-             pa.array(merged, pa.list_(span)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+            [batch.column(0), pc.binary_length(batch.column(1)).cast(pa.int64()), pa.array(merged, pa.list_(span)),
+             pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
@@ -271,7 +266,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A byte is
     removed if it lies in ``length`` bytes that also start at another place, in
-    the same document or another. With ``keep_first`` the first of all copies
+    the same document or another; ``length`` is 8 or more. With ``keep_first`` the first of all copies
     stays, in the order of doc_id (nulls first), then place. ``removed`` lists
     the runs of removed bytes (stop exclusive) and ``kept`` holds the others,
     which may cut a letter of several bytes. Passages are judged on the texts
@@ -282,7 +277,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     ensure_checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    texts = texts.select("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+                         .otherwise(F.hash("text")).alias("text_hash"), "text")
     pieces = texts.mapInArrow(_fragment_rows(length, min(GRAM, length), PIECE), FRAGMENTS)
     grams = pieces.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("fragment").alias("low"),
                                        F.max("fragment").alias("high")).where("n > 1")

@@ -67,15 +67,20 @@ def test_removed_passages_match_a_plain_count(spark, rows, monkeypatch, keep_fir
         assert (r["n_bytes"], [tuple(s) for s in r["removed"]], r["kept"]) in texts[r["doc_id"]], r["doc_id"]
 
 
-def test_longest_earlier_matches():
+def test_earlier_matches():
     rng = random.Random(7)
-    data = np.frombuffer("".join(rng.choices("ab", k=300)).encode(), np.uint8)
-    order = repeats.SuffixOrder(data, 10)
-    found = repeats.longest_earlier_match(order, np.arange(290), np.arange(290))
+    data = np.frombuffer("".join(rng.choices("ab", (9, 1), k=2000)).encode(), np.uint8)
     text = data.tobytes()
-    for at in range(290):
-        best = max((next((n for n in range(10) if text[at + n] != text[b + n]), 10) for b in range(at)), default=0)
-        assert found[at] == best
+    for length in (8, 10, 33):
+        ranks = repeats.suffix_ranks(data, length)[:-length]
+        first = {}
+        for at, match in enumerate(repeats.earlier_matches(ranks).tolist()):
+            window = text[at:at + length]
+            assert (match >= 0) == (window in first)
+            assert match < at and (match < 0 or text[match:match + length] == window)
+            first.setdefault(window, at)
+        windows = [text[at:at + length] for at in range(len(ranks))]
+        assert [windows[k] for k in np.argsort(ranks, kind="stable")] == sorted(windows)
 
 
 def test_no_texts(spark):
