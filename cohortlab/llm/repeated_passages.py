@@ -16,7 +16,7 @@ the same ones form a *fragment*. Equal windows pick equal grams, so
 3. of the other grams, one fragment of each kind is cut from its document, and
    the suffixes of those that share a gram are sorted together.
 
-Grams with more than ``TOGETHER`` fragments, such as the ends of a passage that
+Grams with more than ``TOGETHER`` kinds of fragments, such as the ends of a passage that
 a third of all documents hold, would fill a task. Their windows are counted by
 digest instead, which spreads them over all tasks.
 """
@@ -214,20 +214,22 @@ def _same_text(a: DataFrame, b: DataFrame) -> Column:
 def _compared(kinds: DataFrame, texts: DataFrame, length: int, earlier_only: bool) -> DataFrame:
     """(gram, fragment, windows): the repeated windows in the first fragment of
     each kind, for grams with several kinds."""
-    wanted = (kinds.where("differ").select("first.*", "gram", "fragment", "n").groupBy("doc_id", "text_hash")
-              .agg(F.collect_list(F.struct("gram", "fragment", "start", "width", "n")).alias("wanted")))
+    several = kinds.where("differ").select("first.*", "gram", "fragment")
+    crowded = several.groupBy("gram").agg((F.count(F.lit(1)) > TOGETHER).alias("crowded")).where("crowded")
+    wanted = (several.join(crowded, "gram", "left").groupBy("doc_id", "text_hash")
+              .agg(F.collect_list(F.struct("gram", "fragment", "start", "width", "crowded")).alias("wanted")))
     cut = texts.join(wanted, _same_text(texts, wanted)).select(
         F.coalesce(texts["doc_id"], F.lit(-(1 << 63))).alias("doc_id"), texts["text_hash"], F.transform(
-            "wanted", lambda w: F.struct(w["gram"].alias("gram"), w["fragment"].alias("fragment"), w["n"].alias("n"),
+            "wanted", lambda w: F.struct(w["gram"].alias("gram"), w["fragment"].alias("fragment"), w["crowded"].alias("crowded"),
                                          w["start"].alias("start"), F.substring(
                 F.col("data"), w["start"] + 1, w["width"] + length - 1).alias("bytes"))).alias("cut"))
     cut = cut.select("doc_id", "text_hash", F.inline("cut"))
-    few = (cut.where(F.col("n") <= TOGETHER).repartition("gram").sortWithinPartitions("gram")
+    few = (cut.where("crowded is null").repartition("gram").sortWithinPartitions("gram")
            .select("gram", "fragment", "doc_id", "text_hash", "start", "bytes")
            .mapInArrow(_sorted_together(length, earlier_only, PIECE), "gram long, fragment long, windows array<int>"))
     windows = F.transform(F.sequence(F.lit(0), F.length("bytes") - length),
                           lambda i: F.substring(F.col("bytes"), i + 1, F.lit(length)))
-    many = (cut.where(F.col("n") > TOGETHER)
+    many = (cut.where("crowded")
             .select("doc_id", "text_hash", "start", "gram", "fragment", F.posexplode(windows).alias("window", "bytes"))
             .withColumn("digest", F.xxhash64("bytes")).withColumn("check", F.hash("bytes")).drop("bytes")
             .withColumn("place", F.struct("doc_id", "text_hash", F.col("start") + F.col("window"))))
@@ -282,10 +284,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     pieces = texts.mapInArrow(_fragment_rows(length, min(GRAM, length), PIECE), FRAGMENTS)
     grams = pieces.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("fragment").alias("low"),
                                        F.max("fragment").alias("high")).where("n > 1")
-    found = _join_counted(pieces, grams.selectExpr("gram", "n", "low != high as differ"), ["gram"], "n").checkpoint()
+    found = _join_counted(pieces, grams.selectExpr("gram", "n", "low != high as differ"), ["gram"], "n").drop("n").checkpoint()
     place = F.struct("doc_id", "text_hash", "start", "width")
     kinds = found.groupBy("gram", "fragment").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"), F.max("n").alias("n"), F.max("differ").alias("differ"))
+        F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"), F.max("differ").alias("differ"))
     texts = texts.select("doc_id", "text_hash", F.col("text").cast("binary").alias("data"))
     compared = _compared(kinds, texts, length, keep_first)
     facts = kinds.join(compared, ["gram", "fragment"], "left").select("gram", "fragment", "copies", "first", "windows")
