@@ -3,12 +3,18 @@
 The stages drop toxic documents, leave one document of each group of near
 duplicates, drop documents that quote the benchmark, blank out credentials and
 pack what is left. Every stage reads the table that the one before it wrote.
-Rows with a null id pass every stage that decides by id.
+
+Stages judge rows, not ids: rows that repeat an id or have none are judged by
+their own text. Null and empty texts are neither toxic, nor copies, nor quotes,
+and stay. An empty table gives an empty one, and other columns, whatever their
+names, stay as they are until packing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import decontamination, near_duplicates, packing, secret_scan, toxicity
@@ -17,30 +23,32 @@ from cohortlab.session import scratch_path
 from cohortlab.sources.tables import load_table
 
 
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` lists. It is given every row's
+    text under a ``doc_id`` of its own: the row's place in the table."""
+    row = "_row"
+    while row in docs.columns:
+        row = "_" + row
+    rows = docs.withColumn(row, F.monotonically_increasing_id())
+    dropped = rejected(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row)).distinct()
+    return rows.join(dropped, row, "left_anti").drop(row).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents with a toxicity score under one half."""
     model = toxicity.train(docs, load_table(spark, sf_dir, "labels"))
-    toxic = toxicity.score_toxicity(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, lambda texts: toxicity.score_toxicity(texts, model).where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group, and one of the rows that repeat its id."""
-    groups = near_duplicates.near_duplicates(docs)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    once = left.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    first = Window.partitionBy("doc_id").orderBy(*docs.columns)
-    again = (left.join(repeated, "doc_id", "left_semi").withColumn("_row", F.row_number().over(first))
-             .where("_row = 1").select(docs.columns))
-    return once.union(again)
+    """Keep the first row of each group."""
+    return _without(docs, lambda texts: near_duplicates.near_duplicates(texts).where("not kept"))
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that quote no benchmark item."""
-    leaks = decontamination.benchmark_matches(docs, load_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    benchmark = load_table(spark, sf_dir, "benchmark")
+    return _without(docs, lambda texts: decontamination.benchmark_matches(texts, benchmark))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
