@@ -237,11 +237,12 @@ def _related_side_by_side(tokens: DataFrame, corpus: Corpus) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = 0
         for batch in batches:
-            path = [paths(heaviest_terms(docs, held.value), posted.value) for docs in _blocks(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.concatenate([*path, np.zeros(0, np.int64)])),
-                 pa.array(np.arange(place, place + len(batch)))], ["doc_id", "ids", "path", "place"])
-            place += len(batch)
+            for at, docs in enumerate(_blocks(batch.column(1))):
+                part = batch.slice(at * BLOCK, BLOCK)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(paths(heaviest_terms(docs, held.value), posted.value)),
+                     pa.array(np.arange(place, place + len(part)))], ["doc_id", "ids", "path", "place"])
+                place += len(part)
 
     # The place divides large groups of equal documents among tasks.
     return (tokens.mapInArrow(run, "doc_id long, ids binary, path long, place long")

@@ -23,7 +23,7 @@ from cohortlab.llm.textscan import WHITE_SPACE, span_hashes, word_bounds
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 OTHER_BLANKS = r"[\x85\xa0  -     　]"
 SUFFIX = "</w>"
-MOST_KEPT = 2_000_000
+MOST_KEPT = 250_000  # words, about 100 MB
 
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _STOP = np.array([chr(b) in ".,;:!?" for b in range(256)])
