@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="cohortlab")
     parser.add_argument("job", choices=["activity-report", "text-report", "current-records",
                                         "performance-report", "purchase-tree", "sentiment", "pca",
-                                        "domain-check", *STREAMS])
+                                        "domain-check", "monitor", *STREAMS])
     parser.add_argument("data_dir")
     parser.add_argument("out")
     parser.add_argument("--files", default="*.parquet",
@@ -83,9 +83,10 @@ def main(argv: list[str] | None = None) -> None:
         run_example_domain_check(spark, args.data_dir, os.path.join(args.out, "quarantine"))
     else:
         from cohortlab.streaming import log_stream as S
+        from cohortlab.streaming.monitor import start_activity_monitor
         progress = os.path.join(checkpoint_root(spark), f"{args.job}-progress",
                                 os.path.basename(os.path.normpath(args.out)))
-        start = getattr(S, STREAMS[args.job])
+        start = start_activity_monitor if args.job == "monitor" else getattr(S, STREAMS[args.job])
         query = start(spark, S.read_log_stream(spark, args.data_dir, args.files), args.out, progress,
                       available_now=args.every is None, processing_time=args.every)
         query.awaitTermination()
