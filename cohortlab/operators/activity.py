@@ -327,3 +327,62 @@ def weekly_class_activity(events: DataFrame, rosters: DataFrame) -> DataFrame:
                  F.sum("submissions").alias("submissions"))
             .join(sizes, "class_id")
             .select("class_id", "week_start", "enrolled", "active_students", "logins", "submissions"))
+
+
+def _real_date(date: Column | str = "date") -> Column:
+    """The date that a line carries; null unless it is a day of the calendar in ASCII digits."""
+    return F.when(F.col(date).rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(date, "yyyy-MM-dd"))
+
+
+def peak_load(sessions: DataFrame) -> DataFrame:
+    """Per date the most students logged in during one minute, and the first such
+    minute: (date, sessions, students, peak_students, peak_time).
+
+    ``sessions`` is the result of :func:`session_lengths`. A session fills its
+    minutes from login to logout, both included. Where one ends in the minute in
+    which the student's next begins, the student counts once. Sessions become
+    steps up and down that are summed per minute, so a date has 1,441 rows at most
+    before its running total is taken.
+    """
+    def minute(time):
+        return F.substring(time, 1, 2).cast("int") * 60 + F.substring(time, 4, 2).cast("int")
+
+    earlier = Window.partitionBy("student_id", "date").orderBy("login_time", "logout_time").rowsBetween(
+        Window.unboundedPreceding, -1)
+    filled = sessions.select("student_id", "date", "login_time", "logout_time",
+                             F.max("logout_time").over(earlier).alias("before")).select(
+        "date", F.col("before").isNull().cast("int").alias("first"), minute(F.col("logout_time")).alias("stop"),
+        F.greatest(minute(F.col("login_time")), minute(F.col("before")) + 1).alias("start"))
+    present = (F.col("start") <= F.col("stop")).cast("int")
+    steps = F.array(
+        F.struct(F.col("start").alias("minute"), present.alias("step"), F.lit(1).alias("session"), F.col("first")),
+        F.struct((F.col("stop") + 1).alias("minute"), (-present).alias("step"), F.lit(0).alias("session"), F.lit(0).alias("first")))
+    minutes = filled.select("date", F.inline(steps)).groupBy("date", "minute").agg(
+        *[F.sum(c).alias(c) for c in ("step", "session", "first")])
+    so_far = Window.partitionBy("date").orderBy("minute")
+    peak = F.max(F.struct("there", (-F.col("minute")).alias("minute")))
+    return (minutes.withColumn("there", F.sum("step").over(so_far)).groupBy("date")
+            .agg(F.sum("session").alias("sessions"), F.sum("first").alias("students"), peak.alias("peak"))
+            .select("date", "sessions", "students", F.col("peak.there").alias("peak_students"),
+                    F.format_string("%02d:%02d", F.floor(-F.col("peak.minute") / 60), -F.col("peak.minute") % 60).alias("peak_time")))
+
+
+def inactivity(events: DataFrame, rosters: DataFrame, today) -> DataFrame:
+    """How long each enrolled student has been silent up to the date ``today``:
+    (student_id, active_days, last_active, days_silent, longest_gap).
+
+    Days follow the date that a line carries; dates that are not real or lie after
+    ``today`` are left out. ``longest_gap`` is the largest number of days from one
+    active day to the next, null with fewer than two. Students without lines have
+    no active days and null in the rest. Lines are reduced to one row per student
+    and day first, so that a busy student costs no more than a quiet one.
+    """
+    days = (events.select("student_id", _real_date().alias("day")).where(F.col("day") <= F.lit(today))
+            .distinct())
+    before = F.lag("day").over(Window.partitionBy("student_id").orderBy("day"))
+    seen = (days.withColumn("gap", F.date_diff("day", before)).groupBy("student_id")
+            .agg(F.count(F.lit(1)).alias("active_days"), F.max("day").alias("last_active"), F.max("gap").alias("longest_gap")))
+    return (rosters.select("student_id").distinct().join(seen, "student_id", "left")
+            .select("student_id", F.coalesce("active_days", F.lit(0)).cast("long").alias("active_days"), "last_active",
+                    F.date_diff(F.lit(today), F.col("last_active")).cast("long").alias("days_silent"),
+                    F.col("longest_gap").cast("long").alias("longest_gap")))

@@ -195,3 +195,31 @@ def risk_changes(records: DataFrame) -> DataFrame:
             .where(F.col("before").isNotNull() & ~F.col("before.risk").eqNullSafe(F.col("risk")))
             .select("record_id", "student_id", "recorded_at", F.col("before.risk").alias("previous_risk"), "risk",
                     F.col("before.average").alias("previous_average"), "average"))
+
+
+MEASURES = ("assignment", "test", "attendance", "hours")
+
+
+def record_faults(records: DataFrame, least: int = 0, most: int = 100) -> DataFrame:
+    """One row per measure that is missing or outside ``least`` to ``most``:
+    (record_id, student_id, measure, value, fault)."""
+    faults = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"),
+                       F.when(F.col(m).isNull(), "missing").when(~F.col(m).between(least, most), "out of range").alias("fault"))
+              for m in MEASURES]
+    return records.select("record_id", "student_id", F.inline(F.array(*faults))).where(F.col("fault").isNotNull())
+
+
+def write_checked_records(records: DataFrame, folder: str, least: int = 0, most: int = 100) -> DataFrame:
+    """Sort whole records into two tables, ``folder/status=accepted`` and
+    ``folder/status=quarantine``, in one pass, and read both with their ``status``.
+
+    A record is accepted if every measure lies from ``least`` to ``most``. Rows
+    loaded twice are written once. Both tables are replaced together.
+    """
+    sound = F.lit(True)
+    for m in MEASURES:
+        sound = sound & F.coalesce(F.col(m).between(least, most), F.lit(False))
+    status = F.when(sound, "accepted").otherwise("quarantine")
+    checked = records.distinct().withColumn("status", status)
+    checked.write.mode("overwrite").partitionBy("status").parquet(folder)
+    return records.sparkSession.read.schema(checked.schema).parquet(folder)

@@ -7,6 +7,7 @@ Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.operators import activity as A
 from cohortlab.operators.reports import activity_report as _report_lines
@@ -114,6 +115,17 @@ def student_session_lengths(spark, data_dir):
     return A.session_lengths(events(spark, data_dir))
 
 
+def portal_peak_load(spark, data_dir):
+    return A.peak_load(student_session_lengths(spark, data_dir))
+
+
+def student_inactivity(spark, data_dir):
+    """Silence is measured up to the day (UTC) on which the latest line arrived."""
+    arrived = load_table(spark, data_dir, "activity_log").agg(F.max("received_at").alias("last"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("last") / 86400).cast("int"))
+    return A.inactivity(events(spark, data_dir), load_table(spark, data_dir, "class_rosters"), arrived.select(day).first()[0])
+
+
 # The same results stated in DuckDB SQL over the raw tables; the tests compare
 # the Spark jobs with them. RE2's \s is ASCII-only, so Unicode white space is listed.
 _WS = r"[\t\n\x{0b}\f\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -220,3 +232,39 @@ k AS (SELECT student_id, name, activity, date, time, min(seq) AS first_seq
 SELECT e.seq, k.first_seq, e.student_id, e.activity, e.date, e.time
 FROM e JOIN k USING (student_id, name, activity, date, time)
 WHERE e.seq <> k.first_seq"""
+
+_MINUTE = "(substr({0}, 1, 2)::INT * 60 + substr({0}, 4, 2)::INT)"
+
+STUDENT_SESSION_LENGTHS_SQL = f"""
+WITH once AS (
+  SELECT student_id, date, time, activity, min(seq) AS seq FROM ({PARSED_EVENTS_SQL})
+  WHERE activity IN ('LOGIN', 'LOGOUT') AND try_cast(date AS DATE) IS NOT NULL
+    AND regexp_full_match(date, '[0-9-]+') AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]')
+  GROUP BY ALL),
+paired AS (
+  SELECT *, lead(activity) OVER w AS next_activity, lead(time) OVER w AS logout_time FROM once
+  WINDOW w AS (PARTITION BY student_id, date ORDER BY time, seq))
+SELECT student_id, date, time AS login_time, logout_time,
+       ({_MINUTE.format("logout_time")} - {_MINUTE.format("time")})::BIGINT AS minutes
+FROM paired WHERE activity = 'LOGIN' AND next_activity = 'LOGOUT'"""
+
+PORTAL_PEAK_LOAD_SQL = f"""
+WITH s AS ({STUDENT_SESSION_LENGTHS_SQL}),
+m AS (SELECT date, minute, count(DISTINCT student_id) AS there FROM (
+        SELECT date, student_id, unnest(range({_MINUTE.format("login_time")}, {_MINUTE.format("logout_time")} + 1)) AS minute FROM s)
+      GROUP BY date, minute),
+p AS (SELECT date, max(there) AS peak_students, arg_min(minute, (-there, minute)) AS minute FROM m GROUP BY date)
+SELECT date, count(*)::BIGINT AS sessions, count(DISTINCT student_id)::BIGINT AS students,
+       any_value(peak_students)::BIGINT AS peak_students,
+       any_value(printf('%02d:%02d', minute // 60, minute % 60)) AS peak_time
+FROM s JOIN p USING (date) GROUP BY date"""
+
+STUDENT_INACTIVITY_SQL = f"""
+WITH today AS (SELECT max(received_at AT TIME ZONE 'UTC')::DATE AS today FROM activity_log),
+days AS (SELECT DISTINCT student_id, try_cast(date AS DATE) AS day FROM ({PARSED_EVENTS_SQL}), today
+         WHERE regexp_full_match(date, '[0-9-]+') AND try_cast(date AS DATE) <= today),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY student_id ORDER BY day) AS gap FROM days),
+seen AS (SELECT student_id, count(*) AS n, max(day) AS last_active, max(gap) AS longest_gap FROM gaps GROUP BY student_id)
+SELECT r.student_id, coalesce(n, 0)::BIGINT AS active_days, last_active, (today - last_active)::BIGINT AS days_silent,
+       longest_gap::BIGINT AS longest_gap
+FROM (SELECT DISTINCT student_id FROM class_rosters) r LEFT JOIN seen USING (student_id), today"""

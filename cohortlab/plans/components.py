@@ -7,6 +7,7 @@ import os
 from pyspark.sql import SparkSession
 
 from cohortlab.operators import pca as C
+from cohortlab.operators.imputation import estimate_missing
 from cohortlab.sources.tables import load_table
 
 SCORE_FEATURES = ["quiz", "lab", "midterm", "final_exam"]
@@ -64,6 +65,10 @@ def pca_analysis(spark, data_dir):
     return pca_scores(spark, data_dir)
 
 
+def missing_score_estimates(spark, data_dir):
+    return estimate_missing(load_table(spark, data_dir, "assessment_scores"), SCORE_FEATURES, ["score_id", "student_id"])
+
+
 def run_pca_analysis(spark: SparkSession, data_dir: str, out_dir: str):
     """Fit once and write means, covariance, components, scree and scores."""
     rows, model = _scores(spark, data_dir)

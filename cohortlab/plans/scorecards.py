@@ -10,7 +10,7 @@ from cohortlab.operators.reports import performance_report as _report
 from cohortlab.operators.reports import write_reports_by_key
 from cohortlab.plans.activity import PARSED_EVENTS_SQL, events
 from cohortlab.sources.current import merge_current_records
-from cohortlab.session import ensure_checkpoint_dir
+from cohortlab.session import ensure_checkpoint_dir, scratch_path
 from cohortlab.sources.tables import load_table
 
 
@@ -47,6 +47,17 @@ def class_weekly_activity(spark, data_dir):
     return A.weekly_class_activity(events(spark, data_dir), rosters(spark, data_dir))
 
 
+def run_record_check(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write accepted and faulty records to two tables under ``out_dir`` and
+    return the faults."""
+    checked = P.write_checked_records(records(spark, data_dir), out_dir)
+    return P.record_faults(checked.where("status = 'quarantine'"))
+
+
+def student_record_check(spark, data_dir):
+    return run_record_check(spark, data_dir, scratch_path(spark, "record-check"))
+
+
 def average_score(spark, data_dir):
     return P.average_score(latest_student_records(spark, data_dir))
 
@@ -207,3 +218,8 @@ SELECT class_id, week_start, any_value(n) AS enrolled, count(DISTINCT student_id
 FROM enrolled JOIN lines USING (student_id)
 JOIN (SELECT class_id, count(*)::BIGINT AS n FROM enrolled GROUP BY class_id) USING (class_id)
 GROUP BY class_id, week_start"""
+
+STUDENT_RECORD_CHECK_SQL = "\nUNION ALL\n".join(f"""
+SELECT record_id, student_id, '{m}' AS measure, {m} AS value,
+       CASE WHEN {m} IS NULL THEN 'missing' ELSE 'out of range' END AS fault
+FROM (SELECT DISTINCT * FROM student_records) WHERE {m} IS NULL OR {m} NOT BETWEEN 0 AND 100""" for m in P.MEASURES)

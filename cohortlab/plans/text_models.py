@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import bayes as N
 from cohortlab.operators import features as FE
 from cohortlab.operators import metrics as E
+from cohortlab.operators.daily_filter import daily_predictions
 from cohortlab.sources.tables import load_table
 
 
@@ -83,6 +84,13 @@ def spam_cross_validation(spark, data_dir):
     return N.cross_validate(messages(spark, data_dir), label_col="spam_label")
 
 
+def daily_spam_filter(spark, data_dir):
+    """Every message labelled by what was known before its day (UTC)."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / 86400).cast("int"))
+    found = daily_predictions(messages(spark, data_dir).withColumn("day", day), "day", "spam_label", keep=("msg_id",))
+    return found.select("msg_id", "day", F.col("label").alias("spam_label"), F.col("training").alias("training_messages"), "prediction")
+
+
 @dataclass
 class SentimentRun:
     model: N.NaiveBayesModel
