@@ -34,10 +34,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, with shards of nearly equal bytes."""
-    placed = sharding.with_slots(load_table(spark, data_dir, "documents"), SHARDS)
-    slots = sharding.balance(sharding.slot_weights(placed), SHARDS)
-    slot_map = sharding.write_map(spark, slots, scratch_path(spark, "slot-map"), 1)
-    return sharding.place(placed, slot_map).select(
+    placed = sharding.shard_documents(load_table(spark, data_dir, "documents"), scratch_path(spark, "slot-map"), SHARDS)
+    return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 
