@@ -37,8 +37,9 @@ MIN_MATCHES = 16
 BLOCK = 256
 
 _rng = np.random.default_rng(7)
-_FACTORS = _rng.integers(0, 1 << 31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_MASKS = _rng.integers(0, 1 << 32, COORDINATES, dtype=np.uint32)
+_FACTORS = _rng.integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_MASKS = _rng.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
+_PART = 4096
 _ORDER = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -66,9 +67,12 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The minimum of every coordinate's hash over a set that is not empty."""
-    high = (shingles >> np.uint64(32)).astype(np.uint32)
-    return ((high[:, None] ^ _MASKS) * _FACTORS).min(axis=0)
+    """The minimum of every coordinate's hash over a set that is not empty.
+
+    Hashes have 64 bits, so that texts with nothing in common share a value by
+    chance hardly ever, however many there are."""
+    parts = range(0, len(shingles), _PART)
+    return np.min([((shingles[k:k + _PART, None] ^ _MASKS) * _FACTORS).min(axis=0) for k in parts], axis=0)
 
 
 def _sketches(words: int):
@@ -79,10 +83,10 @@ def _sketches(words: int):
                 sizes.append(len(found))
                 keys.append(found.sum(dtype=np.uint64).tobytes()
                             + np.bitwise_xor.reduce(mix(found), initial=np.uint64(0)).tobytes())
-                signatures.append(signature(found).view(np.int32) if len(found) else None)
+                signatures.append(signature(found).view(np.int64) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(signatures, pa.list_(pa.int32()))],
+                 pa.array(signatures, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "signature"])
     return run
 
@@ -90,7 +94,7 @@ def _sketches(words: int):
 def _candidates(classes: DataFrame) -> DataFrame:
     """Connect classes that share a pair within the prefixes of both."""
     postings = classes.select("rep", F.posexplode("signature")).select(
-        "rep", (F.shiftleft(F.col("pos").cast("long"), 32) + F.col("col")).alias("pair"))
+        "rep", F.xxhash64("pos", "col").alias("pair"))
     shared = postings.groupBy("pair").agg(
         F.count(F.lit(1)).alias("n"), F.min("rep").alias("first")).where("n > 1")
     own = Window.partitionBy("rep")
@@ -176,7 +180,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = texts.mapInArrow(
         _sketches(words),
-        "doc_id long, n_shingles long, set_key binary, signature array<int>").checkpoint()
+        "doc_id long, n_shingles long, set_key binary, signature array<long>").checkpoint()
     members = sketches.where("n_shingles > 0 and doc_id is not null")
     reps = members.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     classes = members.withColumnRenamed("doc_id", "rep").join(
