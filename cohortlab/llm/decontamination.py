@@ -13,6 +13,7 @@ White space counts as single blanks and A-Z as lower case on both sides.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +27,14 @@ from cohortlab.session import ship_package
 Q = 8
 STEP = 4
 WINDOW = 96
-MIN_ITEM = 24
+MIN_ITEM = Q + STEP - 1
+EXACT_BELOW = 24
 EDIT_SHARE = 0.06
 BLOCK_BYTES = 4 << 20
 
 _FOLD = LOWER.copy()
 _FOLD[WHITE_SPACE] = 32
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 20
 
 
 def fold(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +57,8 @@ def qgrams(data: np.ndarray, step: int = 1) -> np.ndarray:
 
 
 def budget(length: int) -> int:
-    """Edits allowed in a window of ``length`` bytes."""
-    return int(EDIT_SHARE * length)
+    """Edits allowed in a window of ``length`` bytes; none in a short item."""
+    return int(EDIT_SHARE * length) if length >= EXACT_BELOW else 0
 
 
 def window_edits(item: np.ndarray, text: np.ndarray, size: int, most: int) -> np.ndarray:
@@ -79,6 +80,13 @@ def window_edits(item: np.ndarray, text: np.ndarray, size: int, most: int) -> np
     return row.min(axis=1)
 
 
+def stands_alone(item: np.ndarray, text: np.ndarray) -> bool:
+    """Whether ``text`` holds ``item`` other than as a part of longer Latin words."""
+    first, last = (b"(?<![0-9a-z])" if chr(item[0]).isalnum() and item[0] < 128 else b"",
+                   b"(?![0-9a-z])" if chr(item[-1]).isalnum() and item[-1] < 128 else b"")
+    return re.search(first + re.escape(item.tobytes()) + last, text.tobytes()) is not None
+
+
 class BenchmarkIndex:
     """The q-grams of some benchmark items. A window starts at each of their bytes."""
 
@@ -96,16 +104,17 @@ class BenchmarkIndex:
         grams = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(grams, kind="stable")
         self.grams, self.owner, self.place = grams[order], owner[order], place[order]
-        self.filter = np.zeros(1 << _FILTER_BITS, bool)
+        # Eight places or more for each q-gram, so that few others pass.
+        self.shift = np.uint64(64 - max(20, (8 * len(grams)).bit_length()))
+        self.filter = np.zeros(1 << (64 - int(self.shift)), bool)
         self.filter[self._slot(self.grams)] = True
         self.size = np.array([min(len(t), WINDOW) for t in self.texts], int)
         self.edits = np.array([budget(n) for n in self.size], int)
         self.need = np.maximum(1, (self.size - self.edits - Q + 1) // STEP - Q // STEP * self.edits)
         self.longest = max(map(len, self.texts), default=0)
 
-    @staticmethod
-    def _slot(grams: np.ndarray) -> np.ndarray:
-        return (grams * _MULTIPLIER) >> np.uint64(64 - _FILTER_BITS)
+    def _slot(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * _MULTIPLIER) >> self.shift
 
     def _regions(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, diagonal, first window, last window) wherever some
@@ -160,7 +169,7 @@ class BenchmarkIndex:
             part = np.full(b - a, 255, np.uint8)  # no byte of UTF-8
             part[max(start - a, 0):max(min(stop, b) - a, 0)] = data[max(start, a):max(min(stop, b), max(start, a))]
             edits = window_edits(item, part, size, most)
-            if edits.min() <= most:
+            if edits.min() <= most and (size >= EXACT_BELOW or stands_alone(item, data[start:stop])):
                 best = found.setdefault((text, k), np.full(len(self.texts[k]) - size + 1, most + 1))
                 best[low:high + 1] = np.minimum(best[low:high + 1], edits)
         for (text, k), best in found.items():
@@ -185,8 +194,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``windows`` counts the item's windows that match (one starts at each byte)
     and ``edits`` is the smallest number of edits among them. A quotation counts from one window
-    (``WINDOW`` bytes, or the whole of a shorter item) on; items under
-    ``MIN_ITEM`` bytes are too short to tell and are left out. Null and empty
+    (``WINDOW`` bytes, or the whole of a shorter item) on. Items under
+    ``EXACT_BELOW`` bytes must stand in the text as they are, between words; those
+    under ``MIN_ITEM`` bytes, a word or two, are too short to tell and are left out. Null and empty
     texts match nothing. A benchmark of any size is searched in blocks.
     """
     spark = docs.sparkSession
