@@ -24,6 +24,7 @@ BITS = 18
 STEM_BYTES = 5
 FACTORS = 4
 TRAINING_ROWS = 4000
+PAIRED_TERMS = 2000
 
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +70,39 @@ def telling_terms(texts: list[np.ndarray], labels: np.ndarray, least: float = 3.
     return np.abs(ratio) >= least * np.sqrt(1 / toxic + 1 / clean)
 
 
+def telling_pairs(texts: list[np.ndarray], labels: np.ndarray, least: float = 6.0) -> np.ndarray:
+    """Which terms tell only together with another: those whose joint effect on
+    the log odds differs from the sum of both by ``least`` standard errors.
+
+    Pairs are sought among the ``PAIRED_TERMS`` terms that stand in most texts,
+    whatever these are labelled."""
+    size = 1 << BITS
+    common = np.argsort(-np.bincount(np.concatenate(texts), minlength=size), kind="stable")[:PAIRED_TERMS]
+    place = np.full(size, -1)
+    place[common] = np.arange(len(common))
+    effect = error = 0.0
+    for kind, sign in ((1, 1), (0, -1)):
+        chosen = [place[t] for t, y in zip(texts, labels) if y == kind]
+        held = np.zeros((len(chosen), len(common)), np.float32)
+        for row, at in zip(held, chosen):
+            row[at[at >= 0]] = 1
+        both, single = (held.T @ held).astype(float), held.sum(axis=0, dtype=float)
+        first, second = single[:, None] - both, single[None, :] - both
+        for counts, way in ((both, 1), (first, -1), (second, -1), (len(chosen) - both - first - second, 1)):
+            effect = effect + sign * way * np.log(counts + 0.5)
+            error = error + 1 / (counts + 0.5)
+    np.fill_diagonal(effect, 0)
+    found = np.zeros(size, bool)
+    found[common[(np.abs(effect) >= least * np.sqrt(error)).any(axis=1)]] = True
+    return found
+
+
 def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 20, batch: int = 64,
         rate: float = 0.2, decay: float = 1e-3, seed: int = 1) -> FactorizationMachine:
     """Fit by AdaGrad on the log loss. ``texts`` holds each text's terms.
 
-    Only telling terms get weights, so that the many others of a long text add
-    nothing. With labels of one kind only, every score is near that label.
+    Only terms that tell by themselves or with another get weights, so that the
+    many others of a long text add nothing. With labels of one kind only, every score is near that label.
     """
     rng = np.random.default_rng(seed)
     size = 1 << BITS
@@ -83,7 +111,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 20, batch: in
                                  np.zeros((FACTORS, size)))
     if len(set(labels.tolist())) < 2:
         return model
-    telling = telling_terms(texts, labels)
+    telling = telling_terms(texts, labels) | telling_pairs(texts, labels)
     texts = [t[telling[t]] for t in texts]
     model.vectors[:, telling] = rng.normal(0, 0.05, (FACTORS, telling.sum()))
     seen_w, seen_v, seen_b = np.full(size, 1e-2), np.full((FACTORS, size), 1e-2), 1e-2

@@ -75,6 +75,12 @@ def brute_groups(rows, n, similarity):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_unrelated_texts_share_no_coordinate():
+    rng = np.random.default_rng(5)
+    seen = np.array([near_duplicates.signature(rng.integers(0, 1 << 63, 50, dtype=np.uint64)) for _ in range(20000)])
+    assert all(len(np.unique(column)) == len(seen) for column in seen.T)
+
+
 @pytest.mark.parametrize("block", [256, 8])
 def test_near_duplicates_match_brute_force(docs, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
@@ -193,6 +199,26 @@ def test_a_text_on_a_third_of_all_rows_is_divided(spark):
     assert max(loads) - min(loads) < 0.02 * max(loads)
 
 
+def test_copies_share_a_shard_and_stay_when_one_is_added(spark, scratch_dir):
+    docs = spark.range(6000).selectExpr(
+        "id as doc_id", "case when id % 3 = 0 then 'same text' when id % 3 = 1 then concat('text ', id % 500) else concat('t', id) end as text")
+    before, after = ({r["doc_id"]: (r["text_crc32"], r["shard"], r["slot"]) for r in sharding.shard_documents(docs, scratch_dir, n).collect()}
+                     for n in (8, 9))
+    hot = zlib.crc32(b"same text")
+    for placed, shards in ((before, 8), (after, 9)):
+        homes, slots = defaultdict(set), defaultdict(list)
+        for crc, shard, slot in placed.values():
+            homes[crc].add(shard)
+            slots[shard].append(slot)
+        assert all(len(s) == 1 for crc, s in homes.items() if crc != hot) and len(homes[hot]) == shards
+        assert len(slots) == shards and all(sorted(s) == list(range(len(s))) for s in slots.values())
+        loads = [sum(len(r["text"]) + 1 for r in docs.collect() if placed[r["doc_id"]][1] == k) for k in range(shards)]
+        assert max(loads) - min(loads) < 0.03 * max(loads)
+    moved = [k for k in before if before[k][1] != after[k][1]]
+    assert len(moved) < len(before) / 9 * 1.4 and sum(after[k][1] == 8 for k in moved) > 0.85 * len(moved)
+    assert sharding.read_heavy_texts(spark, scratch_dir, 1).items() <= sharding.read_heavy_texts(spark, scratch_dir, 2).items()
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_topk, "BLOCK_ROWS", 100)
     rng = np.random.default_rng(4)
@@ -300,6 +326,24 @@ def test_toxicity_learns_what_texts_share_and_pairs_of_terms(spark):
     assert np.mean([(r["score"] >= 0.5) == (r["toxic"] == 1) for r in found]) > 0.97
 
 
+def test_toxicity_learns_what_no_linear_model_can(spark):
+    rng = random.Random(9)
+    rows = []
+    for k in range(2000):
+        one, other = rng.random() < 0.5, rng.random() < 0.5
+        rows.append((k, words(rng, 40, 500) + " blockhead" * one + " islanders" * other, int(one != other)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(frame.drop("toxic"), frame.where("doc_id < 1500").select("doc_id", "toxic"))
+
+    def accuracy():
+        found = toxicity.score_toxicity(frame, model).join(frame, "doc_id").where("doc_id >= 1500").collect()
+        return np.mean([(r["score"] >= 0.5) == (r["toxic"] == 1) for r in found])
+
+    assert accuracy() > 0.95
+    model.vectors[:] = 0
+    assert accuracy() < 0.8
+
+
 def test_quotes_are_found_within_the_edit_budget(spark):
     rng = random.Random(8)
     item = words(rng, 60, 10 ** 6)
@@ -316,6 +360,16 @@ def test_quotes_are_found_within_the_edit_budget(spark):
     assert decontamination.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_matched_exactly(spark):
+    docs = spark.createDataFrame(
+        [(1, "x \u91cf\u5b50\u529b\u5b66\u5165\u9580\u7bc7\u3002"), (2, "Name the  CAPITAL\nof Peru."), (3, "rename the capital of peru"),
+         (4, "name the capitol of peru"), (5, "the capital")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "\u91cf\u5b50\u529b\u5b66\u5165\u9580\u7bc7"), (2, "name the capital of"), (3, "capital")],
+                                  "item_id long, text string")
+    found = decontamination.benchmark_matches(docs, bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2)}
+
+
 def test_every_stretch_of_a_window_is_found():
     rng = random.Random(12)
     items = [words(rng, 60, 10 ** 6) for _ in range(3)] + ["a short item of forty bytes, more or less"]
