@@ -70,7 +70,7 @@ def telling_terms(texts: list[np.ndarray], labels: np.ndarray, least: float = 3.
     return np.abs(ratio) >= least * np.sqrt(1 / toxic + 1 / clean)
 
 
-def telling_pairs(texts: list[np.ndarray], labels: np.ndarray, least: float = 6.0) -> np.ndarray:
+def telling_pairs(texts: list[np.ndarray], labels: np.ndarray, least: float = 8.0) -> np.ndarray:
     """Which terms tell only together with another: those whose joint effect on
     the log odds differs from the sum of both by ``least`` standard errors.
 
