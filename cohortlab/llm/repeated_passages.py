@@ -111,18 +111,21 @@ def _fragment_rows(length: int, gram_size: int, piece: int):
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """Rank of every suffix of ``data`` by its first ``length`` bytes, 8 or more.
 
-    Suffixes that share these bytes have equal ranks. Ranks by 8 bytes double
-    their reach in every round."""
+    Suffixes that share these bytes have equal ranks. Ranks by 8 bytes treble
+    their reach in every round, or double it where three do not fit one number."""
     padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
     words = np.zeros(len(data) + length, np.uint64)
     for k in range(8):
         words = (words << np.uint64(8)) | padded[k:k + len(words)]
     rank, reach = np.unique(words, return_inverse=True)[1], 8
     while reach < length:
-        step = min(reach, length - reach)
-        after = np.zeros_like(rank)
-        after[:len(rank) - step] = rank[step:]
-        rank, reach = np.unique(rank * (int(rank.max()) + 1) + after, return_inverse=True)[1], reach + step
+        kinds, joined, own = int(rank.max(initial=0)) + 1, rank, reach
+        for _ in range(2 if kinds < 1 << 21 else 1):
+            step = min(reach, length - own)
+            after = np.zeros_like(rank)
+            after[:len(rank) - (own - reach + step)] = rank[own - reach + step:]
+            joined, own = joined * kinds + after, own + step
+        rank, reach = np.unique(joined, return_inverse=True)[1], own
     return rank[:len(data)]
 
 
@@ -167,6 +170,21 @@ def repeated_windows(texts: list[bytes], length: int, earlier_only: bool) -> lis
     return [np.flatnonzero(part) for part in np.split(repeated, begin[1:])]
 
 
+RUNS = pa.struct([("first", pa.int32()), ("last", pa.int32())])
+
+
+def runs_of(windows: list[np.ndarray]) -> pa.Array:
+    """For each sorted array the runs of neighbouring numbers in it."""
+    found = np.concatenate([np.zeros(0, np.int64), *windows]).astype(np.int32)
+    begin = np.cumsum([0, *map(len, windows)])
+    new = np.ones(len(found) + 1, bool)
+    new[1:-1] = np.diff(found) != 1
+    new[begin] = True
+    first = np.flatnonzero(new)
+    runs = pa.StructArray.from_arrays([pa.array(found[first[:-1]]), pa.array(found[first[1:] - 1])], fields=list(RUNS))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(first, begin).astype(np.int32)), runs)
+
+
 def _sorted_together(length: int, earlier_only: bool, piece: int):
     """Compare the fragments of each gram; all rows of a gram are neighbours."""
     def resolve(rows: list[tuple]) -> pa.RecordBatch:
@@ -175,7 +193,7 @@ def _sorted_together(length: int, earlier_only: bool, piece: int):
         found = repeated_windows([r[5] for r in rows], length, earlier_only)
         return pa.RecordBatch.from_arrays(
             [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-             pa.array([f.astype(np.int32) for f in found], pa.list_(pa.int32()))], ["gram", "fragment", "windows"])
+             runs_of(found)], ["gram", "fragment", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -212,8 +230,8 @@ def _same_text(a: DataFrame, b: DataFrame) -> Column:
 
 
 def _compared(kinds: DataFrame, texts: DataFrame, length: int, earlier_only: bool) -> DataFrame:
-    """(gram, fragment, windows): the repeated windows in the first fragment of
-    each kind, for grams with several kinds."""
+    """(gram, fragment, windows): runs of repeated windows in the first fragment
+    of each kind, for grams with several kinds."""
     several = kinds.where("differ").select("first.*", "gram", "fragment")
     crowded = several.groupBy("gram").agg((F.count(F.lit(1)) > TOGETHER).alias("crowded")).where("crowded")
     wanted = (several.join(crowded, "gram", "left").groupBy("doc_id", "text_hash")
@@ -226,7 +244,7 @@ def _compared(kinds: DataFrame, texts: DataFrame, length: int, earlier_only: boo
     cut = cut.select("doc_id", "text_hash", F.inline("cut"))
     few = (cut.where("crowded is null").repartition("gram").sortWithinPartitions("gram")
            .select("gram", "fragment", "doc_id", "text_hash", "start", "bytes")
-           .mapInArrow(_sorted_together(length, earlier_only, PIECE), "gram long, fragment long, windows array<int>"))
+           .mapInArrow(_sorted_together(length, earlier_only, PIECE), "gram long, fragment long, windows array<struct<first:int,last:int>>"))
     windows = F.transform(F.sequence(F.lit(0), F.length("bytes") - length),
                           lambda i: F.substring(F.col("bytes"), i + 1, F.lit(length)))
     many = (cut.where("crowded")
@@ -238,7 +256,7 @@ def _compared(kinds: DataFrame, texts: DataFrame, length: int, earlier_only: boo
     again = _join_counted(many, counted, ["digest", "check"], "copies")
     if earlier_only:
         again = again.where("place != earliest")
-    return few.union(again.groupBy("gram", "fragment").agg(F.collect_list("window")))
+    return few.union(again.groupBy("gram", "fragment").agg(F.collect_list(F.struct(F.col("window").alias("first"), F.col("window").alias("last")))))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,7 +312,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     whole = ~place.eqNullSafe(F.col("first")) if keep_first else F.col("copies") > 1
     spans = F.when(whole, F.array(F.struct(F.col("start"), (F.col("start") + F.col("width") + length - 1).alias("stop")))) \
         .otherwise(F.transform("windows", lambda w: F.struct(
-            (F.col("start") + w).alias("start"), (F.col("start") + w + length).alias("stop"))))
+            (F.col("start") + w["first"]).alias("start"), (F.col("start") + w["last"] + length).alias("stop"))))
     spans = (_join_counted(found, facts, ["gram", "fragment"], "copies").select("doc_id", "text_hash", spans.alias("spans"))
              .groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     return (texts.join(spans, _same_text(texts, spans), "left").select(texts["doc_id"], "data", "spans")
