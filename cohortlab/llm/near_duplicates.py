@@ -5,10 +5,11 @@ Every text becomes the set of its word shingles and a signature of
 class is posted under its (coordinate, value) pairs, rarest pairs first. Two
 signatures that agree in ``MIN_MATCHES`` coordinates must share a pair among
 the first ``COORDINATES - MIN_MATCHES + 1`` of both, so only that prefix is
-joined, and a text whose pairs are mostly its own is skipped at once. Within
-the candidate groups that the postings connect, coinciding coordinates are
-counted and the pairs that reach ``MIN_MATCHES`` are confirmed on the full
-shingle sets.
+joined, and a text whose pairs are mostly its own is skipped at once. Lines that
+many texts have in common can still chain these together, so groups of more than
+``BLOCK`` classes are divided by a join over their rarest shingles. Within the
+candidate groups that are left, coinciding coordinates are counted and the pairs
+that reach ``MIN_MATCHES`` are confirmed on the full shingle sets.
 
 Only links to the smallest connected member leave a group, never all pairs.
 Groups of more than ``BLOCK`` classes are dealt out in blocks that all hold
@@ -91,19 +92,54 @@ def _sketches(words: int):
     return run
 
 
+def _sets(words: int):
+    """The shingles of each text, with its id and component."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s.view(np.int64) for s in shingle_sets(batch.column(2), words)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
+                ["doc_id", "component", "shingles"])
+    return run
+
+
+def _sharing_rare_keys(postings: DataFrame) -> DataFrame:
+    """Connect ids that share a key within the rarest keys of both.
+
+    ``postings`` has an id, its set (``owner``), a key of the set, the set's
+    ``size`` and how many of its keys, rarest first, count (``prefix``)."""
+    shared = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = Window.partitionBy("owner")
+    rare = (postings.join(shared, "key")
+            .withColumn("place", F.row_number().over(own.orderBy("n", "key"))
+                        + F.col("size") - F.count(F.lit(1)).over(own))
+            .where("place <= prefix").select("id", "owner", "key"))
+    first = rare.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return (rare.join(first.drop("n"), "key").withColumn("low", F.min("first").over(own))
+            .select(F.explode(F.array("id", "first")).alias("id"), "low").where("id != low"))
+
+
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Connect classes that share a pair within the prefixes of both."""
-    postings = classes.select("rep", F.posexplode("signature")).select(
-        "rep", F.xxhash64("pos", "col").alias("pair"))
-    shared = postings.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.min("rep").alias("first")).where("n > 1")
-    own = Window.partitionBy("rep")
-    return (postings.join(shared, "pair")
-            .withColumn("place", F.row_number().over(own.orderBy("n", "pair"))
-                        + COORDINATES - F.count(F.lit(1)).over(own))
-            .where(F.col("place") <= COORDINATES - MIN_MATCHES + 1)
-            .withColumn("low", F.min("first").over(own))
-            .select(F.explode(F.array("rep", "first")).alias("rep"), "low").where("rep != low"))
+    """Connect classes whose signatures may agree in ``MIN_MATCHES`` coordinates."""
+    return _sharing_rare_keys(classes.select("rep", F.posexplode("signature")).select(
+        F.col("rep").alias("id"), F.col("rep").alias("owner"), F.xxhash64("pos", "col").alias("key"),
+        F.lit(COORDINATES).alias("size"), F.lit(COORDINATES - MIN_MATCHES + 1).alias("prefix")))
+
+
+def _candidates_by_shingles(crowded: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Connect texts of the same component whose shingles may be similar enough.
+
+    Two such sets must share one of their rarest shingles: as many as each may
+    have apart from the other, and one more."""
+    sets = crowded.select("doc_id", "component", "text").mapInArrow(
+        _sets(words), "doc_id long, component long, shingles array<long>").withColumn(
+            "owner", F.monotonically_increasing_id())
+    size = F.size("shingles")
+    return _sharing_rare_keys(
+        sets.select(F.col("doc_id").alias("id"), "owner", "component",
+                    size.alias("size"), F.floor(size * (100 - similarity) / 100 + 1).alias("prefix"),
+                    F.explode("shingles").alias("key"))
+        .withColumn("key", F.xxhash64("component", "key")))
 
 
 def _links(words: int, similarity: int):
@@ -164,6 +200,25 @@ def _with_facts(rows: DataFrame, node: str, facts: DataFrame, how: str = "inner"
             .join(facts.withColumn("spread", places), ["component", "spread"], how).drop("spread"))
 
 
+def _crowded(groups: DataFrame) -> DataFrame:
+    """The components of more than ``BLOCK`` members, with their number."""
+    return groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
+
+
+def _without_chains(texts: DataFrame, groups: DataFrame, words: int, similarity: int) -> DataFrame:
+    """``groups`` (node, component) with the crowded ones divided by their shingles.
+
+    Common lines chain short texts together by a few coordinates, more of them
+    the larger the corpus is. Few of these texts share a rare shingle too."""
+    marked = _with_facts(groups, "node", _crowded(groups), "left").checkpoint()
+    crowded = marked.where("n is not null")
+    if crowded.isEmpty():
+        return groups
+    held = texts.join(crowded, texts["doc_id"] == crowded["node"]).select("doc_id", "component", "text").checkpoint()
+    divided = components(_candidates_by_shingles(held, words, similarity))
+    return marked.where("n is null").select("node", "component").union(divided)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -185,9 +240,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     reps = members.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     classes = members.withColumnRenamed("doc_id", "rep").join(
         reps, ["set_key", "rep"], "left_semi").select("rep", "signature")
-    groups = components(_candidates(classes))
-    sizes = groups.groupBy("component").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    groups = _without_chains(texts, components(_candidates(classes)), words, similarity)
+    sizes = _crowded(groups).select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     groups = (_with_facts(groups, "node", sizes, "left")
               .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))

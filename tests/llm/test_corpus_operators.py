@@ -92,6 +92,24 @@ def test_near_duplicates_match_brute_force(docs, monkeypatch, block):
     assert all(r["kept"] == (r["doc_id"] in (None, r["component_id"])) for r in found)
 
 
+def test_common_lines_alone_do_not_make_texts_candidates(spark, monkeypatch):
+    """Texts made up of common lines share coordinates of their signatures, but
+    must not all be compared with each other."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 32)
+    compared = []
+    late = near_duplicates._late_links
+    monkeypatch.setattr(near_duplicates, "_late_links",
+                        lambda divided, *rest: compared.append(divided.count()) or late(divided, *rest))
+    rng = random.Random(4)
+    common = [words(rng, 14) for _ in range(12)]
+    texts = [" ".join([*rng.sample(common, 3), words(rng, 16)]) for _ in range(400)]
+    texts += [t + " end" for t in texts[:20]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(frame, words=4).collect()}
+    assert found == {k: k % 400 for k in range(420)}
+    assert compared == []
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
