@@ -138,6 +138,7 @@ def pack(docs: list[np.ndarray], window: int,
     """(document, start, length, sequence, offset) of every piece. Without
     ``corpus``, the documents are all there are."""
     index, unused = Bm25Index(docs, corpus or survey(docs)), np.ones(len(docs), bool)
+    sizes = np.array([len(d) for d in docs])
     sequence, filled, rest, pieces = 0, 0, None, []
     for seed in range(len(docs)):
         while rest or unused[seed]:
@@ -147,8 +148,7 @@ def pack(docs: list[np.ndarray], window: int,
             if len(docs[doc]) - start < window:
                 near = index.neighbours(doc)
                 near = near[unused[near]]
-                reach = np.searchsorted(np.cumsum([len(docs[n]) for n in near[:window]]),
-                                        window - len(docs[doc]) + start)
+                reach = np.searchsorted(np.cumsum(sizes[near[:window]]), window - len(docs[doc]) + start)
                 queue += [(int(n), 0) for n in near[:reach + 1]]
             rest, filled, pieces = None, 0, []
             for doc, start in queue:

@@ -142,6 +142,21 @@ def test_packing_puts_related_documents_together():
     assert np.mean([len(t) for t in together.values()]) < 2
 
 
+def test_packing_looks_at_few_documents_per_sequence():
+    class Watched(list):
+        reads = 0
+
+        def __getitem__(self, at):
+            self.reads += 1
+            return super().__getitem__(at)
+
+    rng = np.random.default_rng(2)
+    docs = Watched(rng.integers(0, 900, 50).astype(np.uint32) for _ in range(600))
+    pieces = list(packing.pack(docs, 150))
+    assert sum(length for _, _, length, _, _ in pieces) == 600 * 50
+    assert docs.reads < 10 * len(pieces)
+
+
 def test_related_documents_of_all_files_are_packed_together(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCS", 60)
     rng = random.Random(11)
