@@ -205,18 +205,18 @@ def _crowded(groups: DataFrame) -> DataFrame:
     return groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
 
 
-def _without_chains(texts: DataFrame, groups: DataFrame, words: int, similarity: int) -> DataFrame:
-    """``groups`` (node, component) with the crowded ones divided by their shingles.
+def _without_chains(crowded: DataFrame, words: int, similarity: int) -> DataFrame:
+    """The texts of crowded components, divided by their shingles and dealt out in blocks.
 
     Common lines chain short texts together by a few coordinates, more of them
     the larger the corpus is. Few of these texts share a rare shingle too."""
-    marked = _with_facts(groups, "node", _crowded(groups), "left").checkpoint()
-    crowded = marked.where("n is not null")
-    if crowded.isEmpty():
-        return groups
-    held = texts.join(crowded, texts["doc_id"] == crowded["node"]).select("doc_id", "component", "text").checkpoint()
-    divided = components(_candidates_by_shingles(held, words, similarity))
-    return marked.where("n is null").select("node", "component").union(divided)
+    groups = components(_candidates_by_shingles(crowded, words, similarity))
+    sizes = _crowded(groups).select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    groups = (_with_facts(groups, "node", sizes, "left")
+              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    return crowded.drop("component").join(groups, crowded["doc_id"] == groups["node"]).select(
+        "doc_id", "text", "component", "blocks", "block").checkpoint()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
@@ -240,13 +240,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> Da
     reps = members.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     classes = members.withColumnRenamed("doc_id", "rep").join(
         reps, ["set_key", "rep"], "left_semi").select("rep", "signature")
-    groups = _without_chains(texts, components(_candidates(classes)), words, similarity)
-    sizes = _crowded(groups).select("component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    groups = (_with_facts(groups, "node", sizes, "left")
-              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    compared = texts.join(groups, texts["doc_id"] == groups["node"]).select(
-        "doc_id", "text", "component", "blocks", "block").checkpoint()
+    groups = components(_candidates(classes))
+    # Only texts with a candidate are kept from here on: the whole corpus is shuffled once.
+    held = texts.join(groups, texts["doc_id"] == groups["node"]).select("doc_id", "text", "component").checkpoint()
+    compared = held.withColumn("blocks", F.lit(1)).withColumn("block", F.lit(0))
+    crowded = _crowded(groups).select("component").checkpoint()
+    if not crowded.isEmpty():
+        # One row for more than BLOCK texts, small enough to send to every task.
+        crowded = F.broadcast(crowded)
+        compared = compared.join(crowded, "component", "left_anti").unionByName(
+            _without_chains(held.join(crowded, "component", "left_semi"), words, similarity))
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     confirm = _links(words, similarity)
     links = (compared.withColumn("block", F.explode(

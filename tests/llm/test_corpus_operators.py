@@ -110,6 +110,27 @@ def test_common_lines_alone_do_not_make_texts_candidates(spark, monkeypatch):
     assert compared == []
 
 
+def test_crowded_candidates_do_not_move_all_texts_again(spark, monkeypatch):
+    """Texts are read for their signatures and to fetch the candidates, not
+    once more because common lines crowd some of these."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rng = random.Random(5)
+    common = [words(rng, 14) for _ in range(6)]
+    texts = [" ".join([*rng.sample(common, 3), words(rng, 16)]) for _ in range(60)]
+    texts += [words(rng, 40) for _ in range(100)] + [t + " end" for t in texts[:10]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(frame.withColumn("text", counted("text")), words=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: k % 160 for k in range(170)}
+    assert reads.value == 2 * len(texts)
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
