@@ -232,9 +232,9 @@ def _same_text(a: DataFrame, b: DataFrame) -> Column:
 def _compared(kinds: DataFrame, texts: DataFrame, length: int, earlier_only: bool) -> DataFrame:
     """(gram, fragment, windows): runs of repeated windows in the first fragment
     of each kind, for grams with several kinds."""
-    several = kinds.where("differ").select("first.*", "gram", "fragment")
-    crowded = several.groupBy("gram").agg((F.count(F.lit(1)) > TOGETHER).alias("crowded")).where("crowded")
-    wanted = (several.join(crowded, "gram", "left").groupBy("doc_id", "text_hash")
+    several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    wanted = (kinds.join(several, "gram").select("first.*", "gram", "fragment", (F.col("kinds") > TOGETHER).alias("crowded"))
+              .groupBy("doc_id", "text_hash")
               .agg(F.collect_list(F.struct("gram", "fragment", "start", "width", "crowded")).alias("wanted")))
     cut = texts.join(wanted, _same_text(texts, wanted)).select(
         F.coalesce(texts["doc_id"], F.lit(-(1 << 63))).alias("doc_id"), texts["text_hash"], F.transform(
@@ -242,7 +242,7 @@ def _compared(kinds: DataFrame, texts: DataFrame, length: int, earlier_only: boo
                                          w["start"].alias("start"), F.substring(
                 F.col("data"), w["start"] + 1, w["width"] + length - 1).alias("bytes"))).alias("cut"))
     cut = cut.select("doc_id", "text_hash", F.inline("cut"))
-    few = (cut.where("crowded is null").repartition("gram").sortWithinPartitions("gram")
+    few = (cut.where("not crowded").repartition("gram").sortWithinPartitions("gram")
            .select("gram", "fragment", "doc_id", "text_hash", "start", "bytes")
            .mapInArrow(_sorted_together(length, earlier_only, PIECE), "gram long, fragment long, windows array<struct<first:int,last:int>>"))
     windows = F.transform(F.sequence(F.lit(0), F.length("bytes") - length),
@@ -300,12 +300,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     texts = texts.select("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
                          .otherwise(F.hash("text")).alias("text_hash"), "text")
     pieces = texts.mapInArrow(_fragment_rows(length, min(GRAM, length), PIECE), FRAGMENTS)
-    grams = pieces.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("fragment").alias("low"),
-                                       F.max("fragment").alias("high")).where("n > 1")
-    found = _join_counted(pieces, grams.selectExpr("gram", "n", "low != high as differ"), ["gram"], "n").drop("n").checkpoint()
+    # Written once, since the join below reads these counts twice and would cut and hash all texts for each.
+    grams = pieces.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    found = _join_counted(pieces, grams, ["gram"], "n").drop("n").checkpoint()
     place = F.struct("doc_id", "text_hash", "start", "width")
     kinds = found.groupBy("gram", "fragment").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"), F.max("differ").alias("differ"))
+        F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")).checkpoint()
     texts = texts.select("doc_id", "text_hash", F.col("text").cast("binary").alias("data"))
     compared = _compared(kinds, texts, length, keep_first)
     facts = kinds.join(compared, ["gram", "fragment"], "left").select("gram", "fragment", "copies", "first", "windows")

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.llm import repeated_passages as repeats
 
@@ -67,6 +68,20 @@ def test_removed_passages_match_a_plain_count(spark, rows, monkeypatch, keep_fir
         assert (r["n_bytes"], [tuple(s) for s in r["removed"]], r["kept"]) in texts[r["doc_id"]], r["doc_id"]
 
 
+def test_texts_are_read_three_times(spark, rows):
+    """To count grams, to find the fragments of repeated ones, and to cut texts."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = spark.createDataFrame([(*r, 1, "g") for r in rows], DOCS).withColumn("text", counted("text"))
+    assert len(repeats.remove_repeats(docs, 20, False).collect()) == len(rows)
+    assert reads.value <= 3 * len(rows)
+
+
 def test_earlier_matches():
     rng = random.Random(7)
     data = np.frombuffer("".join(rng.choices("ab", (9, 1), k=2000)).encode(), np.uint8)
