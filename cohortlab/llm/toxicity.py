@@ -25,6 +25,7 @@ STEM_BYTES = 5
 FACTORS = 4
 TRAINING_ROWS = 4000
 PAIRED_TERMS = 2000
+_PART = 128
 
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,39 +62,59 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.log_odds(text, term, n), -30, 30)))
 
 
+def _text_counts(texts: list[np.ndarray]) -> np.ndarray:
+    """In how many texts each term stands."""
+    counts = np.zeros(1 << BITS)
+    for found in texts:
+        counts[found] += 1
+    return counts
+
+
 def telling_terms(texts: list[np.ndarray], labels: np.ndarray, least: float = 3.0) -> np.ndarray:
     """Which terms stand in texts of one label clearly more often than in the
     others: a log ratio of at least ``least`` standard errors."""
-    toxic, clean = (np.bincount(np.concatenate([t for t, y in zip(texts, labels) if y == kind]),
-                                minlength=1 << BITS) + 0.5 for kind in (1, 0))
+    toxic, clean = (_text_counts([t for t, y in zip(texts, labels) if y == kind]) + 0.5 for kind in (1, 0))
     ratio = np.log(toxic / (labels == 1).sum()) - np.log(clean / (labels == 0).sum())
     return np.abs(ratio) >= least * np.sqrt(1 / toxic + 1 / clean)
 
 
+def _joint_counts(texts: list[np.ndarray], place: np.ndarray, n: int) -> np.ndarray:
+    """In how many texts each two of ``n`` terms stand together. ``place`` has
+    the number of every term, -1 for those that don't count."""
+    joint = np.zeros((n, n), np.float32)
+    for low in range(0, len(texts), _PART):
+        held = np.zeros((_PART, n), np.float32)
+        for row, found in zip(held, texts[low:low + _PART]):
+            at = place[found]
+            row[at[at >= 0]] = 1
+        joint += held.T @ held
+    return joint
+
+
 def telling_pairs(texts: list[np.ndarray], labels: np.ndarray, least: float = 8.0) -> np.ndarray:
     """Which terms tell only together with another: those whose joint effect on
     the log odds differs from the sum of both by ``least`` standard errors.
 
     Pairs are sought among the ``PAIRED_TERMS`` terms that stand in most texts,
-    whatever these are labelled."""
+    whatever these are labelled. They are weighed ``_PART`` terms at a time:
+    tables of all pairs would take hundreds of megabytes of the driver's memory."""
     size = 1 << BITS
-    common = np.argsort(-np.bincount(np.concatenate(texts), minlength=size), kind="stable")[:PAIRED_TERMS]
+    common = np.argsort(-_text_counts(texts), kind="stable")[:PAIRED_TERMS]
     place = np.full(size, -1)
     place[common] = np.arange(len(common))
-    effect = error = 0.0
-    for kind, sign in ((1, 1), (0, -1)):
-        chosen = [place[t] for t, y in zip(texts, labels) if y == kind]
-        held = np.zeros((len(chosen), len(common)), np.float32)
-        for row, at in zip(held, chosen):
-            row[at[at >= 0]] = 1
-        both, single = (held.T @ held).astype(float), held.sum(axis=0, dtype=float)
-        first, second = single[:, None] - both, single[None, :] - both
-        for counts, way in ((both, 1), (first, -1), (second, -1), (len(chosen) - both - first - second, 1)):
-            effect = effect + sign * way * np.log(counts + 0.5)
-            error = error + 1 / (counts + 0.5)
-    np.fill_diagonal(effect, 0)
+    chosen = [[t for t, y in zip(texts, labels) if y == kind] for kind in (1, 0)]
+    joint = [_joint_counts(c, place, len(common)) for c in chosen]
     found = np.zeros(size, bool)
-    found[common[(np.abs(effect) >= least * np.sqrt(error)).any(axis=1)]] = True
+    for low in range(0, len(common), _PART):
+        effect = error = 0.0
+        for together, n, sign in zip(joint, map(len, chosen), (1, -1)):
+            both, single = together[low:low + _PART].astype(float), together.diagonal().astype(float)
+            first, second = single[low:low + _PART, None] - both, single[None, :] - both
+            for counts, way in ((both, 1), (first, -1), (second, -1), (n - both - first - second, 1)):
+                effect = effect + sign * way * np.log(counts + 0.5)
+                error = error + 1 / (counts + 0.5)
+        np.fill_diagonal(effect[:, low:], 0)
+        found[common[low:low + _PART][(np.abs(effect) >= least * np.sqrt(error)).any(axis=1)]] = True
     return found
 
 

@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -380,6 +381,20 @@ def test_toxicity_learns_what_texts_share_and_pairs_of_terms(spark):
     assert np.mean([(r["score"] >= 0.5) == (r["toxic"] == 1) for r in found]) > 0.97
 
 
+def test_toxicity_seeks_pairs_of_terms_in_little_memory():
+    rng = random.Random(5)
+    texts, labels = [], np.array([0.0, 1.0] * 400)
+    for toxic in labels:
+        one = rng.random() < 0.5
+        texts.append(np.array(rng.sample(range(10, 3000), 60) + [1] * one + [2] * bool(one == (toxic == 1))))
+    tracemalloc.start()
+    found = toxicity.telling_pairs(texts, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.flatnonzero(found).tolist() == [1, 2]
+    assert peak < 100e6
+
+
 def test_toxicity_learns_what_no_linear_model_can(spark):
     rng = random.Random(9)
     rows = []
